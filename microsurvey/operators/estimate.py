@@ -51,6 +51,13 @@ def group_mean_on_rows(df: DataFrame, columns: Mapping[str, str], keys: Sequence
 
     ``columns`` maps output name to input column. Nulls are skipped; a group
     of nulls gives null.
+
+    The means are a partial/final aggregation joined back on the keys rather
+    than a window over each group: a very large group is then reduced
+    map-side, and its rows are split across tasks by adaptive skew-join
+    handling instead of being buffered in one task.
     """
-    w = Window.partitionBy(*keys)
-    return df.withColumns({out: F.avg(F.col(src)).over(w) for out, src in columns.items()})
+    means = df.groupBy(*keys).agg(*[F.avg(F.col(src)).alias(out) for out, src in columns.items()])
+    renamed = means.select(*[F.col(k).alias(f"__k_{k}") for k in keys], *columns.keys())
+    cond = [df[k].eqNullSafe(renamed[f"__k_{k}"]) for k in keys]
+    return df.join(renamed, cond, "left").drop(*[f"__k_{k}" for k in keys])

@@ -120,7 +120,7 @@ def select_variables(df: DataFrame, variables: Iterable[str]) -> DataFrame:
     """Keys, weights and area always, then the requested variables in order.
 
     Replicate weights live in their own table and are attached with
-    :func:`microsurvey.operators.replicates.attach_replicates`.
+    :func:`microsurvey.plans.households.attach_replicates`.
     """
     cols = list(S.ALWAYS_KEPT)
     for v in variables:
