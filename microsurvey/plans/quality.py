@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from microsurvey.functions.wkb import wkb_summary
 from microsurvey.operators.current import current_rows
 from microsurvey.sources.schemas import CATEGORY_VARIABLES, HOUSEHOLD_FIELDS, HOUSEHOLD_KEY, PERSON_KEY
 from microsurvey.sources.tables import read_boundaries, read_deliveries, read_dictionary, read_persons
@@ -183,3 +184,16 @@ def boundary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     persons = read_persons(spark, data_dir).select(*PERSON_KEY, "STATE", "PUMA", *VERSION_COLUMNS)
     return area_coverage(current_rows(persons), read_boundaries(spark, data_dir))
 
+
+
+def geometry_check(boundaries: DataFrame) -> DataFrame:
+    """Per boundary: parsed WKB type, polygon and vertex counts, and ring validity."""
+    summary = wkb_summary("geometry")
+    return boundaries.select("GEOID20", summary.alias("s")).select(
+        "GEOID20", "s.geometry_type", "s.polygons", "s.vertices", "s.valid"
+    )
+
+
+def boundary_geometry_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every boundary shape before it is exported."""
+    return geometry_check(read_boundaries(spark, data_dir))
