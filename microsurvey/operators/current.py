@@ -22,8 +22,11 @@ from microsurvey.sources.schemas import HOUSEHOLD_KEY, PERSON_KEY
 
 _RANK = "__rank"
 
-# Newest version first.
-VERSION_ORDER = (F.col("delivered_at").desc(), F.col("batch_id").desc())
+
+
+def version_order() -> list[Column]:
+    """Newest version first: latest ``delivered_at``, then highest ``batch_id``."""
+    return [F.col("delivered_at").desc(), F.col("batch_id").desc()]
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -38,7 +41,7 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) ->
 
 def current_rows(persons: DataFrame) -> DataFrame:
     """One row per ``(survey, year, SERIALNO, SPORDER)``: its current version."""
-    return first_per_key(persons, PERSON_KEY, VERSION_ORDER)
+    return first_per_key(persons, PERSON_KEY, version_order())
 
 
 def current_rows_where(persons: DataFrame, keep: Column, release: Column | None = None) -> DataFrame:

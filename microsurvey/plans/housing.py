@@ -121,12 +121,47 @@ def owner_households(
         current = current_rows(narrow.where(scope))
     else:
         current = current_rows_where(narrow, geography_filter(states), release=scope)
+    return owner_households_of(current, dictionary)
+
+
+def owner_households_of(current: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Owner one-family households from current person rows, costs recoded."""
     owners = current.where(F.col("TEN").isin(list(OWNER_TENURE)))
     households = first_member(owners)
     one_family = keep_codes_with_labels(households, dictionary, "BLD", ONE_FAMILY_LABELS)
     return recode_costs(one_family)
 
 
+def cost_sums(households: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Additive sums behind the report per ``keys``.
+
+    ``households`` (count), ``sf_hh``, and per measure ``num_<m>`` (sum of
+    amount times weight), ``den_<m>`` (weight of present amounts) and
+    ``bad_<m>`` (present amounts without weight). Sums of disjoint sets of
+    households add up, which lets a stream maintain the report by deltas.
+    """
+    aggs = [F.count(F.lit(1)).alias("households"), weighted_count("WGTP").alias("sf_hh")]
+    for name, src in MEANS:
+        x, w = F.col(src), F.col("WGTP")
+        aggs += [
+            F.coalesce(F.sum(x * w), F.lit(0).cast("bigint")).alias(f"num_{name}"),
+            F.coalesce(F.sum(F.when(x.isNotNull(), w)), F.lit(0).cast("bigint")).alias(f"den_{name}"),
+            F.count(F.when(x.isNotNull() & w.isNull(), F.lit(1))).alias(f"bad_{name}"),
+        ]
+    return households.groupBy(*keys).agg(*aggs) if keys else households.agg(*aggs)
+
+
+def finalize_costs(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Report columns from :func:`cost_sums`: weighted count, means and running-cost total."""
+    means = [
+        F.when(F.col(f"bad_{name}") > 0, F.lit(None).cast("double"))
+        .otherwise(F.try_divide(F.col(f"num_{name}"), F.col(f"den_{name}")))
+        .alias(name)
+        for name, _ in MEANS
+    ]
+    return sums.select(*keys, "sf_hh", *means).withColumn("avg_total", row_total(TOTAL_TERMS))
+
+
 def cost_means(households: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Weighted household count, the seven means and their running-cost total per ``keys``."""
     aggs = [weighted_count("WGTP").alias("sf_hh")]

@@ -27,7 +27,7 @@ from microsurvey.operators.decode import decode_labels
 from microsurvey.operators.estimate import ratio_or_zero
 from microsurvey.operators.geography import area_names, area_shapes, attach_geometry, attach_names
 from microsurvey.session import ensure_checkpoint_dir, output_path
-from microsurvey.sinks.writers import write_bundle, write_report, write_spatial
+from microsurvey.sinks.writers import write_bundle, write_spatial
 from microsurvey.sources.tables import (
     geography_filter,
     read_boundaries,
@@ -115,8 +115,9 @@ def scoped_persons(
 
 
 def band_totals(classified: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per ``keys`` and age band: total weight and weight per status."""
+    """Per ``keys`` and age band: persons, total weight and weight per status."""
     return classified.groupBy(*keys, "age_group").agg(
+        F.count(F.lit(1)).alias("persons"),
         F.coalesce(F.sum("PWGTP"), F.lit(0)).alias("pop"),
         F.coalesce(F.sum(F.when(F.col("status") == F.lit(DOES_NOT), F.col("PWGTP"))), F.lit(0)).alias(DOES_NOT),
         F.coalesce(F.sum(F.when(F.col("status") == F.lit(LIVES), F.col("PWGTP"))), F.lit(0)).alias(LIVES),
@@ -125,7 +126,7 @@ def band_totals(classified: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def rollup_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Re-aggregate band totals to coarser ``keys`` by pooling weights."""
-    return totals.groupBy(*keys, "age_group").agg(*[F.sum(c).alias(c) for c in ("pop", *STATUSES)])
+    return totals.groupBy(*keys, "age_group").agg(*[F.sum(c).alias(c) for c in ("persons", "pop", *STATUSES)])
 
 
 def shares(totals: DataFrame, columns: Sequence[str]) -> DataFrame:

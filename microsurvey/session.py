@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-OUTPUT_CONF = "microsurvey.output.dir"
+OUTPUT_CONF = "spark.microsurvey.output.dir"
 
 # Settings the jobs are tuned for. Adaptive execution coalesces the small
 # post-aggregation partitions and splits skewed shuffle partitions at runtime.
@@ -62,7 +62,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which the jobs write their reports.
 
-    ``microsurvey.output.dir`` wins when set; otherwise reports go to a
+    ``spark.microsurvey.output.dir`` wins when set; otherwise reports go to a
     ``microsurvey-output`` folder beside the session's checkpoints, which is
     shared storage on a cluster.
     """
