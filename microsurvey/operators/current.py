@@ -61,7 +61,7 @@ def current_rows_where(persons: DataFrame, keep: Column, release: Column | None
         F.struct("delivered_at", "batch_id") == F.col("__latest")
     )
     # Copies of the current row are identical; keep one.
-    return first_per_key(kept.drop("__latest"), PERSON_KEY, [F.col("batch_id").desc()])
+    return first_per_key(kept.drop("__latest"), PERSON_KEY, [F.col("batch_id").desc()]).select(*persons.columns)
 
 
 def first_member(persons: DataFrame, key: Sequence[str] = HOUSEHOLD_KEY) -> DataFrame:
