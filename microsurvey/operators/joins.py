@@ -14,16 +14,36 @@ MAX_BROADCAST_AREAS = 200_000
 MAX_BROADCAST_CODES = 2_000_000
 
 
+# Verdicts of earlier size checks: (application, plan hash, input files, bound) -> fits.
+_VERDICTS: dict[tuple, bool] = {}
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows.
+
+    The check is a ``limit(max_rows + 1).count()`` job over ``df`` only, so it
+    stops reading as soon as the bound is exceeded. The verdict is remembered
+    for the session per query plan and set of input files: a rewritten table
+    has new files and is checked again.
+    """
+    key = (
+        df.sparkSession.sparkContext.applicationId,
+        df.semanticHash(),
+        tuple(sorted(df.inputFiles())),
+        max_rows,
+    )
+    if key not in _VERDICTS:
+        _VERDICTS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _VERDICTS[key]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+    """``broadcast(df)`` when ``df`` is proven to have at most ``max_rows`` rows, else ``df``.
 
-    The check is a ``limit(max_rows + 1).count()`` job over the small side
-    only, so it stops reading as soon as the bound is exceeded. Without the
-    hint Spark (with adaptive execution) still broadcasts by its own size
-    estimate when that is safe.
+    Beyond the bound the join is left to Spark, which shuffles both sides
+    (or broadcasts by its own runtime size check under adaptive execution).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits(df, max_rows) else df
 
 
 def left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
