@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from microsurvey.operators.joins import MAX_BROADCAST_CODES, bounded_broadcast
+from microsurvey.session import materialize
 
 
 def coarse_bucket(value: str | Column, digits: int = 3) -> Column:
@@ -56,7 +57,8 @@ def weighted_quantiles(
     """
     rows = df.where(F.col(value).isNotNull() & (F.col(weight) > 0))
     values = rows.groupBy(*group, value).agg(F.sum(weight).alias("__w"))
-    values = values.withColumn("__b", coarse_bucket(value, digits))
+    # The distinct values feed both passes; compute them once.
+    values = materialize(values.withColumn("__b", coarse_bucket(value, digits)))
 
     buckets = values.groupBy(*group, "__b").agg(F.sum("__w").alias("__bw"))
     by_group = Window.partitionBy(*group)

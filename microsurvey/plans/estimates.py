@@ -15,14 +15,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from microsurvey.operators.estimate import weighted_mean
 from microsurvey.operators.quantiles import quantile_columns, weighted_quantiles
-from microsurvey.plans.housing import MEANS, TOTAL_TERMS, cost_means, owner_households
+from microsurvey.plans.housing import MEANS, TOTAL_TERMS, owner_households
 from microsurvey.plans.living import LIVES, classify, scoped_persons
 from microsurvey.functions.recode import row_total
+from microsurvey.session import materialize
 from microsurvey.sources.schemas import HOUSEHOLD_KEY, REPLICATE_COUNT
 from microsurvey.sources.tables import read_dictionary, read_persons, read_replicates, release_filter
 
@@ -35,7 +36,8 @@ SDR_FACTOR = 4.0 / REPLICATE_COUNT
 
 def value_quartiles(households: DataFrame) -> DataFrame:
     """Per state: households with a value and positive weight, and weighted quartiles of value."""
-    usable = households.where(F.col("VALP").isNotNull() & (F.col("WGTP") > 0))
+    usable = households.where(F.col("VALP").isNotNull() & (F.col("WGTP") > 0)).select("STATE", "VALP", "WGTP")
+    usable = materialize(usable)
     counts = usable.groupBy("STATE").agg(F.count(F.lit(1)).alias("households"))
     q = weighted_quantiles(usable, ["STATE"], "VALP", "WGTP", list(QUARTILES))
     wide = quantile_columns(q, ["STATE"], QUARTILES)
@@ -43,13 +45,17 @@ def value_quartiles(households: DataFrame) -> DataFrame:
 
 
 def replicate_rows(df: DataFrame, weights: str = "WGTP_REP", count: int = REPLICATE_COUNT) -> DataFrame:
-    """One row per input row and replicate ``r`` (1..count) with its weight ``w_r``.
+    """One row per input row and replicate ``r`` with its weight ``w_r``.
 
-    A missing list or element counts as weight 0.
+    ``r`` runs from 0 to ``count``: replicate 0 carries the full-sample
+    weight ``WGTP``, so full and replicate estimates come from one pass. A
+    missing list or element counts as weight 0.
     """
-    r = F.explode(F.sequence(F.lit(1), F.lit(count))).alias("r")
+    r = F.explode(F.sequence(F.lit(0), F.lit(count))).alias("r")
     expanded = df.select("*", r)
-    w_r = F.coalesce(F.try_element_at(F.col(weights), F.col("r")), F.lit(0).cast("bigint"))
+    w_r = F.when(F.col("r") == 0, F.col("WGTP")).otherwise(
+        F.coalesce(F.try_element_at(F.col(weights), F.col("r")), F.lit(0).cast("bigint"))
+    )
     return expanded.withColumn("w_r", w_r).drop(weights)
 
 
@@ -66,21 +72,32 @@ def sdr_se(estimate: Column, replicate_estimate: Column) -> Column:
 
 
 def cost_standard_errors(households: DataFrame, replicates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Mean value and mean running cost per ``keys``, with replicate standard errors."""
-    full = cost_means(households, keys).select(*keys, "avg_val", "avg_total")
+    """Mean value and mean running cost per ``keys``, with replicate standard errors.
+
+    One aggregation per (key, replicate) yields the full estimate
+    (replicate 0) and the 80 replicate estimates; the full estimate is then
+    spread over the key's 81 rows by a window and the squared deviations are
+    summed.
+    """
     with_reps = households.join(replicates.select(*HOUSEHOLD_KEY, "WGTP_REP"), list(HOUSEHOLD_KEY), "left")
-    reps = replicate_rows(with_reps)
-    per_r = reps.groupBy(*keys, "r").agg(*[weighted_mean(src, "w_r").alias(name) for name, src in MEANS])
-    per_r = per_r.withColumn("avg_total", row_total(TOTAL_TERMS)).select(
-        *keys, "r", F.col("avg_val").alias("rep_val"), F.col("avg_total").alias("rep_total")
+    per_r = replicate_rows(with_reps).groupBy(*keys, "r").agg(
+        *[weighted_mean(src, "w_r").alias(name) for name, src in MEANS]
+    )
+    per_r = per_r.withColumn("avg_total", row_total(TOTAL_TERMS))
+    per_key = Window.partitionBy(*keys)
+    per_r = per_r.withColumns(
+        {
+            "full_val": F.max(F.when(F.col("r") == 0, F.col("avg_val"))).over(per_key),
+            "full_total": F.max(F.when(F.col("r") == 0, F.col("avg_total"))).over(per_key),
+        }
     )
-    # The full estimates are constant per key, so they join the grouping keys.
-    joined = per_r.join(full, list(keys), "inner")
-    se = joined.groupBy(*keys, "avg_val", "avg_total").agg(
-        sdr_se(F.col("avg_val"), F.col("rep_val")).alias("se_val"),
-        sdr_se(F.col("avg_total"), F.col("rep_total")).alias("se_total"),
+    se = per_r.where(F.col("r") > 0).groupBy(*keys, "full_val", "full_total").agg(
+        sdr_se(F.col("full_val"), F.col("avg_val")).alias("se_val"),
+        sdr_se(F.col("full_total"), F.col("avg_total")).alias("se_total"),
+    )
+    return se.select(
+        *keys, F.col("full_val").alias("avg_val"), "se_val", F.col("full_total").alias("avg_total"), "se_total"
     )
-    return se.select(*keys, "avg_val", "se_val", "avg_total", "se_total")
 
 
 # Number of random groups of the delete-a-group jackknife for person shares.
@@ -97,34 +114,32 @@ def share_standard_errors(classified: DataFrame, keys: Sequence[str], groups: in
 
     Households are split into ``groups`` random groups; replicate ``r`` drops
     group ``r`` and scales the other weights by ``groups / (groups - 1)``.
-    Whole households move together, as the survey's replicates do. A
-    replicate that removes every person of a band has no share and is
-    skipped.
+    Whole households move together, as the survey's replicates do. Replicate
+    0 is the full sample, so one aggregation gives the share and its
+    replicates. A replicate that removes every person of a band has no share
+    and is skipped.
     """
     factor = groups / (groups - 1)
-    base = classified.withColumn("__g", jackknife_group())
-    full = base.groupBy(*keys, "age_group").agg(
-        F.sum("PWGTP").alias("__pop"),
-        F.sum(F.when(F.col("status") == F.lit(LIVES), F.col("PWGTP")).otherwise(F.lit(0))).alias("__lwp"),
-    ).withColumn("share", F.coalesce(F.try_divide(F.col("__lwp"), F.col("__pop")), F.lit(0.0)))
-
-    r = F.explode(F.sequence(F.lit(1), F.lit(groups))).alias("r")
-    reps = base.select(*keys, "age_group", "status", "PWGTP", "__g", r)
-    w_r = F.when(F.col("__g") == F.col("r"), F.lit(0.0)).otherwise(F.col("PWGTP") * F.lit(factor))
+    r = F.explode(F.sequence(F.lit(0), F.lit(groups))).alias("r")
+    reps = classified.select(*keys, "age_group", "status", "PWGTP", jackknife_group().alias("__g"), r)
+    w_r = (
+        F.when(F.col("r") == 0, F.col("PWGTP").cast("double"))
+        .when(F.col("__g") == F.col("r"), F.lit(0.0))
+        .otherwise(F.col("PWGTP") * F.lit(factor))
+    )
     per_r = reps.withColumn("w_r", w_r).groupBy(*keys, "age_group", "r").agg(
         F.sum("w_r").alias("__pop_r"),
         F.sum(F.when(F.col("status") == F.lit(LIVES), F.col("w_r")).otherwise(F.lit(0.0))).alias("__lwp_r"),
     ).withColumn("share_r", F.try_divide(F.col("__lwp_r"), F.col("__pop_r")))
-
-    joined = per_r.join(full.select(*keys, "age_group", "share"), [*keys, "age_group"], "inner")
+    per_band = Window.partitionBy(*keys, "age_group")
+    full_share = F.max(F.when(F.col("r") == 0, F.coalesce(F.col("share_r"), F.lit(0.0)))).over(per_band)
+    per_r = per_r.withColumn("share", full_share)
     jk = (groups - 1) / groups
-    se = joined.groupBy(*keys, "age_group").agg(
-        F.sqrt(F.lit(jk) * F.coalesce(F.sum(F.pow(F.col("share_r") - F.col("share"), F.lit(2.0))), F.lit(0.0))).alias(
-            "se_lives_with_parents"
-        )
+    spread = F.coalesce(F.sum(F.pow(F.col("share_r") - F.col("share"), F.lit(2.0))), F.lit(0.0))
+    se = per_r.where(F.col("r") > 0).groupBy(*keys, "age_group", "share").agg(
+        F.sqrt(F.lit(jk) * spread).alias("se_lives_with_parents")
     )
-    out = full.join(se, [*keys, "age_group"], "left")
-    return out.select(*keys, "age_group", F.col("share").alias(LIVES), "se_lives_with_parents")
+    return se.select(*keys, "age_group", F.col("share").alias(LIVES), "se_lives_with_parents")
 
 
 # Jobs over a folder of stored tables.

@@ -12,7 +12,7 @@ from microsurvey.operators.current import current_rows, households_with_members
 from microsurvey.operators.decode import decode_labels
 from microsurvey.operators.estimate import group_mean_on_rows, weighted_count
 from microsurvey.plans.housing import ELEP_NO_CHARGE, FULP_NO_CHARGE, GASP_NO_CHARGE, WATP_NO_CHARGE
-from microsurvey.session import output_path
+from microsurvey.session import materialize, output_path
 from microsurvey.sinks.current_table import upsert_current
 from microsurvey.sources.schemas import HOUSEHOLD_FIELDS, HOUSEHOLD_KEY, PERSON_KEY, REPLICATE_COUNT
 from microsurvey.sources.tables import read_dictionary, read_persons, read_replicates, release_filter
@@ -163,7 +163,8 @@ def household_annual_costs(spark: SparkSession, data_dir: str, survey: str = "ac
 def household_mean_age(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
     """Household means of person age and householder age on every member row."""
     persons = read_persons(spark, data_dir).select(*PERSON_KEY, "AGEP", "HHLDRAGEP", *VERSION)
-    current = current_rows(persons.where(release_filter(survey, year)))
+    # The current rows feed both the household means and the rows they are put on.
+    current = materialize(current_rows(persons.where(release_filter(survey, year))).drop(*VERSION))
     with_means = group_mean_on_rows(
         current, {"hh_mean_age": "AGEP", "hh_mean_hhldragep": "HHLDRAGEP"}, ["SERIALNO"]
     )
@@ -173,7 +174,8 @@ def household_mean_age(spark: SparkSession, data_dir: str, survey: str = "acs1",
 def weighted_population_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated persons and households per release and area."""
     persons = read_persons(spark, data_dir).select(*PERSON_KEY, "STATE", "PUMA", "PWGTP", "WGTP", *VERSION)
-    return population_by_area(current_rows(persons))
+    # The current rows feed both the person and the household aggregation.
+    return population_by_area(materialize(current_rows(persons).drop(*VERSION)))
 
 
 def population_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from microsurvey.operators.current import current_rows, current_rows_where
 from microsurvey.operators.decode import decode_labels
 from microsurvey.operators.estimate import ratio_or_zero
 from microsurvey.operators.geography import area_names, area_shapes, attach_geometry, attach_names
-from microsurvey.session import ensure_checkpoint_dir, output_path
+from microsurvey.session import materialize, output_path
 from microsurvey.sinks.writers import write_bundle, write_spatial
 from microsurvey.sources.tables import (
     geography_filter,
@@ -229,8 +229,7 @@ def living_report_bundle(spark: SparkSession, data_dir: str, survey: str = "acs1
     areas x age bands); the three reports are derived from the checkpoint, so
     the microdata is read once.
     """
-    ensure_checkpoint_dir(spark)
-    totals = _area_totals_job(spark, data_dir, survey, year).checkpoint(eager=True)
+    totals = materialize(_area_totals_job(spark, data_dir, survey, year))
     reports = {
         "PUMA Data": puma_report(totals),
         "State Data": state_report(totals),

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.microsurvey.output.dir"
@@ -59,6 +60,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and continue from there.
+
+    For an intermediate result that feeds several branches of a job: the
+    branches read the checkpoint instead of recomputing its lineage, and an
+    executor lost later does not send the job back to the source. The rows
+    are cached while the checkpoint is written, so they are computed once.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which the jobs write their reports.
 
