@@ -14,27 +14,13 @@ MAX_BROADCAST_AREAS = 200_000
 MAX_BROADCAST_CODES = 2_000_000
 
 
-# Verdicts of earlier size checks: (application, plan hash, input files, bound) -> fits.
-_VERDICTS: dict[tuple, bool] = {}
-
-
 def fits(df: DataFrame, max_rows: int) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows.
 
     The check is a ``limit(max_rows + 1).count()`` job over ``df`` only, so it
-    stops reading as soon as the bound is exceeded. The verdict is remembered
-    for the session per query plan and set of input files: a rewritten table
-    has new files and is checked again.
+    stops reading as soon as the bound is exceeded.
     """
-    key = (
-        df.sparkSession.sparkContext.applicationId,
-        df.semanticHash(),
-        tuple(sorted(df.inputFiles())),
-        max_rows,
-    )
-    if key not in _VERDICTS:
-        _VERDICTS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _VERDICTS[key]
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
