@@ -42,24 +42,23 @@ def coarse_bucket(value: str | Column, digits: int = 3) -> Column:
     return (F.floor(v / scale) * scale).cast("bigint")
 
 
-def weighted_quantiles(
-    df: DataFrame,
-    group: Sequence[str],
-    value: str,
-    weight: str,
-    probs: Sequence[float],
-    digits: int = 3,
-) -> DataFrame:
-    """One row per group and ``p``: ``p``, the p-quantile ``q`` and the group ``total`` weight.
+def distinct_values(df: DataFrame, group: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Weight (``__w``) and row count (``__n``) per distinct ``(group, value)``, computed once.
 
     Rows with a null value or a weight that is null or not positive are
-    ignored.
+    ignored. The result is bounded by the number of distinct values, not by
+    the row count, and is materialized because both quantile passes read it.
     """
     rows = df.where(F.col(value).isNotNull() & (F.col(weight) > 0))
-    values = rows.groupBy(*group, value).agg(F.sum(weight).alias("__w"))
-    # The distinct values feed both passes; compute them once.
-    values = materialize(values.withColumn("__b", coarse_bucket(value, digits)))
+    values = rows.groupBy(*group, value).agg(F.sum(weight).alias("__w"), F.count(F.lit(1)).alias("__n"))
+    return materialize(values)
+
 
+def quantiles_of_values(
+    values: DataFrame, group: Sequence[str], value: str, probs: Sequence[float], digits: int = 3
+) -> DataFrame:
+    """Weighted quantiles from :func:`distinct_values`: one row per group and ``p`` with ``q`` and ``total``."""
+    values = values.withColumn("__b", coarse_bucket(value, digits))
     buckets = values.groupBy(*group, "__b").agg(F.sum("__w").alias("__bw"))
     by_group = Window.partitionBy(*group)
     running = by_group.orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -85,6 +84,22 @@ def weighted_quantiles(
     return reached.groupBy(*group, "p").agg(F.min(value).alias("q"), F.first("__total").alias("total"))
 
 
+def weighted_quantiles(
+    df: DataFrame,
+    group: Sequence[str],
+    value: str,
+    weight: str,
+    probs: Sequence[float],
+    digits: int = 3,
+) -> DataFrame:
+    """One row per group and ``p``: ``p``, the p-quantile ``q`` and the group ``total`` weight.
+
+    Rows with a null value or a weight that is null or not positive are
+    ignored.
+    """
+    return quantiles_of_values(distinct_values(df, group, value, weight), group, value, probs, digits)
+
+
 def quantile_columns(
     quantiles: DataFrame, group: Sequence[str], names: dict[float, str]
 ) -> DataFrame:

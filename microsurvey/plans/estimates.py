@@ -19,11 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from microsurvey.operators.estimate import weighted_mean
-from microsurvey.operators.quantiles import quantile_columns, weighted_quantiles
+from microsurvey.operators.quantiles import distinct_values, quantile_columns, quantiles_of_values
 from microsurvey.plans.housing import MEANS, TOTAL_TERMS, owner_households
 from microsurvey.plans.living import LIVES, classify, scoped_persons
 from microsurvey.functions.recode import row_total
-from microsurvey.session import materialize
 from microsurvey.sources.schemas import HOUSEHOLD_KEY, REPLICATE_COUNT
 from microsurvey.sources.tables import read_dictionary, read_persons, read_replicates, release_filter
 
@@ -36,10 +35,9 @@ SDR_FACTOR = 4.0 / REPLICATE_COUNT
 
 def value_quartiles(households: DataFrame) -> DataFrame:
     """Per state: households with a value and positive weight, and weighted quartiles of value."""
-    usable = households.where(F.col("VALP").isNotNull() & (F.col("WGTP") > 0)).select("STATE", "VALP", "WGTP")
-    usable = materialize(usable)
-    counts = usable.groupBy("STATE").agg(F.count(F.lit(1)).alias("households"))
-    q = weighted_quantiles(usable, ["STATE"], "VALP", "WGTP", list(QUARTILES))
+    values = distinct_values(households, ["STATE"], "VALP", "WGTP")
+    counts = values.groupBy("STATE").agg(F.sum("__n").alias("households"))
+    q = quantiles_of_values(values, ["STATE"], "VALP", list(QUARTILES))
     wide = quantile_columns(q, ["STATE"], QUARTILES)
     return counts.join(wide, ["STATE"], "inner").select("STATE", "households", *QUARTILES.values())
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from microsurvey.functions.recode import annualize_cost, recode_sentinel, row_total
@@ -50,25 +50,29 @@ def annual_costs(hh: DataFrame) -> DataFrame:
 def population_by_area(current: DataFrame) -> DataFrame:
     """Persons, person weight, households and household weight per release and area.
 
-    Persons are first reduced per (area, household), which yields the
-    distinct-household count without a distinct aggregate; household weight
-    comes from each household's first member, counted in that member's area.
+    One chain over the current rows: persons are reduced per (area,
+    household), which also counts distinct households without a distinct
+    aggregate; a window over each household's (few) area rows marks the area
+    of its first member, which alone carries the household weight; a last
+    small aggregation gives the area totals.
     """
     area = ["survey", "year", "STATE", "PUMA"]
     per_hh = current.groupBy(*area, "SERIALNO").agg(
-        F.count(F.lit(1)).alias("persons"), F.sum("PWGTP").alias("person_weight")
+        F.count(F.lit(1)).alias("persons"),
+        F.sum("PWGTP").alias("person_weight"),
+        F.min("SPORDER").alias("__first"),
+        F.min_by("WGTP", "SPORDER").alias("__first_wgtp"),
     )
-    people = per_hh.groupBy(*area).agg(
+    household = Window.partitionBy("survey", "year", "SERIALNO")
+    per_hh = per_hh.withColumn(
+        "__hh_weight",
+        F.when(F.col("__first") == F.min("__first").over(household), F.col("__first_wgtp")),
+    )
+    return per_hh.groupBy(*area).agg(
         F.sum("persons").alias("persons"),
         weighted_count("person_weight").alias("person_weight"),
         F.count(F.lit(1)).alias("households"),
-    )
-    first = households_with_members(current, ["STATE", "PUMA", "WGTP"])
-    hh_weight = first.groupBy(*area).agg(weighted_count("WGTP").alias("household_weight"))
-    out = people.join(hh_weight, area, "left")
-    return out.select(
-        *area, "persons", "person_weight", "households",
-        F.coalesce(F.col("household_weight"), F.lit(0).cast("bigint")).alias("household_weight"),
+        weighted_count("__hh_weight").alias("household_weight"),
     )
 
 
@@ -174,8 +178,7 @@ def household_mean_age(spark: SparkSession, data_dir: str, survey: str = "acs1",
 def weighted_population_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated persons and households per release and area."""
     persons = read_persons(spark, data_dir).select(*PERSON_KEY, "STATE", "PUMA", "PWGTP", "WGTP", *VERSION)
-    # The current rows feed both the person and the household aggregation.
-    return population_by_area(materialize(current_rows(persons).drop(*VERSION)))
+    return population_by_area(current_rows(persons))
 
 
 def population_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
