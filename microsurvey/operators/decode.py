@@ -25,19 +25,32 @@ def label_lookup(dictionary: DataFrame, variables: Iterable[str], release: Seque
     return first.drop("row_id")
 
 
+def checked_label_lookup(dictionary: DataFrame, variables: Iterable[str], release: Sequence[str] = RELEASE) -> DataFrame:
+    """:func:`label_lookup`, marked for broadcast once its size is proven bounded.
+
+    The size check is a Spark job; a job that decodes repeatedly over the same
+    catalogue (a stream does so in every micro-batch) checks once and passes
+    the result as ``lookup``.
+    """
+    return bounded_broadcast(label_lookup(dictionary, variables, release), MAX_BROADCAST_CODES)
+
+
 def decode_labels(
     persons: DataFrame,
     dictionary: DataFrame,
     variables: Sequence[str],
     release: Sequence[str] = RELEASE,
+    lookup: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``<VAR>_label`` for each variable, keeping the code.
 
     An unknown or null code gives a null label. The lookup is small and
     bounded by the catalogue size, so it is broadcast after a size check: no
-    shuffle of the microdata.
+    shuffle of the microdata. ``lookup``, when given, is a
+    :func:`checked_label_lookup` of ``dictionary`` covering ``variables``.
     """
-    lookup = bounded_broadcast(label_lookup(dictionary, variables, release), MAX_BROADCAST_CODES)
+    if lookup is None:
+        lookup = checked_label_lookup(dictionary, variables, release)
     out = persons
     for var in variables:
         lab = lookup.where(F.col("var_code") == F.lit(var)).select(
@@ -62,6 +75,13 @@ def codes_with_labels(
     return lookup.where(F.col("val_label").isin(list(labels))).select(*release, F.col("val_min").alias("code"))
 
 
+def checked_label_codes(
+    dictionary: DataFrame, variable: str, labels: Iterable[str], release: Sequence[str] = RELEASE
+) -> DataFrame:
+    """:func:`codes_with_labels`, marked for broadcast once its size is proven bounded."""
+    return bounded_broadcast(codes_with_labels(dictionary, variable, labels, release), MAX_BROADCAST_CODES)
+
+
 def keep_codes_with_labels(
     df: DataFrame,
     dictionary: DataFrame,
@@ -70,6 +90,10 @@ def keep_codes_with_labels(
     release: Sequence[str] = RELEASE,
 ) -> DataFrame:
     """Rows of ``df`` whose ``variable`` code carries one of ``labels`` in its release."""
-    codes = bounded_broadcast(codes_with_labels(dictionary, variable, labels, release), MAX_BROADCAST_CODES)
+    return keep_codes(df, checked_label_codes(dictionary, variable, labels, release), variable, release)
+
+
+def keep_codes(df: DataFrame, codes: DataFrame, variable: str, release: Sequence[str] = RELEASE) -> DataFrame:
+    """Rows of ``df`` whose ``variable`` code is among ``codes`` (``release`` columns and ``code``)."""
     cond = [df[k] == codes[k] for k in release] + [df[variable] == codes["code"]]
     return df.join(codes, cond, "left_semi")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from microsurvey.functions.recode import annualize_cost, recode_sentinel, row_total
 from microsurvey.operators.current import current_rows, current_rows_where, first_member
-from microsurvey.operators.decode import keep_codes_with_labels
+from microsurvey.operators.decode import checked_label_codes, keep_codes
 from microsurvey.operators.estimate import weighted_count, weighted_mean
 from microsurvey.operators.geography import (
     area_names,
@@ -121,15 +121,23 @@ def owner_households(
         current = current_rows(narrow.where(scope))
     else:
         current = current_rows_where(narrow, geography_filter(states), release=scope)
-    return owner_households_of(current, dictionary)
+    return owner_households_of(current, one_family_codes(dictionary))
 
 
-def owner_households_of(current: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Owner one-family households from current person rows, costs recoded."""
+def one_family_codes(dictionary: DataFrame) -> DataFrame:
+    """Building-type codes labelled as one-family houses, per release, size-checked for broadcast."""
+    return checked_label_codes(dictionary, "BLD", ONE_FAMILY_LABELS)
+
+
+def owner_households_of(current: DataFrame, one_family: DataFrame) -> DataFrame:
+    """Owner one-family households from current person rows, costs recoded.
+
+    ``one_family`` holds the building-type codes of one-family houses, as
+    given by :func:`one_family_codes`.
+    """
     owners = current.where(F.col("TEN").isin(list(OWNER_TENURE)))
     households = first_member(owners)
-    one_family = keep_codes_with_labels(households, dictionary, "BLD", ONE_FAMILY_LABELS)
-    return recode_costs(one_family)
+    return recode_costs(keep_codes(households, one_family, "BLD"))
 
 
 def cost_sums(households: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from microsurvey.functions.recode import band_by_range, classify_by_set
 from microsurvey.operators.current import current_rows, current_rows_where
-from microsurvey.operators.decode import decode_labels
+from microsurvey.operators.decode import checked_label_lookup, decode_labels
 from microsurvey.operators.estimate import ratio_or_zero
 from microsurvey.operators.geography import area_names, area_shapes, attach_geometry, attach_names
 from microsurvey.session import materialize, output_path
@@ -77,9 +77,17 @@ _NEEDED = (
 )
 
 
-def classify(persons: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add ``status`` (living with parents or not) and ``age_group``."""
-    decoded = decode_labels(persons, dictionary, ["RELSHIPP"])
+def relationship_lookup(dictionary: DataFrame) -> DataFrame:
+    """Relationship labels per release and code, size-checked for broadcast."""
+    return checked_label_lookup(dictionary, ["RELSHIPP"])
+
+
+def classify(persons: DataFrame, dictionary: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
+    """Add ``status`` (living with parents or not) and ``age_group``.
+
+    ``lookup``, when given, is the :func:`relationship_lookup` of ``dictionary``.
+    """
+    decoded = decode_labels(persons, dictionary, ["RELSHIPP"], lookup=lookup)
     return decoded.withColumns(
         {
             "status": classify_by_set("RELSHIPP_label", CHILD_LABELS, LIVES, DOES_NOT),
