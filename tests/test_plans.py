@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import tempfile
+
+from pyspark.sql import functions as F
 
 from microsurvey.plans import catalogue, housing, living, quality
 from microsurvey.sources.tables import read_boundaries, read_dictionary, read_persons
+from microsurvey.streaming import incremental
 
 
 def plan_of(df) -> str:
@@ -48,3 +52,15 @@ def test_living_reports_scan_once(spark, small_dir):
 def test_geometry_check_uses_arrow_batches(spark, small_dir):
     plan = plan_of(quality.boundary_geometry_check(spark, small_dir))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_earlier_versions_read_only_the_touched_releases(spark, small_dir):
+    store = tempfile.mkdtemp(prefix="versions-")
+    persons = read_persons(spark, small_dir)
+    incremental.write_versions(persons, store, 0)
+    batch = persons.where((F.col("survey") == "acs1") & (F.col("year") == 2023))
+    earlier = incremental.read_versions(spark, store, before=1, releases=batch)
+    scan = next(line for line in plan_of(earlier).splitlines() if line.startswith("PartitionFilters:"))
+    assert "(survey" in scan and "= acs1)" in scan and "= 2023)" in scan
+    assert earlier.count() == batch.count()
+    assert incremental.read_versions(spark, store, before=0, releases=batch).count() == 0
