@@ -12,6 +12,11 @@ person key and batch), so
 re-applied copies cannot change the current table in any case, because the
 current version of a key depends only on the set of versions, not on how
 often each is stored.
+
+Versions are stored partitioned by release (``survey``, ``year``): a person
+key includes its release, so the current rows of one release are chosen from
+that release's folder alone, and a reader filtering on a release skips the
+rest of the store.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microsurvey.operators.current import current_rows, first_per_key
-from microsurvey.sources.schemas import PERSON_KEY, PERSONS
+from microsurvey.sources.schemas import PERSON_KEY, PERSONS, RELEASE
 
 VERSIONS = "versions"
 
@@ -29,9 +34,11 @@ VERSIONS = "versions"
 def read_versions(spark: SparkSession, store: str) -> DataFrame | None:
     """Every stored person version, or ``None`` for an empty store."""
     try:
-        return spark.read.schema(PERSONS).parquet(f"{store}/{VERSIONS}")
+        versions = spark.read.schema(PERSONS).parquet(f"{store}/{VERSIONS}")
     except AnalysisException:
         return None
+    # Partition columns come last when read; restore the declared order.
+    return versions.select(*PERSONS.fieldNames())
 
 
 def read_current(spark: SparkSession, store: str) -> DataFrame:
@@ -56,5 +63,5 @@ def upsert_current(incoming: DataFrame, store: str) -> DataFrame:
     spark = incoming.sparkSession
     rows = incoming.select(*PERSONS.fieldNames())
     fresh = new_versions(rows, read_versions(spark, store))
-    fresh.write.mode("append").parquet(f"{store}/{VERSIONS}")
+    fresh.write.mode("append").partitionBy(*RELEASE).parquet(f"{store}/{VERSIONS}")
     return read_current(spark, store)

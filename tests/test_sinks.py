@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from datetime import datetime
 
@@ -57,3 +58,5 @@ def test_upsert_is_idempotent_and_keeps_latest(spark):
     current = {(r.SERIALNO, r.SPORDER): r.AGEP for r in read_current(spark, store).collect()}
     assert current == {("a", 1): 31, ("b", 1): 9}
     assert spark.read.parquet(f"{store}/versions").count() == 3
+    assert os.path.isdir(f"{store}/versions/survey=acs1/year=2023")
+    assert read_current(spark, store).columns == PERSONS.fieldNames()
