@@ -112,29 +112,30 @@ def share_standard_errors(classified: DataFrame, keys: Sequence[str], groups: in
 
     Households are split into ``groups`` random groups; replicate ``r`` drops
     group ``r`` and scales the other weights by ``groups / (groups - 1)``.
-    Whole households move together, as the survey's replicates do. Replicate
-    0 is the full sample, so one aggregation gives the share and its
-    replicates. A replicate that removes every person of a band has no share
-    and is skipped.
+    Whole households move together, as the survey's replicates do. A
+    replicate that removes every person of a band has no share and is
+    skipped.
+
+    The replicates are never built row by row. The persons are summed once
+    per key, band and group; replicate ``r`` of a band is then its total minus
+    group ``r``'s sums. The scaling factor cancels in a share, and a group
+    with no persons in a band leaves the band's share unchanged, so only the
+    groups present contribute to the spread.
     """
-    factor = groups / (groups - 1)
-    r = F.explode(F.sequence(F.lit(0), F.lit(groups))).alias("r")
-    reps = classified.select(*keys, "age_group", "status", "PWGTP", jackknife_group().alias("__g"), r)
-    w_r = (
-        F.when(F.col("r") == 0, F.col("PWGTP").cast("double"))
-        .when(F.col("__g") == F.col("r"), F.lit(0.0))
-        .otherwise(F.col("PWGTP") * F.lit(factor))
+    lives = F.when(F.col("status") == F.lit(LIVES), F.col("PWGTP")).otherwise(F.lit(0))
+    per_g = classified.groupBy(*keys, "age_group", jackknife_group().alias("__g")).agg(
+        F.coalesce(F.sum("PWGTP"), F.lit(0)).alias("__pop_g"),
+        F.coalesce(F.sum(lives), F.lit(0)).alias("__lwp_g"),
     )
-    per_r = reps.withColumn("w_r", w_r).groupBy(*keys, "age_group", "r").agg(
-        F.sum("w_r").alias("__pop_r"),
-        F.sum(F.when(F.col("status") == F.lit(LIVES), F.col("w_r")).otherwise(F.lit(0.0))).alias("__lwp_r"),
-    ).withColumn("share_r", F.try_divide(F.col("__lwp_r"), F.col("__pop_r")))
     per_band = Window.partitionBy(*keys, "age_group")
-    full_share = F.max(F.when(F.col("r") == 0, F.coalesce(F.col("share_r"), F.lit(0.0)))).over(per_band)
-    per_r = per_r.withColumn("share", full_share)
+    per_g = per_g.withColumns({"__pop": F.sum("__pop_g").over(per_band), "__lwp": F.sum("__lwp_g").over(per_band)})
+    share = F.coalesce(F.try_divide(F.col("__lwp").cast("double"), F.col("__pop").cast("double")), F.lit(0.0))
+    share_r = F.try_divide(
+        (F.col("__lwp") - F.col("__lwp_g")).cast("double"), (F.col("__pop") - F.col("__pop_g")).cast("double")
+    )
     jk = (groups - 1) / groups
-    spread = F.coalesce(F.sum(F.pow(F.col("share_r") - F.col("share"), F.lit(2.0))), F.lit(0.0))
-    se = per_r.where(F.col("r") > 0).groupBy(*keys, "age_group", "share").agg(
+    spread = F.coalesce(F.sum(F.pow(share_r - F.col("share"), F.lit(2.0))), F.lit(0.0))
+    se = per_g.withColumn("share", share).groupBy(*keys, "age_group", "share").agg(
         F.sqrt(F.lit(jk) * spread).alias("se_lives_with_parents")
     )
     return se.select(*keys, "age_group", F.col("share").alias(LIVES), "se_lives_with_parents")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -118,6 +119,46 @@ def test_living_standard_errors_shares_and_spread(spark, small_dir):
     assert (same.se_lives_with_parents.abs() < 1e-12).all()
 
 
+def _jackknife_row_by_row(rows: pd.DataFrame, groups: int) -> dict:
+    """Share and jackknife error per area and band, building every replicate's weights.
+
+    Row ``r`` of the weight matrix is replicate ``r``: the band's weights
+    scaled by ``groups / (groups - 1)``, with group ``r`` set to 0; missing
+    weights stay missing and are skipped in sums.
+    """
+    factor = groups / (groups - 1)
+    replicate_ids = np.arange(1, groups + 1)[:, None]
+    out = {}
+    for key, band in rows.groupby(["STATE", "PUMA", "age_group"], dropna=False):
+        weights = band.PWGTP.to_numpy(dtype=float, na_value=np.nan)
+        lives = (band.status == living.LIVES).to_numpy()
+        pop = np.nansum(weights)
+        full = 0.0 if pop == 0 else np.nansum(weights[lives]) / pop
+        matrix = np.where(band.g.to_numpy()[None, :] == replicate_ids, 0.0, weights[None, :] * factor)
+        pops = np.nansum(matrix, axis=1)
+        kept = pops != 0
+        shares = np.nansum(matrix[:, lives], axis=1)[kept] / pops[kept]
+        spread = float(((shares - full) ** 2).sum())
+        out[tuple(None if pd.isna(k) else k for k in key)] = (full, math.sqrt((groups - 1) / groups * spread))
+    return out
+
+
+def test_living_standard_errors_equal_replicates_built_row_by_row(spark, odd_dir):
+    classified = living.classify(
+        living.scoped_persons(read_persons(spark, odd_dir), "acs1", 2023), read_dictionary(spark, odd_dir)
+    )
+    rows = classified.select(
+        "STATE", "PUMA", "age_group", "status", "PWGTP", estimates.jackknife_group().alias("g")
+    ).toPandas()
+    want = _jackknife_row_by_row(rows, estimates.JACKKNIFE_GROUPS)
+    got = estimates.share_standard_errors(classified, ["STATE", "PUMA"]).collect()
+    assert len(got) == len(want)
+    for row in got:
+        share, se = want[(row.STATE, row.PUMA, row.age_group)]
+        assert math.isclose(row.lives_with_parents, share, rel_tol=1e-12, abs_tol=1e-15)
+        assert math.isclose(row.se_lives_with_parents, se, rel_tol=1e-9, abs_tol=1e-12)
+
+
 def test_replicates_attach_to_every_member(spark, small_dir):
     got = households.replicate_weights_attach(spark, small_dir)
     reps = read_replicates(spark, small_dir).where(release_filter("acs1", 2023))
