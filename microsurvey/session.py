@@ -12,11 +12,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.microsurvey.output.dir"
 
 # Settings the jobs are tuned for. Adaptive execution coalesces the small
-# post-aggregation partitions and splits skewed shuffle partitions at runtime.
+# post-aggregation partitions and splits skewed shuffle partitions at runtime,
+# both towards the advisory partition size.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
