@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from microsurvey.functions.wkb import wkb_summary
 from microsurvey.operators.current import current_rows
+from microsurvey.operators.joins import MAX_BROADCAST_CODES, bounded_broadcast
+from microsurvey.session import materialize
 from microsurvey.sources.schemas import CATEGORY_VARIABLES, HOUSEHOLD_FIELDS, HOUSEHOLD_KEY, PERSON_KEY
 from microsurvey.sources.tables import read_boundaries, read_deliveries, read_dictionary, read_persons
 
@@ -67,15 +69,34 @@ def duplicate_rows(persons: DataFrame) -> DataFrame:
     return groups.where(F.col("copies") > 1).select(*PERSON_KEY, "batch_id", "copies")
 
 
+def revised_keys(persons: DataFrame) -> DataFrame:
+    """Person keys delivered in more than one batch.
+
+    A narrow aggregation (key and ``batch_id`` only, hash-aggregated on both
+    sides of the shuffle): a key has several batches exactly when its lowest
+    and highest ``batch_id`` differ.
+    """
+    batches = persons.groupBy(*PERSON_KEY).agg(F.min("batch_id").alias("__lo"), F.max("batch_id").alias("__hi"))
+    return batches.where(F.col("__lo") != F.col("__hi")).select(*PERSON_KEY)
+
+
 def revisions(persons: DataFrame) -> DataFrame:
     """Persons delivered in more than one batch, with first and last delivery.
 
     ``changed`` compares the smallest and largest row of the person (every
     column but the version columns) with null-safe equality, so nulls count
     as equal and no pairwise comparison is needed.
+
+    Only a small share of persons is ever re-sent, so the revised keys are
+    found first from the narrow key and batch columns and kept once; the
+    whole-row comparison, which must sort its rows, then runs on the rows of
+    those keys alone. The keys are broadcast when their count is proven
+    bounded, so the wide rows are not shuffled to find them.
     """
+    keys = bounded_broadcast(materialize(revised_keys(persons)), MAX_BROADCAST_CODES)
+    revised = persons.join(keys, list(PERSON_KEY), "left_semi")
     content = F.struct(*[c for c in persons.columns if c not in (*PERSON_KEY, *VERSION_COLUMNS)])
-    per_key = persons.groupBy(*PERSON_KEY).agg(
+    per_key = revised.groupBy(*PERSON_KEY).agg(
         F.count_distinct("batch_id").alias("versions"),
         F.min("delivered_at").alias("first_delivered_at"),
         F.max("delivered_at").alias("last_delivered_at"),
