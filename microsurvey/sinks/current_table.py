@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from microsurvey.operators.current import current_rows, first_per_key
 from microsurvey.sources.schemas import PERSON_KEY, PERSONS, RELEASE
+from microsurvey.sources.tables import within_releases
 
 VERSIONS = "versions"
 
@@ -50,11 +51,15 @@ def read_current(spark: SparkSession, store: str) -> DataFrame:
 
 
 def new_versions(incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Versions of ``incoming`` not in the store, one row per key and batch."""
+    """Versions of ``incoming`` not in the store, one row per key and batch.
+
+    Only the stored keys of the releases ``incoming`` brings are read: a
+    person key includes its release, and the store is partitioned by it.
+    """
     once = first_per_key(incoming, [*PERSON_KEY, "batch_id"], [F.col("delivered_at").desc()])
     if stored is None:
         return once
-    have = stored.select(*PERSON_KEY, "batch_id")
+    have = within_releases(stored, incoming).select(*PERSON_KEY, "batch_id")
     return once.join(have, [*PERSON_KEY, "batch_id"], "left_anti")
 
 

@@ -66,6 +66,29 @@ def release_filter(survey: str | None, year: int | None) -> Column:
     return cond
 
 
+# Largest number of releases that :func:`within_releases` names literally; a
+# delivery or a micro-batch normally spans one or a few releases.
+MAX_LITERAL_RELEASES = 1_000
+
+
+def within_releases(df: DataFrame, releases: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose release (``survey``, ``year``) occurs in ``releases``.
+
+    When the distinct releases are few (at most ``MAX_LITERAL_RELEASES``,
+    checked with a bounded job) they become a literal filter, which prunes
+    the release folders of a table partitioned by release before any file is
+    read; otherwise the restriction is a semi-join.
+    """
+    distinct = releases.select(*S.RELEASE).distinct()
+    wanted = distinct.limit(MAX_LITERAL_RELEASES + 1).collect()
+    if len(wanted) > MAX_LITERAL_RELEASES:
+        return df.join(distinct, list(S.RELEASE), "left_semi")
+    match = F.lit(False)
+    for r in wanted:
+        match = match | ((F.col("survey") == F.lit(r["survey"])) & (F.col("year") == F.lit(r["year"])))
+    return df.where(match)
+
+
 def geography_filter(states: Iterable[str] | None = None, areas: Iterable[tuple[str, str]] | None = None) -> Column:
     """Predicate selecting states and/or (state, area) pairs.
 

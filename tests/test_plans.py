@@ -9,6 +9,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from microsurvey.plans import catalogue, housing, living, quality
+from microsurvey.sinks.current_table import new_versions, upsert_current
+from microsurvey.sinks.current_table import read_versions as read_stored_versions
 from microsurvey.sources.tables import read_boundaries, read_dictionary, read_persons
 from microsurvey.streaming import incremental
 
@@ -64,3 +66,13 @@ def test_earlier_versions_read_only_the_touched_releases(spark, small_dir):
     assert "(survey" in scan and "= acs1)" in scan and "= 2023)" in scan
     assert earlier.count() == batch.count()
     assert incremental.read_versions(spark, store, before=0, releases=batch).count() == 0
+
+
+def test_upsert_reads_stored_keys_of_incoming_releases_only(spark, small_dir):
+    store = tempfile.mkdtemp(prefix="current-")
+    persons = read_persons(spark, small_dir)
+    upsert_current(persons.where(F.col("year") == 2022), store)
+    incoming = persons.where((F.col("survey") == "acs1") & (F.col("year") == 2023))
+    plan = plan_of(new_versions(incoming, read_stored_versions(spark, store)))
+    scan = next(line for line in plan.splitlines() if line.startswith("PartitionFilters:"))
+    assert "= acs1)" in scan and "= 2023)" in scan
