@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 import struct
 from datetime import datetime
@@ -107,6 +109,28 @@ def test_current_rows_latest_version_once(spark):
     }
 
 
+def test_current_rows_reduce_a_hot_key_before_the_shuffle(spark):
+    # Made-up deliveries: one person re-sent so often that it holds a third of all rows.
+    hot = [
+        _person(SERIALNO="hot", SPORDER=1, AGEP=20 + b, batch_id=b, delivered_at=datetime(2023, 1, 1 + b))
+        for b in range(7)
+        for _ in range(100)
+    ]
+    others = [_person(SERIALNO=f"p{k}", SPORDER=1, AGEP=k % 90, batch_id=1) for k in range(1400)]
+    persons = spark.createDataFrame(hot + others, PERSONS).repartition(8)
+    current = current_rows(persons)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        current.explain()
+    plan = out.getvalue()
+    got = {r.SERIALNO: (r.batch_id, r.AGEP) for r in current.collect()}
+    assert len(got) == 1401
+    assert got["hot"] == (6, 26)
+    # A limit runs on each side of the shuffle: map tasks forward one row per key.
+    assert plan.count("WindowGroupLimit") == 2
+    assert plan.index("Exchange") < plan.rindex("WindowGroupLimit")
+
+
 def test_current_rows_where_matches_filter_after_choice(spark):
     df = _versions(spark)
     keep = geography_filter(["01"]) & variable_filter({"AGEP": range(0, 100)})
