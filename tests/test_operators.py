@@ -18,6 +18,7 @@ from microsurvey.functions.recode import annualize_cost, band_by_range, classify
 from microsurvey.functions.wkb import describe_wkb
 from microsurvey.operators.current import current_rows, current_rows_where, first_member, households_with_members
 from microsurvey.operators.estimate import group_mean_on_rows, ratio_or_zero, weighted_mean
+from microsurvey.operators.joins import bounded_broadcast, fits
 from microsurvey.operators.quantiles import weighted_quantiles
 from microsurvey.operators.reshape import column_range, pivot_wide, reorder_columns
 from microsurvey.plans.living import AGE_BANDS
@@ -237,3 +238,25 @@ def test_coarse_bucket_preserves_order(values):
     ordered = sorted(values)
     buckets = [bucket(v) for v in ordered]
     assert buckets == sorted(buckets)
+
+
+def test_broadcast_only_within_the_row_bound(spark):
+    small = spark.range(5).withColumnRenamed("id", "k")
+    large = spark.range(100).withColumnRenamed("id", "k")
+
+    def plan_of(df):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        return out.getvalue()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        within = large.join(bounded_broadcast(small, 5), ["k"])
+        beyond = large.join(bounded_broadcast(large.select("k"), 99), ["k"])
+        assert fits(small, 5) and not fits(large, 99)
+        assert "BroadcastHashJoin" in plan_of(within)
+        assert "BroadcastHashJoin" not in plan_of(beyond)
+        assert within.count() == 5 and beyond.count() == 100
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from microsurvey.plans import estimates, households, housing, living, reference_sql
+from microsurvey.plans import estimates, households, housing, living, quality, reference_sql
 from microsurvey.sources.tables import read_boundaries, read_dictionary, read_persons, read_replicates, release_filter
 from tests.conftest import assert_same_rows, duck
 
@@ -164,3 +164,11 @@ def test_replicates_attach_to_every_member(spark, small_dir):
     reps = read_replicates(spark, small_dir).where(release_filter("acs1", 2023))
     with_list = got.where(F.col("WGTP_REP").isNotNull()).select("SERIALNO").distinct().count()
     assert with_list == got.join(reps, ["SERIALNO"], "left_semi").select("SERIALNO").distinct().count()
+
+
+def test_revised_persons_without_broadcast_give_the_same_rows(spark, odd_dir, monkeypatch):
+    broadcast = quality.revised_persons(spark, odd_dir).toPandas()
+    monkeypatch.setattr(quality, "MAX_BROADCAST_CODES", 1)
+    shuffled = quality.revised_persons(spark, odd_dir).toPandas()
+    assert len(broadcast) > 1
+    assert_same_rows(shuffled, broadcast)
