@@ -139,7 +139,9 @@ def store_name(data_dir: str) -> str:
 
 def persons_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every delivery into the stored current-person table and return it."""
-    store = output_path(spark, "persons_current", store_name(data_dir))
+    # The store's layout (versions partitioned by release) is part of its
+    # folder name, so a store written with another layout is never mixed in.
+    store = output_path(spark, "persons_current", "by_release", store_name(data_dir))
     return upsert_current(read_persons(spark, data_dir), store)
 
 
