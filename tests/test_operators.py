@@ -23,7 +23,8 @@ from microsurvey.operators.quantiles import weighted_quantiles
 from microsurvey.operators.reshape import column_range, pivot_wide, reorder_columns
 from microsurvey.plans.living import AGE_BANDS
 from microsurvey.sources.schemas import PERSONS
-from microsurvey.sources.tables import geography_filter, variable_filter
+from microsurvey.sources import tables
+from microsurvey.sources.tables import geography_filter, variable_filter, within_releases
 
 
 def test_remove_first_match(spark):
@@ -260,3 +261,14 @@ def test_broadcast_only_within_the_row_bound(spark):
         assert within.count() == 5 and beyond.count() == 100
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_within_releases_literal_filter_and_semi_join_agree(spark, monkeypatch):
+    rows = [_person(SERIALNO=f"s{i}", SPORDER=1, survey=survey, year=year, batch_id=1)
+            for i, (survey, year) in enumerate([("acs1", 2022), ("acs1", 2023), ("acs5", 2023), ("acs1", 2023)])]
+    persons = spark.createDataFrame(rows, PERSONS)
+    wanted = persons.where(F.col("SERIALNO").isin("s1", "s2"))
+    literal = sorted(r.SERIALNO for r in within_releases(persons, wanted).collect())
+    monkeypatch.setattr(tables, "MAX_LITERAL_RELEASES", 1)
+    joined = sorted(r.SERIALNO for r in within_releases(persons, wanted).collect())
+    assert literal == joined == ["s1", "s2", "s3"]
