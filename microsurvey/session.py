@@ -13,12 +13,15 @@ OUTPUT_CONF = "spark.microsurvey.output.dir"
 
 # Settings the jobs are tuned for. Adaptive execution coalesces the small
 # post-aggregation partitions and splits skewed shuffle partitions at runtime,
-# both towards the advisory partition size.
+# both towards the advisory partition size. Spark removes the checkpoint files
+# of intermediates once nothing references them, so the shared checkpoint
+# folder does not fill up over a long session.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 
