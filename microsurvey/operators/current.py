@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from microsurvey.sources.schemas import HOUSEHOLD_KEY, PERSON_KEY
 
 _RANK = "__rank"
-
+_WHOLE = "__whole"
 
 
 def version_order() -> list[Column]:
@@ -49,19 +49,17 @@ def current_rows_where(persons: DataFrame, keep: Column, release: Column | None
 
     A later version of a person may fail ``keep`` (a correction can move a
     person to another state), so the filter cannot simply run before the
-    version choice. Instead the wide columns are read only for rows passing
-    ``keep``, and the latest version of each key is found from a narrow
-    projection (key, ``delivered_at``, ``batch_id``) of the release; a passing
-    row survives only if it is that latest version.
+    version choice. Instead whole rows are read only where ``keep`` holds, and
+    of all versions just the key, ``delivered_at`` and ``batch_id``. Both go
+    through one version choice, in which a whole row precedes its own narrow
+    copy; a person stays if a whole row comes first.
     """
     scoped = persons if release is None else persons.where(release)
-    candidates = scoped.where(keep)
-    latest = scoped.groupBy(*PERSON_KEY).agg(F.max(F.struct("delivered_at", "batch_id")).alias("__latest"))
-    kept = candidates.join(latest, list(PERSON_KEY), "inner").where(
-        F.struct("delivered_at", "batch_id") == F.col("__latest")
-    )
-    # Copies of the current row are identical; keep one.
-    return first_per_key(kept.drop("__latest"), PERSON_KEY, [F.col("batch_id").desc()]).select(*persons.columns)
+    whole = scoped.where(keep).withColumn(_WHOLE, F.lit(1))
+    versions = scoped.select(*PERSON_KEY, "delivered_at", "batch_id").withColumn(_WHOLE, F.lit(0))
+    rows = whole.unionByName(versions, allowMissingColumns=True)
+    first = first_per_key(rows, PERSON_KEY, [*version_order(), F.col(_WHOLE).desc()])
+    return first.where(F.col(_WHOLE) == 1).select(*persons.columns)
 
 
 def first_member(persons: DataFrame, key: Sequence[str] = HOUSEHOLD_KEY) -> DataFrame:

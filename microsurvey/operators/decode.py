@@ -82,17 +82,6 @@ def checked_label_codes(
     return bounded_broadcast(codes_with_labels(dictionary, variable, labels, release), MAX_BROADCAST_CODES)
 
 
-def keep_codes_with_labels(
-    df: DataFrame,
-    dictionary: DataFrame,
-    variable: str,
-    labels: Iterable[str],
-    release: Sequence[str] = RELEASE,
-) -> DataFrame:
-    """Rows of ``df`` whose ``variable`` code carries one of ``labels`` in its release."""
-    return keep_codes(df, checked_label_codes(dictionary, variable, labels, release), variable, release)
-
-
 def keep_codes(df: DataFrame, codes: DataFrame, variable: str, release: Sequence[str] = RELEASE) -> DataFrame:
     """Rows of ``df`` whose ``variable`` code is among ``codes`` (``release`` columns and ``code``)."""
     cond = [df[k] == codes[k] for k in release] + [df[variable] == codes["code"]]

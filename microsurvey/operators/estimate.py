@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,11 @@ def weighted_count(w: str | Column) -> Column:
     return F.coalesce(F.sum(_col(w)), F.lit(0).cast("bigint"))
 
 
+def exact_sum(product: Column) -> Column:
+    """Sum of whole numbers in 38 digits: amounts times weights of many households exceed 64 bits."""
+    return F.sum(product.cast("decimal(38,0)"))
+
+
 def weighted_mean(x: str | Column, w: str | Column) -> Column:
     """``sum(x * w) / sum(w)`` over rows where ``x`` is present.
 
@@ -29,10 +34,10 @@ def weighted_mean(x: str | Column, w: str | Column) -> Column:
     no weight.
     """
     xv, wv = _col(x), _col(w)
-    num = F.sum(xv * wv)
+    num = exact_sum(xv * wv).cast("double")
     den = F.sum(F.when(xv.isNotNull(), wv))
     unweighted = F.count(F.when(xv.isNotNull() & wv.isNull(), F.lit(1)))
-    return F.when(unweighted > 0, F.lit(None).cast("double")).otherwise(F.try_divide(num, den))
+    return F.when(unweighted > 0, F.lit(None).cast("double")).otherwise(F.try_divide(num, den.cast("double")))
 
 
 def ratio_or_zero(num: str | Column, den: str | Column) -> Column:
@@ -40,12 +45,6 @@ def ratio_or_zero(num: str | Column, den: str | Column) -> Column:
     return F.coalesce(F.try_divide(_col(num).cast("double"), _col(den).cast("double")), F.lit(0.0))
 
 
-def share_of_group(df: DataFrame, value: str, keys: Sequence[str], name: str = "share") -> DataFrame:
-    """Each row's ``value`` divided by the total of its ``keys`` group (0 for a zero total)."""
-    total = F.sum(F.col(value)).over(Window.partitionBy(*keys))
-    return df.withColumn(name, ratio_or_zero(F.col(value), total))
-
-
 def group_mean_on_rows(df: DataFrame, columns: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
     """Put the group mean of each column on every row of the group.
 

@@ -1,11 +1,8 @@
-"""Column-order helpers and the long-to-wide step of the share reports."""
+"""Projections by column order."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def column_range(df: DataFrame, first: str, last: str) -> list[str]:
@@ -23,19 +20,3 @@ def select_column_ranges(df: DataFrame, *ranges: tuple[str, str]) -> DataFrame:
     for first, last in ranges:
         cols.extend(c for c in column_range(df, first, last) if c not in cols)
     return df.select(*cols)
-
-
-def reorder_columns(df: DataFrame, front: Sequence[str]) -> DataFrame:
-    """Move ``front`` to the start and keep the order of the other columns."""
-    rest = [c for c in df.columns if c not in front]
-    return df.select(*front, *rest)
-
-
-def pivot_wide(df: DataFrame, ids: Sequence[str], names_from: str, values_from: str, names: Sequence[str]) -> DataFrame:
-    """One column per value in ``names`` holding ``values_from``; absent pairs give 0.
-
-    The output columns are fixed by ``names``, so the schema does not depend
-    on the data and no job is spent discovering the values.
-    """
-    wide = df.groupBy(*ids).pivot(names_from, list(names)).agg(F.first(values_from))
-    return wide.fillna(0.0, subset=list(names))

@@ -20,7 +20,7 @@ from microsurvey.operators.current import current_rows, current_rows_where, firs
 from microsurvey.operators.estimate import group_mean_on_rows, ratio_or_zero, weighted_mean
 from microsurvey.operators.joins import bounded_broadcast, fits
 from microsurvey.operators.quantiles import weighted_quantiles
-from microsurvey.operators.reshape import column_range, pivot_wide, reorder_columns
+from microsurvey.operators.reshape import column_range
 from microsurvey.plans.living import AGE_BANDS
 from microsurvey.sources.schemas import PERSONS
 from microsurvey.sources import tables
@@ -158,13 +158,14 @@ def test_group_mean_on_rows_keeps_rows(spark):
     assert got == {("a", 1): 18.0, ("a", 2): 18.0, ("b", 1): 41.0, ("c", 2): 60.0, ("c", 3): 60.0}
 
 
-def test_reshape_helpers(spark):
+def test_column_range(spark):
     df = spark.createDataFrame([(1, 2, 3, 4)], "a int, b int, c int, d int")
     assert column_range(df, "b", "c") == ["b", "c"]
-    assert reorder_columns(df, ["c", "a"]).columns == ["c", "a", "b", "d"]
-    long = spark.createDataFrame([("k", "x", 0.5)], "id string, name string, v double")
-    wide = pivot_wide(long, ["id"], "name", "v", ["x", "y"]).collect()
-    assert [tuple(r) for r in wide] == [("k", 0.5, 0.0)]
+
+
+def test_weighted_mean_of_sums_beyond_64_bits(spark):
+    rows = spark.createDataFrame([(4 * 10**18, 2), (4 * 10**18, 2), (10**18, 1)], "x bigint, w bigint")
+    assert rows.agg(weighted_mean("x", "w").alias("m")).first().m == 17 * 10**18 / 5
 
 
 def _ring(points, fmt):

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from microsurvey.operators.current import current_rows_where
 from microsurvey.plans import catalogue, housing, living, quality
 from microsurvey.sinks.current_table import new_versions, upsert_current
 from microsurvey.sinks.current_table import read_versions as read_stored_versions
@@ -46,11 +47,22 @@ def test_extract_pushes_state_and_variable_filters(spark, small_dir):
 
 def test_living_reports_scan_once(spark, small_dir):
     plan = plan_of(living.living_by_state(spark, small_dir))
-    assert plan.count("Scan parquet") - plan.count("var_dictionary") - plan.count("area_boundaries") >= 1
+    assert len([line for line in plan.splitlines() if line.startswith("Location") and "acs_persons" in line]) == 1
     assert "BatchEvalPython" not in plan
     assert "BroadcastHashJoin" in plan
 
 
+def test_filtered_current_rows_shuffle_once(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        persons = read_persons(spark, small_dir)
+        plan = plan_of(current_rows_where(persons, F.col("STATE") == "06", release=F.col("year") == 2023))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len([line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning")]) == 1
+    assert "EqualTo(STATE,06)" in plan and "Join" not in plan
+
+
 def test_geometry_check_uses_arrow_batches(spark, small_dir):
     plan = plan_of(quality.boundary_geometry_check(spark, small_dir))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
