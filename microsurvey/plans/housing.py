@@ -27,9 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microsurvey.functions.recode import annualize_cost, recode_sentinel, row_total
-from microsurvey.operators.current import current_rows, current_rows_where, first_member
+from microsurvey.operators.current import current_rows, first_member
 from microsurvey.operators.decode import checked_label_codes, keep_codes
-from microsurvey.operators.estimate import weighted_count, weighted_mean
+from microsurvey.operators.estimate import exact_sum, weighted_count, weighted_mean
 from microsurvey.operators.geography import (
     area_names,
     area_shapes,
@@ -78,21 +78,16 @@ REPORT_COLUMNS = ("STATE", "STATE_NAME", "PUMA", "PUMA_NAME", "sf_hh", *(m for m
 
 _NEEDED = (
     "survey", "year", "SERIALNO", "SPORDER", "STATE", "PUMA", "TEN", "BLD", "WGTP",
-    "VALP", "INSP", "TAXAMT", "ELEP", "GASP", "WATP", "FULP", "CONP", "delivered_at", "batch_id",
+    "VALP", "INSP", "TAXAMT", "ELEP", "GASP", "WATP", "FULP", "delivered_at", "batch_id",
 )
 
 
 def recode_costs(df: DataFrame) -> DataFrame:
-    """Add the recoded utility amounts: annual, with "no charge" as 0.
-
-    Condo fees are copied unchanged; they are carried but not part of the
-    running cost.
-    """
+    """Add the recoded utility amounts: annual, with "no charge" as 0."""
     return df.withColumns(
         {
             "ELEP_recode": annualize_cost("ELEP", ELEP_NO_CHARGE),
             "WATP_recode": recode_sentinel("WATP", WATP_NO_CHARGE),
-            "CONP_recode": F.col("CONP"),
             "GASP_recode": annualize_cost("GASP", GASP_NO_CHARGE),
             "FULP_recode": recode_sentinel("FULP", FULP_NO_CHARGE),
         }
@@ -106,22 +101,20 @@ def owner_households(
     year: int | None = 2023,
     states: Iterable[str] | None = None,
     years: Iterable[int] | None = None,
+    areas: Iterable[tuple[str, str]] | None = None,
 ) -> DataFrame:
     """Owner households of one-family houses, one row each, costs recoded.
 
     ``survey``/``year`` select a release (``None`` keeps every release);
-    ``years`` selects several years of one survey. ``states`` restricts the
-    households to those states; that filter reaches the Parquet scan.
+    ``years`` selects several years of one survey. ``states`` and ``areas``
+    (pairs of ``STATE`` and ``PUMA``) restrict the households. A household is
+    where its first owner is, so this happens after that one is chosen.
     """
     scope: Column = release_filter(survey, year)
     if years is not None:
         scope = scope & F.col("year").isin([int(y) for y in years])
-    narrow = persons.select(*_NEEDED)
-    if states is None:
-        current = current_rows(narrow.where(scope))
-    else:
-        current = current_rows_where(narrow, geography_filter(states), release=scope)
-    return owner_households_of(current, one_family_codes(dictionary))
+    current = current_rows(persons.select(*_NEEDED).where(scope))
+    return owner_households_of(current, one_family_codes(dictionary)).where(geography_filter(states, areas))
 
 
 def one_family_codes(dictionary: DataFrame) -> DataFrame:
@@ -152,7 +145,7 @@ def cost_sums(households: DataFrame, keys: Sequence[str]) -> DataFrame:
     for name, src in MEANS:
         x, w = F.col(src), F.col("WGTP")
         aggs += [
-            F.coalesce(F.sum(x * w), F.lit(0).cast("bigint")).alias(f"num_{name}"),
+            F.coalesce(exact_sum(x * w), F.lit(0)).alias(f"num_{name}"),
             F.coalesce(F.sum(F.when(x.isNotNull(), w)), F.lit(0).cast("bigint")).alias(f"den_{name}"),
             F.count(F.when(x.isNotNull() & w.isNull(), F.lit(1))).alias(f"bad_{name}"),
         ]
@@ -163,7 +156,7 @@ def finalize_costs(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Report columns from :func:`cost_sums`: weighted count, means and running-cost total."""
     means = [
         F.when(F.col(f"bad_{name}") > 0, F.lit(None).cast("double"))
-        .otherwise(F.try_divide(F.col(f"num_{name}"), F.col(f"den_{name}")))
+        .otherwise(F.try_divide(F.col(f"num_{name}").cast("double"), F.col(f"den_{name}").cast("double")))
         .alias(name)
         for name, _ in MEANS
     ]
@@ -185,9 +178,10 @@ def housing_costs_report(
     survey: str = "acs1",
     year: int = 2023,
     states: Iterable[str] | None = None,
+    areas: Iterable[tuple[str, str]] | None = None,
 ) -> DataFrame:
-    """The per-area housing cost report of one release."""
-    households = owner_households(persons, dictionary, survey, year, states)
+    """The per-area housing cost report of one release, of all areas or of chosen ones."""
+    households = owner_households(persons, dictionary, survey, year, states, areas=areas)
     means = cost_means(households, ["STATE", "PUMA"])
     return attach_names(means, area_names(boundaries)).select(*REPORT_COLUMNS)
 
@@ -260,7 +254,7 @@ def housing_costs(spark: SparkSession, data_dir: str, survey: str = "acs1", year
     report = housing_costs_report(
         read_persons(spark, data_dir), read_dictionary(spark, data_dir), read_boundaries(spark, data_dir), survey, year
     )
-    return write_report(report, output_path(spark, "housing_costs"))
+    return write_report(report, output_path(spark, "housing_costs", f"{survey}_{year}"))
 
 
 def housing_costs_spatial(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
@@ -268,7 +262,7 @@ def housing_costs_spatial(spark: SparkSession, data_dir: str, survey: str = "acs
     boundaries = read_boundaries(spark, data_dir)
     report = housing_costs_report(read_persons(spark, data_dir), read_dictionary(spark, data_dir), boundaries, survey, year)
     layer = attach_geometry(report, area_shapes(boundaries)).select(*REPORT_COLUMNS, "geometry")
-    return write_spatial(layer, output_path(spark, "housing_costs_spatial"))
+    return write_spatial(layer, output_path(spark, "housing_costs_spatial", f"{survey}_{year}"))
 
 
 def housing_costs_for_states(
@@ -278,7 +272,7 @@ def housing_costs_for_states(
     survey: str = "acs1",
     year: int = 2023,
 ) -> DataFrame:
-    """Housing cost report of chosen states; the state filter reaches the scan."""
+    """Housing cost report of the households in chosen states."""
     report = housing_costs_report(
         read_persons(spark, data_dir),
         read_dictionary(spark, data_dir),
@@ -287,7 +281,7 @@ def housing_costs_for_states(
         year,
         states=list(states),
     )
-    return write_report(report, output_path(spark, "housing_costs_for_states"))
+    return write_report(report, output_path(spark, "housing_costs_for_states", f"{survey}_{year}"))
 
 
 def housing_costs_by_state(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
@@ -320,4 +314,4 @@ def report_csv_export(spark: SparkSession, data_dir: str, survey: str = "acs1",
     report = housing_costs_report(
         read_persons(spark, data_dir), read_dictionary(spark, data_dir), read_boundaries(spark, data_dir), survey, year
     )
-    return write_csv(report, output_path(spark, "housing_costs_csv"))
+    return write_csv(report, output_path(spark, "housing_costs_csv", f"{survey}_{year}"))

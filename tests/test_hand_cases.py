@@ -140,6 +140,14 @@ def test_housing_costs_by_hand(spark, case_a):
     assert_same_rows(housing.housing_costs(spark, case_a).toPandas(), EXPECTED_COSTS)
 
 
+def test_a_household_counts_in_the_state_of_its_first_member(spark):
+    second = _h("h1", 2, "06", "00100", "1", "02", 10, 300000, 1000, 4000, 100, 600, 50, 2)
+    folder = _write_tables(spark, [dict(second, SPORDER=1, STATE="01"), second, dict(second, SERIALNO="h2", SPORDER=1)])
+    found = housing.housing_costs_for_states(spark, folder, states=["06"]).collect()
+    assert [(r.STATE, r.sf_hh) for r in found] == [("06", 10)]
+    assert [r.sf_hh for r in housing.housing_costs_for_states(spark, folder, states=["01"]).collect()] == [10]
+
+
 def test_housing_costs_csv_round_trip_by_hand(spark, case_a):
     assert_same_rows(housing.report_csv_export(spark, case_a).toPandas(), EXPECTED_COSTS)
 
