@@ -19,12 +19,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from microsurvey.operators.estimate import weighted_mean
+from microsurvey.operators.geography import area_names, attach_names
 from microsurvey.operators.quantiles import distinct_values, quantile_columns, quantiles_of_values
 from microsurvey.plans.housing import MEANS, TOTAL_TERMS, owner_households
 from microsurvey.plans.living import LIVES, classify, scoped_persons
 from microsurvey.functions.recode import row_total
-from microsurvey.sources.schemas import HOUSEHOLD_KEY, REPLICATE_COUNT
-from microsurvey.sources.tables import read_dictionary, read_persons, read_replicates, release_filter
+from microsurvey.sources.schemas import HOUSEHOLD_KEY, PERSON_KEY, REPLICATE_COUNT
+from microsurvey.sources.tables import (
+    read_boundaries,
+    read_dictionary,
+    read_person_replicates,
+    read_persons,
+    read_replicates,
+    release_filter,
+)
 
 # Probabilities of the reported quartiles and their column names.
 QUARTILES = {0.25: "q25", 0.5: "q50", 0.75: "q75"}
@@ -98,47 +106,47 @@ def cost_standard_errors(households: DataFrame, replicates: DataFrame, keys: Seq
     )
 
 
-# Number of random groups of the delete-a-group jackknife for person shares.
-JACKKNIFE_GROUPS = 80
-
-
-def jackknife_group(key: str = "SERIALNO", groups: int = JACKKNIFE_GROUPS) -> Column:
-    """Stable random group (1..groups) of a household, from a hash of its id."""
-    return (F.pmod(F.xxhash64(F.col(key)), F.lit(groups)) + F.lit(1)).cast("int")
+def replicate_totals(classified: DataFrame, replicates: DataFrame) -> DataFrame:
+    """Weights per area, age band and replicate ``r``: of all persons and of those living with parents.
 
+    Replicate 0 carries ``PWGTP``; a person without a replicate weight keeps
+    ``PWGTP`` there. ``low`` and ``high`` are the lowest and highest household
+    hash among persons with replicate weights: they differ if there are two.
+    """
+    lists = replicates.select(*PERSON_KEY, "PWGTP_REP", F.xxhash64("SERIALNO").alias("household"))
+    rows = classified.join(lists.dropDuplicates(list(PERSON_KEY)), list(PERSON_KEY), "left")
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(REPLICATE_COUNT))).alias("r"))
+    own = F.when(F.col("r") > 0, F.try_element_at("PWGTP_REP", F.greatest("r", F.lit(1))))
+    rows = rows.withColumn("w", F.coalesce(own, F.col("PWGTP")))
+    return rows.groupBy("STATE", "PUMA", "age_group", "r").agg(
+        F.coalesce(F.sum("w"), F.lit(0)).alias("pop"),
+        F.coalesce(F.sum(F.when(F.col("status") == LIVES, F.col("w"))), F.lit(0)).alias("lives"),
+        F.min("household").alias("low"),
+        F.max("household").alias("high"),
+    )
 
-def share_standard_errors(classified: DataFrame, keys: Sequence[str], groups: int = JACKKNIFE_GROUPS) -> DataFrame:
-    """Living-with-parents share per ``keys`` and age band with a jackknife standard error.
 
-    Households are split into ``groups`` random groups; replicate ``r`` drops
-    group ``r`` and scales the other weights by ``groups / (groups - 1)``.
-    Whole households move together, as the survey's replicates do. A
-    replicate that removes every person of a band has no share and is
-    skipped.
+def share_standard_errors(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Living-with-parents share per ``keys`` and age band with its replicate standard error.
 
-    The replicates are never built row by row. The persons are summed once
-    per key, band and group; replicate ``r`` of a band is then its total minus
-    group ``r``'s sums. The scaling factor cancels in a share, and a group
-    with no persons in a band leaves the band's share unchanged, so only the
-    groups present contribute to the spread.
+    Sums ``totals`` (:func:`replicate_totals`) up to ``keys`` first. Replicates
+    without weight are skipped. The error is null where it can't be estimated:
+    without a replicate, without weight, or with fewer than two households that
+    have replicate weights.
     """
-    lives = F.when(F.col("status") == F.lit(LIVES), F.col("PWGTP")).otherwise(F.lit(0))
-    per_g = classified.groupBy(*keys, "age_group", jackknife_group().alias("__g")).agg(
-        F.coalesce(F.sum("PWGTP"), F.lit(0)).alias("__pop_g"),
-        F.coalesce(F.sum(lives), F.lit(0)).alias("__lwp_g"),
-    )
-    per_band = Window.partitionBy(*keys, "age_group")
-    per_g = per_g.withColumns({"__pop": F.sum("__pop_g").over(per_band), "__lwp": F.sum("__lwp_g").over(per_band)})
-    share = F.coalesce(F.try_divide(F.col("__lwp").cast("double"), F.col("__pop").cast("double")), F.lit(0.0))
-    share_r = F.try_divide(
-        (F.col("__lwp") - F.col("__lwp_g")).cast("double"), (F.col("__pop") - F.col("__pop_g")).cast("double")
+    band = [*keys, "age_group"]
+    per_r = totals.groupBy(*band, "r").agg(
+        F.sum("pop").alias("pop"), F.sum("lives").alias("lives"), F.min("low").alias("low"), F.max("high").alias("high")
     )
-    jk = (groups - 1) / groups
-    spread = F.coalesce(F.sum(F.pow(share_r - F.col("share"), F.lit(2.0))), F.lit(0.0))
-    se = per_g.withColumn("share", share).groupBy(*keys, "age_group", "share").agg(
-        F.sqrt(F.lit(jk) * spread).alias("se_lives_with_parents")
+    share = F.try_divide(F.col("lives").cast("double"), F.col("pop").cast("double"))
+    full = F.max(F.when(F.col("r") == 0, share)).over(Window.partitionBy(*band))
+    per_r = per_r.withColumns({"share": share, "full": full})
+    spread = F.sum(F.when(F.col("r") > 0, F.pow(F.col("share") - F.col("full"), F.lit(2.0))))
+    errors = per_r.groupBy(*band).agg(
+        F.coalesce(F.max("full"), F.lit(0.0)).alias(LIVES),
+        F.when(F.min("low") < F.max("high"), F.sqrt(F.lit(SDR_FACTOR) * spread)).alias("se"),
     )
-    return se.select(*keys, "age_group", F.col("share").alias(LIVES), "se_lives_with_parents")
+    return errors.select(*band, LIVES, "se")
 
 
 # Jobs over a folder of stored tables.
@@ -169,8 +177,21 @@ def housing_costs_standard_errors(
     return cost_standard_errors(households, replicates, ["STATE", "PUMA"])
 
 
+def _living_replicate_totals(spark: SparkSession, data_dir: str, survey: str, year: int) -> DataFrame:
+    persons = scoped_persons(read_persons(spark, data_dir), survey, year)
+    replicates = read_person_replicates(spark, data_dir).where(release_filter(survey, year))
+    return replicate_totals(classify(persons, read_dictionary(spark, data_dir)), replicates)
+
+
 def living_standard_errors(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
-    """Per-area living-with-parents shares with delete-a-group jackknife standard errors."""
-    classified = classify(scoped_persons(read_persons(spark, data_dir), survey, year), read_dictionary(spark, data_dir))
-    return share_standard_errors(classified, ["STATE", "PUMA"])
+    """Per-area living-with-parents shares with replicate-weight standard errors."""
+    return share_standard_errors(_living_replicate_totals(spark, data_dir, survey, year), ["STATE", "PUMA"])
+
 
+def living_by_state_standard_errors(
+    spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023
+) -> DataFrame:
+    """Per-state living-with-parents shares with replicate-weight standard errors."""
+    totals = _living_replicate_totals(spark, data_dir, survey, year)
+    named = attach_names(totals, area_names(read_boundaries(spark, data_dir)))
+    return share_standard_errors(named, ["STATE_NAME", "STATE"])

@@ -8,17 +8,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from microsurvey.functions.recode import annualize_cost, recode_sentinel, row_total
-from microsurvey.operators.current import current_rows, households_with_members
+from microsurvey.operators.current import current_rows, first_member, households_with_members
 from microsurvey.operators.decode import decode_labels
-from microsurvey.operators.estimate import group_mean_on_rows, weighted_count
-from microsurvey.plans.housing import ELEP_NO_CHARGE, FULP_NO_CHARGE, GASP_NO_CHARGE, WATP_NO_CHARGE
+from microsurvey.operators.estimate import group_mean_on_rows, weighted_count, weighted_mean
+from microsurvey.operators.geography import area_names, attach_names
+from microsurvey.plans.housing import ELEP_NO_CHARGE, FULP_NO_CHARGE, GASP_NO_CHARGE, OWNER_TENURE, WATP_NO_CHARGE
 from microsurvey.session import materialize, output_path
 from microsurvey.sinks.current_table import upsert_current
 from microsurvey.sources.schemas import HOUSEHOLD_FIELDS, HOUSEHOLD_KEY, PERSON_KEY, REPLICATE_COUNT
-from microsurvey.sources.tables import read_dictionary, read_persons, read_replicates, release_filter
+from microsurvey.sources.tables import (
+    read_boundaries,
+    read_dictionary,
+    read_person_replicates,
+    read_persons,
+    read_replicates,
+    release_filter,
+)
 
 VERSION = ("delivered_at", "batch_id")
 
+# Tenure code of households that pay rent.
+RENTED = "3"
+# Owners whose running costs exceed this share of their income are burdened.
+BURDEN_PERCENT = 30
+
 # Population levels of the roll-up, finest first.
 LEVELS = (("PUMA", ("survey", "year", "STATE", "PUMA")), ("State", ("survey", "year", "STATE")), ("National", ("survey", "year")))
 
@@ -31,9 +44,10 @@ def households(current: DataFrame) -> DataFrame:
     return households_with_members(current, HOUSEHOLD_FIELDS)
 
 
-def annual_costs(hh: DataFrame) -> DataFrame:
-    """Annual running costs of each household, sentinels recoded, with their total."""
+def annual_costs(hh: DataFrame, *more: str) -> DataFrame:
+    """Annual running costs of each household, sentinels recoded, with their total; ``more`` columns come first."""
     costs = hh.select(
+        *more,
         "SERIALNO",
         "STATE",
         "PUMA",
@@ -209,3 +223,43 @@ def replicate_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households and replicate rows that do not pair up one to one, or malformed lists."""
     persons = read_persons(spark, data_dir).select(*PERSON_KEY, *VERSION)
     return replicate_issues(current_rows(persons), read_replicates(spark, data_dir))
+
+
+def microdata_with_both_weights(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
+    """Current persons of a release with their household's and their own replicate weights."""
+    release = release_filter(survey, year)
+    persons = read_persons(spark, data_dir).select(*PERSON_KEY, "STATE", "PUMA", "WGTP", "PWGTP", *VERSION)
+    rows = attach_replicates(current_rows(persons.where(release)), read_replicates(spark, data_dir).where(release))
+    own = read_person_replicates(spark, data_dir).where(release)
+    columns = ["SERIALNO", "SPORDER", "STATE", "PUMA", "WGTP", "PWGTP", "WGTP_REP", "PWGTP_REP"]
+    return rows.join(own, list(PERSON_KEY), "left").select(*columns)
+
+
+def _first_members(spark: SparkSession, data_dir: str, survey: str, year: int, *fields: str) -> DataFrame:
+    columns = dict.fromkeys([*PERSON_KEY, *HOUSEHOLD_FIELDS, *fields, *VERSION])
+    return first_member(current_rows(read_persons(spark, data_dir).select(*columns).where(release_filter(survey, year))))
+
+
+def renter_gross_rent(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
+    """Weighted mean gross rent, and rent as a share of income, of renter households per area."""
+    renters = _first_members(spark, data_dir, survey, year, "GRNTP", "GRPIP").where(F.col("TEN") == RENTED)
+    report = renters.groupBy("STATE", "PUMA").agg(
+        weighted_count("WGTP").alias("renter_hh"),
+        weighted_mean("GRNTP", "WGTP").alias("avg_rent"),
+        weighted_mean("GRPIP", "WGTP").alias("avg_rent_pct"),
+    )
+    named = attach_names(report, area_names(read_boundaries(spark, data_dir)))
+    return named.select("STATE", "STATE_NAME", "PUMA", "PUMA_NAME", "renter_hh", "avg_rent", "avg_rent_pct")
+
+
+def owner_cost_burden(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
+    """Weighted share of owner households whose running costs exceed 30% of their income, per area."""
+    owners = _first_members(spark, data_dir, survey, year, "HINCP").where(F.col("TEN").isin(*OWNER_TENURE))
+    owners = owners.where("HINCP is not null")
+    burdened = F.col("total") * 100 > F.col("HINCP") * BURDEN_PERCENT
+    report = annual_costs(owners, "WGTP", "HINCP").groupBy("STATE", "PUMA").agg(
+        weighted_count("WGTP").alias("owner_hh"), weighted_count(F.when(burdened, F.col("WGTP"))).alias("burdened_hh")
+    )
+    share = F.try_divide(F.col("burdened_hh").cast("double"), F.col("owner_hh").cast("double"))
+    named = attach_names(report.withColumn("burden_share", share), area_names(read_boundaries(spark, data_dir)))
+    return named.select("STATE", "STATE_NAME", "PUMA", "PUMA_NAME", "owner_hh", "burdened_hh", "burden_share")

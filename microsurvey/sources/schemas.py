@@ -111,12 +111,24 @@ REPLICATES = T.StructType(
     ]
 )
 
+# Person replicate weights: one row per person and release.
+PERSON_REPLICATES = T.StructType(
+    [
+        T.StructField("SERIALNO", _S),
+        T.StructField("SPORDER", _L),
+        T.StructField("survey", _S),
+        T.StructField("year", _I),
+        T.StructField("PWGTP_REP", T.ArrayType(_L)),
+    ]
+)
+
 SCHEMAS = {
     "acs_persons": PERSONS,
     "var_dictionary": DICTIONARY,
     "area_boundaries": BOUNDARIES,
     "deliveries": DELIVERIES,
     "housing_replicates": REPLICATES,
+    "person_replicates": PERSON_REPLICATES,
 }
 
 # Key of one person version, and of one household.

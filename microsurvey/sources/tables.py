@@ -56,6 +56,11 @@ def read_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "housing_replicates"), S.REPLICATES)
 
 
+def read_person_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person replicate weights, one list of 80 per person and release."""
+    return read_table(spark, table_path(data_dir, "person_replicates"), S.PERSON_REPLICATES)
+
+
 def release_filter(survey: str | None, year: int | None) -> Column:
     """Predicate selecting one release; ``None`` leaves that part open."""
     cond = F.lit(True)

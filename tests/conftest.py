@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from microsurvey.session import OUTPUT_CONF, ensure_checkpoint_dir
 
-TABLES = ("acs_persons", "var_dictionary", "area_boundaries", "deliveries", "housing_replicates")
+TABLES = ("acs_persons", "var_dictionary", "area_boundaries", "deliveries", "housing_replicates", "person_replicates")
 
 
 def data_root() -> str:

@@ -6,10 +6,19 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from microsurvey.operators.geography import area_names, attach_names
 from microsurvey.plans import estimates, households, housing, living, quality, reference_sql
-from microsurvey.sources.tables import read_boundaries, read_dictionary, read_persons, read_replicates, release_filter
+from microsurvey.sources.tables import (
+    read_boundaries,
+    read_dictionary,
+    read_person_replicates,
+    read_persons,
+    read_replicates,
+    release_filter,
+)
 from tests.conftest import assert_same_rows, duck
 
 
@@ -107,56 +116,36 @@ def test_housing_standard_errors_match_brute_force(spark, small_dir):
                 assert math.isclose(want, have, rel_tol=1e-9, abs_tol=1e-9), (key, want, have)
 
 
-def test_living_standard_errors_shares_and_spread(spark, small_dir):
-    se = estimates.living_standard_errors(spark, small_dir).toPandas()
-    shares = living.living_by_puma(spark, small_dir).toPandas()
-    merged = se.merge(shares, on=["STATE", "PUMA", "age_group"], suffixes=("", "_report"))
-    assert len(merged) == len(se) == len(shares)
-    assert (merged.lives_with_parents == merged.lives_with_parents_report).all()
-    assert (merged.se_lives_with_parents >= 0).all()
-    # A band where everyone has the same status has no spread.
-    same = merged[(merged.lives_with_parents == 0.0) | (merged.lives_with_parents == 1.0)]
-    assert (same.se_lives_with_parents.abs() < 1e-12).all()
-
-
-def _jackknife_row_by_row(rows: pd.DataFrame, groups: int) -> dict:
-    """Share and jackknife error per area and band, building every replicate's weights.
-
-    Row ``r`` of the weight matrix is replicate ``r``: the band's weights
-    scaled by ``groups / (groups - 1)``, with group ``r`` set to 0; missing
-    weights stay missing and are skipped in sums.
-    """
-    factor = groups / (groups - 1)
-    replicate_ids = np.arange(1, groups + 1)[:, None]
+def _errors_row_by_row(rows: pd.DataFrame, keys: list[str]) -> dict:
+    """Share and standard error per key and band, each replicate built from every person's weight."""
     out = {}
-    for key, band in rows.groupby(["STATE", "PUMA", "age_group"], dropna=False):
-        weights = band.PWGTP.to_numpy(dtype=float, na_value=np.nan)
-        lives = (band.status == living.LIVES).to_numpy()
-        pop = np.nansum(weights)
-        full = 0.0 if pop == 0 else np.nansum(weights[lives]) / pop
-        matrix = np.where(band.g.to_numpy()[None, :] == replicate_ids, 0.0, weights[None, :] * factor)
-        pops = np.nansum(matrix, axis=1)
-        kept = pops != 0
-        shares = np.nansum(matrix[:, lives], axis=1)[kept] / pops[kept]
-        spread = float(((shares - full) ** 2).sum())
-        out[tuple(None if pd.isna(k) else k for k in key)] = (full, math.sqrt((groups - 1) / groups * spread))
+    for key, band in rows.groupby([*keys, "age_group"], dropna=False):
+        weights = np.array([
+            [w if r == 0 or not isinstance(reps, (list, np.ndarray)) or len(reps) < r or pd.isna(reps[r - 1]) else reps[r - 1] for r in range(81)]
+            for w, reps in zip(band.PWGTP, band.PWGTP_REP)
+        ], dtype=float)
+        pops, lives = np.nansum(weights, axis=0), np.nansum(weights[(band.status == living.LIVES).to_numpy()], axis=0)
+        full = lives[0] / pops[0] if pops[0] else 0.0
+        spread = [(lives[r] / pops[r] - full) ** 2 for r in range(1, 81) if pops[r]]
+        known = pops[0] and spread and band.SERIALNO[band.PWGTP_REP.notna()].nunique() > 1
+        out[tuple(None if pd.isna(k) else k for k in key)] = (full, math.sqrt(4 / 80 * sum(spread)) if known else None)
     return out
 
 
-def test_living_standard_errors_equal_replicates_built_row_by_row(spark, odd_dir):
-    classified = living.classify(
-        living.scoped_persons(read_persons(spark, odd_dir), "acs1", 2023), read_dictionary(spark, odd_dir)
-    )
-    rows = classified.select(
-        "STATE", "PUMA", "age_group", "status", "PWGTP", estimates.jackknife_group().alias("g")
-    ).toPandas()
-    want = _jackknife_row_by_row(rows, estimates.JACKKNIFE_GROUPS)
-    got = estimates.share_standard_errors(classified, ["STATE", "PUMA"]).collect()
-    assert len(got) == len(want)
-    for row in got:
-        share, se = want[(row.STATE, row.PUMA, row.age_group)]
-        assert math.isclose(row.lives_with_parents, share, rel_tol=1e-12, abs_tol=1e-15)
-        assert math.isclose(row.se_lives_with_parents, se, rel_tol=1e-9, abs_tol=1e-12)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_living_standard_errors_equal_replicates_built_row_by_row(spark, folder, request):
+    data = request.getfixturevalue(folder)
+    persons = living.classify(living.scoped_persons(read_persons(spark, data), "acs1", 2023), read_dictionary(spark, data))
+    lists = read_person_replicates(spark, data).dropDuplicates(["survey", "year", "SERIALNO", "SPORDER"])
+    rows = persons.join(lists, ["survey", "year", "SERIALNO", "SPORDER"], "left")
+    rows = attach_names(rows, area_names(read_boundaries(spark, data))).toPandas()
+    for job, keys in ((estimates.living_standard_errors, ["STATE", "PUMA"]), (estimates.living_by_state_standard_errors, ["STATE_NAME", "STATE"])):
+        want, got = _errors_row_by_row(rows, keys), job(spark, data).collect()
+        assert len(got) == len(want)
+        for row in got:
+            share, se = want[tuple(row[k] for k in [*keys, "age_group"])]
+            assert math.isclose(row.lives_with_parents, share, rel_tol=1e-12, abs_tol=1e-15)
+            assert (row.se is None) == (se is None) and math.isclose(row.se or 0, se or 0, rel_tol=1e-9, abs_tol=1e-12)
 
 
 def test_replicates_attach_to_every_member(spark, small_dir):
