@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microsurvey.llm.common import load, map_texts, stored
+from microsurvey.operators.joins import bounded_broadcast
 
 SHINGLE = 5
 PERCENT = 80
@@ -30,6 +31,8 @@ SLOTS, BANDS, ROWS = 127, 25, 5
 # Bytes kept of each shingle's hash for confirming links, and shingles compared in one task at a time.
 BYTES = 5
 BLOCK_SHINGLES = 400_000
+# Up to this many ids of documents that share a bucket go to every task, so that only the sets of these move.
+MAX_BROADCAST_IDS = 2_000_000
 
 GOLD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -180,7 +183,7 @@ def find_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent:
     buckets = stored(bands.join(shared, "band"))
 
     pairs = buckets.where("doc_id <> first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-    members = buckets.select("doc_id").distinct()
+    members = bounded_broadcast(buckets.select("doc_id").distinct(), MAX_BROADCAST_IDS)
     whole = stored(sets.select("doc_id", "n_shingles", "elements").join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     for side in ("a", "b"):
         pairs = pairs.join(whole.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("elements").alias(f"set_{side}")), side)
