@@ -13,9 +13,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from microsurvey.llm.common import load, map_texts, stored
 
@@ -33,6 +37,8 @@ MIN_SUPPORT = 5
 MIN_CONFIDENCE = 0.8
 MAX_PATTERNS = 10_000
 ROUNDS = 3
+# Different occurrences of patterns that a task counts before it passes them on.
+COUNTED_AT_ONCE = 200_000
 Span = tuple[int, int, str]
 
 
@@ -122,23 +128,32 @@ def learn_patterns(
         return {}
     shared = documents.sparkSession.sparkContext.broadcast(patterns)
 
-    def occurrences():
-        patterns = shared.value
-
-        def one(text: str) -> tuple:
-            counts: Counter = Counter()
-            if places := slots(text, patterns):
-                kinds = {s: (e, k) for s, e, k in reversed(format_spans(text))}
-                for pattern, start, end in places:
-                    end, kind = kinds.get(start, (end, None))
-                    entity = text[start:end]
-                    counts[(pattern, entity if kind or identifier_like(entity) else None, kind)] += 1
-            return ([(*key, n) for key, n in counts.items()],)
-
-        return one
-
-    schema = "found array<struct<pattern string, entity string, kind string, n long>>"
-    graph = map_texts(texts, schema, occurrences).select(F.inline("found"))
+    schema = "pattern string, entity string, kind string, n long"
+    fields = to_arrow_schema(T._parse_datatype_string(schema))
+
+    def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Counted within the task first: a frequent pattern occurs in most documents.
+        patterns, counts = shared.value, Counter()
+
+        def counted() -> pa.RecordBatch:
+            columns = zip(*((*key, n) for key, n in counts.items()))
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
+
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                if places := slots(text, patterns):
+                    kinds = {s: (e, k) for s, e, k in reversed(format_spans(text))}
+                    for pattern, start, end in places:
+                        end, kind = kinds.get(start, (end, None))
+                        entity = text[start:end]
+                        counts[(pattern, entity if kind or identifier_like(entity) else None, kind)] += 1
+            if len(counts) > COUNTED_AT_ONCE:
+                yield counted()
+                counts.clear()
+        if counts:
+            yield counted()
+
+    graph = texts.mapInArrow(occurrences, schema)
     graph = stored(graph.groupBy("pattern", "entity", "kind").agg(F.sum("n").alias("n")))
     is_seed = F.col("kind").isNotNull()
     trust = None
