@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -49,14 +49,8 @@ def group_mean_on_rows(df: DataFrame, columns: Mapping[str, str], keys: Sequence
     """Put the group mean of each column on every row of the group.
 
     ``columns`` maps output name to input column. Nulls are skipped; a group
-    of nulls gives null.
-
-    The means are a partial/final aggregation joined back on the keys rather
-    than a window over each group: a very large group is then reduced
-    map-side, and its rows are split across tasks by adaptive skew-join
-    handling instead of being buffered in one task.
+    of nulls gives null. Meant for small groups such as the members of a
+    household, whose rows meet in one task.
     """
-    means = df.groupBy(*keys).agg(*[F.avg(F.col(src)).alias(out) for out, src in columns.items()])
-    renamed = means.select(*[F.col(k).alias(f"__k_{k}") for k in keys], *columns.keys())
-    cond = [df[k].eqNullSafe(renamed[f"__k_{k}"]) for k in keys]
-    return df.join(renamed, cond, "left").drop(*[f"__k_{k}" for k in keys])
+    group = Window.partitionBy(*keys)
+    return df.select("*", *[F.avg(src).over(group).alias(out) for out, src in columns.items()])

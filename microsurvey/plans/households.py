@@ -13,8 +13,8 @@ from microsurvey.operators.decode import decode_labels
 from microsurvey.operators.estimate import group_mean_on_rows, weighted_count, weighted_mean
 from microsurvey.operators.geography import area_names, attach_names
 from microsurvey.plans.housing import ELEP_NO_CHARGE, FULP_NO_CHARGE, GASP_NO_CHARGE, OWNER_TENURE, WATP_NO_CHARGE
-from microsurvey.session import materialize, output_path
-from microsurvey.sinks.current_table import upsert_current
+from microsurvey.session import output_path
+from microsurvey.sinks.current_table import ROWS_PER_COMMIT, apply_deliveries
 from microsurvey.sources.schemas import HOUSEHOLD_FIELDS, HOUSEHOLD_KEY, PERSON_KEY, REPLICATE_COUNT
 from microsurvey.sources.tables import (
     read_boundaries,
@@ -27,6 +27,12 @@ from microsurvey.sources.tables import (
 
 VERSION = ("delivered_at", "batch_id")
 
+# Columns of the merged current table as reported.
+MERGED_COLUMNS = (
+    "SERIALNO", "SPORDER", "survey", "year", "STATE", "PUMA", "WGTP", "PWGTP", "TEN", "BLD", "VALP", "AGEP",
+    "RELSHIPP", "batch_id", "delivered_at",
+)
+
 # Tenure code of households that pay rent.
 RENTED = "3"
 # Owners whose running costs exceed this share of their income are burdened.
@@ -153,10 +159,21 @@ def store_name(data_dir: str) -> str:
 
 def persons_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every delivery into the stored current-person table and return it."""
-    # The store's layout (versions partitioned by release) is part of its
-    # folder name, so a store written with another layout is never mixed in.
-    store = output_path(spark, "persons_current", "by_release", store_name(data_dir))
-    return upsert_current(read_persons(spark, data_dir), store)
+    # The store's layout is part of its folder name, so a store written with
+    # another layout is never mixed in.
+    store = output_path(spark, "persons_current", "by_commit", store_name(data_dir))
+    return apply_deliveries(read_persons(spark, data_dir), store)
+
+
+def persons_incremental_merge(
+    spark: SparkSession, data_dir: str, rows_per_commit: int = ROWS_PER_COMMIT
+) -> DataFrame:
+    """Apply deliveries in order to a stored table of their own; main columns of the current persons.
+
+    May be stopped at any time and run again: deliveries already applied are skipped.
+    """
+    store = output_path(spark, "persons_incremental_merge", "by_commit", store_name(data_dir))
+    return apply_deliveries(read_persons(spark, data_dir), store, rows_per_commit).select(*MERGED_COLUMNS)
 
 
 def decode_labels_job(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
@@ -183,8 +200,7 @@ def household_annual_costs(spark: SparkSession, data_dir: str, survey: str = "ac
 def household_mean_age(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
     """Household means of person age and householder age on every member row."""
     persons = read_persons(spark, data_dir).select(*PERSON_KEY, "AGEP", "HHLDRAGEP", *VERSION)
-    # The current rows feed both the household means and the rows they are put on.
-    current = materialize(current_rows(persons.where(release_filter(survey, year))).drop(*VERSION))
+    current = current_rows(persons.where(release_filter(survey, year)))
     with_means = group_mean_on_rows(
         current, {"hh_mean_age": "AGEP", "hh_mean_hhldragep": "HHLDRAGEP"}, ["SERIALNO"]
     )

@@ -64,9 +64,8 @@ def reconcile(deliveries: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(persons: DataFrame) -> DataFrame:
-    """Groups of rows equal in every column (nulls equal) with more than one row."""
-    groups = persons.groupBy(*persons.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return groups.where(F.col("copies") > 1).select(*PERSON_KEY, "batch_id", "copies")
+    """Persons with more than one row in a delivery; rows equal in person key and batch are copies."""
+    return persons.groupBy(*PERSON_KEY, "batch_id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
 
 
 def revised_keys(persons: DataFrame) -> DataFrame:

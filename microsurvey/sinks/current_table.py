@@ -1,72 +1,101 @@
-"""A stored current-person table kept up to date by upserts.
-
-The store is merge-on-read: ``<store>/versions`` holds every person version
-once, and the current table is the latest version per
-``(survey, year, SERIALNO, SPORDER)`` chosen when it is read. An upsert
-appends only the versions the store does not hold yet (an anti-join on
-person key and batch), so
-
-* applying the same rows twice stores nothing new, and
-* a write interrupted half-way is repaired by applying the rows again;
-
-re-applied copies cannot change the current table in any case, because the
-current version of a key depends only on the set of versions, not on how
-often each is stored.
-
-Versions are stored partitioned by release (``survey``, ``year``): a person
-key includes its release, so the current rows of one release are chosen from
-that release's folder alone, and a reader filtering on a release skips the
-rest of the store.
+"""A stored current-person table kept up to date delivery by delivery.
+
+``<store>/rows`` holds, for every release, one row per person key
+``(survey, year, SERIALNO, SPORDER)``; ``<store>/log`` names the deliveries that
+each commit applied. A commit merges deliveries into the stored rows of the
+releases they touch, writes these under a new commit number, and then writes its
+log as a single file. Only commits with a log are read, so a delivery and the
+record of it take effect together. A job that was stopped anywhere can simply be
+started again: it skips what is in the log and replaces the rows of a commit
+that has none.
+
+A store takes one writer at a time. Earlier commits stay, so open readers keep
+working; what is older than the newest commit of a release may be removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from datetime import date
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from microsurvey.operators.current import current_rows, first_per_key
-from microsurvey.sources.schemas import PERSON_KEY, PERSONS, RELEASE
+from microsurvey.operators.current import current_rows
+from microsurvey.operators.joins import MAX_BROADCAST_CODES, bounded_broadcast
+from microsurvey.session import materialize
+from microsurvey.sources.schemas import PERSONS, RELEASE
 from microsurvey.sources.tables import within_releases
 
-VERSIONS = "versions"
+ROWS, LOG, COMMIT = "rows", "log", "commit"
+DELIVERY = (*RELEASE, "batch_id")
+ROWS_SCHEMA = T.StructType([*PERSONS.fields, T.StructField(COMMIT, T.IntegerType())])
+LOG_SCHEMA = "survey string, year int, batch_id bigint, rows bigint, commit int"
+
+# Delivered rows per commit. Each commit rewrites the releases it touches, so a
+# backlog is worked off in few large ones; the stored rows end up the same.
+ROWS_PER_COMMIT = 1_000_000_000
 
 
-def read_versions(spark: SparkSession, store: str) -> DataFrame | None:
-    """Every stored person version, or ``None`` for an empty store."""
+def read_log(spark: SparkSession, store: str) -> DataFrame:
+    """Deliveries applied so far, with the rows each had and the commit that applied it."""
     try:
-        versions = spark.read.schema(PERSONS).parquet(f"{store}/{VERSIONS}")
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{store}/{LOG}")
     except AnalysisException:
-        return None
-    # Partition columns come last when read; restore the declared order.
-    return versions.select(*PERSONS.fieldNames())
+        return spark.createDataFrame([], LOG_SCHEMA)
 
 
-def read_current(spark: SparkSession, store: str) -> DataFrame:
-    """The current person table of a store."""
-    versions = read_versions(spark, store)
-    if versions is None:
+def read_current(spark: SparkSession, store: str, releases: DataFrame | None = None) -> DataFrame:
+    """The current person table, of every release or of those in ``releases``."""
+    newest = read_log(spark, store).groupBy(*RELEASE).agg(F.max(COMMIT).alias(COMMIT))
+    if releases is not None:
+        newest = newest.join(releases.select(*RELEASE).distinct(), list(RELEASE), "left_semi")
+    try:
+        rows = spark.read.schema(ROWS_SCHEMA).parquet(f"{store}/{ROWS}")
+    except AnalysisException:
         return spark.createDataFrame([], PERSONS)
-    return current_rows(versions)
-
-
-def new_versions(incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Versions of ``incoming`` not in the store, one row per key and batch.
-
-    Only the stored keys of the releases ``incoming`` brings are read: a
-    person key includes its release, and the store is partitioned by it.
+    return within_releases(rows, newest, (*RELEASE, COMMIT)).select(*PERSONS.fieldNames())
+
+
+def spans(days: Iterable[tuple[date, int]], rows_per_commit: int) -> Iterator[tuple[date, date]]:
+    """First and last day of each commit, given the rows of each day in order."""
+    first, last, held = None, None, 0
+    for day, rows in days:
+        if first is not None and held + rows > rows_per_commit:
+            yield first, last
+            first, held = None, 0
+        first, last, held = first or day, day, held + rows
+    if first is not None:
+        yield first, last
+
+
+def commit(persons: DataFrame, due: DataFrame, store: str) -> None:
+    """Merge the deliveries ``due`` into the store and record them."""
+    spark = persons.sparkSession
+    number = (read_log(spark, store).agg(F.max(COMMIT)).first()[0] or 0) + 1
+    keys = bounded_broadcast(due.select(*DELIVERY), MAX_BROADCAST_CODES)
+    delivered = persons.join(keys, list(DELIVERY), "left_semi").select(*PERSONS.fieldNames())
+    merged = current_rows(read_current(spark, store, due).unionByName(delivered))
+    merged.write.mode("overwrite").partitionBy(*RELEASE).parquet(f"{store}/{ROWS}/{COMMIT}={number}")
+    # One small file, which appears as a whole or not at all.
+    due.select(*DELIVERY, "rows").coalesce(1).write.mode("overwrite").parquet(f"{store}/{LOG}/{COMMIT}={number}")
+
+
+def apply_deliveries(persons: DataFrame, store: str, rows_per_commit: int = ROWS_PER_COMMIT) -> DataFrame:
+    """Apply the deliveries of ``persons`` that the store lacks, oldest first; return the current table.
+
+    A commit takes whole days of ``delivered_at``: as many as hold
+    ``rows_per_commit`` rows, at least one. A delivery that has more rows than
+    when it was applied is applied again, which leaves its known rows as they are.
     """
-    once = first_per_key(incoming, [*PERSON_KEY, "batch_id"], [F.col("delivered_at").desc()])
-    if stored is None:
-        return once
-    have = within_releases(stored, incoming).select(*PERSON_KEY, "batch_id")
-    return once.join(have, [*PERSON_KEY, "batch_id"], "left_anti")
-
-
-def upsert_current(incoming: DataFrame, store: str) -> DataFrame:
-    """Upsert ``incoming`` person rows into ``store`` and return the current table."""
-    spark = incoming.sparkSession
-    rows = incoming.select(*PERSONS.fieldNames())
-    fresh = new_versions(rows, read_versions(spark, store))
-    fresh.write.mode("append").partitionBy(*RELEASE).parquet(f"{store}/{VERSIONS}")
+    spark = persons.sparkSession
+    received = persons.groupBy(*DELIVERY).agg(
+        F.max(F.to_date("delivered_at")).alias("day"), F.count(F.lit(1)).alias("rows")
+    )
+    pending = materialize(received.join(read_log(spark, store), [*DELIVERY, "rows"], "left_anti"))
+    days = pending.groupBy("day").agg(F.sum("rows")).orderBy("day").collect()  # one row per calendar day
+    for first, last in spans(days, rows_per_commit):
+        commit(persons, pending.where(F.col("day").between(first, last)), store)
     return read_current(spark, store)

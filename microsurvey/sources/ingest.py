@@ -2,20 +2,20 @@
 
 Rows are read with the declared schema (codes stay text), exact repeats are
 collapsed, and every row is checked. Good rows are stored partitioned by
-release and state; bad rows go to a quarantine table with the names of the
-checks they failed. Both tables are replaced as a whole, so running the
-ingest again over the same deliveries stores the same rows.
+release and state; bad rows are quarantined with the names of the checks they
+failed. One write stores both, each outcome in its own folder, and replaces what
+was there, so running the ingest again over the same deliveries stores the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from microsurvey.operators.joins import MAX_BROADCAST_CODES, bounded_broadcast
 from microsurvey.session import output_path
-from microsurvey.sources.schemas import PERSONS
+from microsurvey.sources.schemas import PERSON_KEY, PERSONS
 from microsurvey.sources.tables import read_deliveries, read_persons
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -23,9 +23,18 @@ ACCEPTED, QUARANTINED = "accepted", "quarantined"
 # Known surveys.
 SURVEYS = ("acs1", "acs5")
 
-# Partition columns of the accepted table.
+# Partition columns of the accepted rows.
 PARTITIONS = ("survey", "year", "STATE")
 
+# A folder name can't hold any text, so quarantined rows keep their release and
+# state in ``delivered_as`` and have none as partition.
+STORED = T.StructType([
+    *PERSONS.fields,
+    T.StructField("failed_checks", T.ArrayType(T.StringType())),
+    T.StructField("delivered_as", T.StructType([PERSONS[c] for c in PARTITIONS])),
+    T.StructField("outcome", T.StringType()),
+])
+
 
 def checks(listed: Column) -> dict[str, Column]:
     """Named row checks; a check that evaluates to null fails.
@@ -46,8 +55,11 @@ def checks(listed: Column) -> dict[str, Column]:
 
 
 def validate(persons: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Distinct rows of ``persons`` with ``failed_checks`` (empty when the row is good)."""
-    distinct = persons.select(*PERSONS.fieldNames()).dropDuplicates()
+    """Distinct rows of ``persons`` with ``failed_checks`` (empty when the row is good).
+
+    Rows equal in person key and batch are copies.
+    """
+    distinct = persons.select(*PERSONS.fieldNames()).dropDuplicates([*PERSON_KEY, "batch_id"])
     batches = bounded_broadcast(
         deliveries.select(F.col("batch_id").alias("__listed_batch")).distinct(), MAX_BROADCAST_CODES
     )
@@ -59,48 +71,38 @@ def validate(persons: DataFrame, deliveries: DataFrame) -> DataFrame:
     return flagged.withColumn("failed_checks", failed).drop("__listed_batch")
 
 
-def outcome_counts(validated: DataFrame) -> DataFrame:
-    """Rows per release, state and outcome."""
-    outcome = F.when(F.size("failed_checks") == 0, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED))
-    return validated.groupBy("survey", "year", "STATE", outcome.alias("outcome")).agg(
-        F.count(F.lit(1)).alias("rows")
+def ingest(persons: DataFrame, deliveries: DataFrame, path: str) -> DataFrame:
+    """Validate and store every row; return rows per release, state and outcome as stored."""
+    good = F.size("failed_checks") == 0
+    rows = validate(persons, deliveries).withColumns(
+        {
+            "outcome": F.when(good, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)),
+            "delivered_as": F.when(~good, F.struct(*PARTITIONS)),
+            **{c: F.when(good, F.col(c)) for c in PARTITIONS},
+        }
     )
+    # Rebalanced by folder: each task writes whole folders, and adaptive
+    # execution splits a very large state across tasks.
+    folders = ["outcome", *PARTITIONS]
+    rows.hint("rebalance", *folders).write.mode("overwrite").partitionBy(*folders).parquet(path)
+    stored = persons.sparkSession.read.schema(STORED).parquet(path)
+    named = [F.coalesce(F.col("delivered_as")[c], F.col(c)).alias(c) for c in PARTITIONS]
+    return stored.groupBy(*named, "outcome").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def ingest(persons: DataFrame, deliveries: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
-    """Validate, store good rows by release and state, quarantine bad rows; return counts.
+def read_accepted(spark: SparkSession, path: str) -> DataFrame:
+    """The accepted rows as delivered."""
+    return spark.read.schema(STORED).parquet(path).where(F.col("outcome") == ACCEPTED).select(*PERSONS.fieldNames())
 
-    The validated rows feed two writes, so they are persisted for the
-    duration of the job (recomputed from the source if an executor is
-    lost). The returned counts are read from the two stored tables.
-    """
-    spark = persons.sparkSession
-    validated = validate(persons, deliveries).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = validated.where(F.size("failed_checks") == 0).drop("failed_checks")
-        # Rebalance by the partition columns: each task writes whole
-        # partitions, and adaptive execution splits a very large state
-        # across tasks instead of writing it from one.
-        good = good.hint("rebalance", *PARTITIONS)
-        good.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(accepted_path)
-        validated.where(F.size("failed_checks") > 0).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        validated.unpersist()
-    stored = read_accepted(spark, accepted_path).withColumn("failed_checks", F.array().cast("array<string>"))
-    bad = spark.read.parquet(quarantine_path).select(*PERSONS.fieldNames(), "failed_checks")
-    return outcome_counts(stored.unionByName(bad))
-
-
-def read_accepted(spark: SparkSession, accepted_path: str) -> DataFrame:
-    """The accepted rows, with partition columns typed as declared."""
-    return spark.read.schema(PERSONS).parquet(accepted_path).select(*PERSONS.fieldNames())
+
+def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined rows as delivered, with the checks they failed."""
+    bad = spark.read.schema(STORED).parquet(path).where(F.col("outcome") == QUARANTINED)
+    as_delivered = bad.withColumns({c: F.col("delivered_as")[c] for c in PARTITIONS})
+    return as_delivered.select(*PERSONS.fieldNames(), "failed_checks")
 
 
 def persons_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every delivered person row; rows per release, state and outcome."""
-    return ingest(
-        read_persons(spark, data_dir),
-        read_deliveries(spark, data_dir),
-        output_path(spark, "persons_ingest", "accepted"),
-        output_path(spark, "persons_ingest", "quarantine"),
-    )
+    path = output_path(spark, "persons_ingest", "by_outcome")
+    return ingest(read_persons(spark, data_dir), read_deliveries(spark, data_dir), path)

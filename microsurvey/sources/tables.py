@@ -6,7 +6,9 @@ and the Parquet scan can prune columns and take pushed filters.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,21 +78,21 @@ def release_filter(survey: str | None, year: int | None) -> Column:
 MAX_LITERAL_RELEASES = 1_000
 
 
-def within_releases(df: DataFrame, releases: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose release (``survey``, ``year``) occurs in ``releases``.
+def within_releases(df: DataFrame, releases: DataFrame, keys: Sequence[str] = S.RELEASE) -> DataFrame:
+    """Rows of ``df`` whose release (``survey``, ``year``, or other ``keys`` as few) occurs in ``releases``.
 
     When the distinct releases are few (at most ``MAX_LITERAL_RELEASES``,
     checked with a bounded job) they become a literal filter, which prunes
     the release folders of a table partitioned by release before any file is
     read; otherwise the restriction is a semi-join.
     """
-    distinct = releases.select(*S.RELEASE).distinct()
+    distinct = releases.select(*keys).distinct()
     wanted = distinct.limit(MAX_LITERAL_RELEASES + 1).collect()
     if len(wanted) > MAX_LITERAL_RELEASES:
-        return df.join(distinct, list(S.RELEASE), "left_semi")
+        return df.join(distinct, list(keys), "left_semi")
     match = F.lit(False)
     for r in wanted:
-        match = match | ((F.col("survey") == F.lit(r["survey"])) & (F.col("year") == F.lit(r["year"])))
+        match = match | reduce(and_, [F.col(k) == F.lit(r[k]) for k in keys])
     return df.where(match)
 
 

@@ -9,9 +9,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from microsurvey.operators.current import current_rows_where
-from microsurvey.plans import catalogue, housing, living, quality
-from microsurvey.sinks.current_table import new_versions, upsert_current
-from microsurvey.sinks.current_table import read_versions as read_stored_versions
+from microsurvey.plans import catalogue, households, housing, living, quality
+from microsurvey.sinks.current_table import apply_deliveries, read_current
 from microsurvey.sources.tables import read_boundaries, read_dictionary, read_persons
 from microsurvey.streaming import incremental
 
@@ -80,11 +79,16 @@ def test_earlier_versions_read_only_the_touched_releases(spark, small_dir):
     assert incremental.read_versions(spark, store, before=0, releases=batch).count() == 0
 
 
-def test_upsert_reads_stored_keys_of_incoming_releases_only(spark, small_dir):
+def test_stored_rows_are_read_for_wanted_releases_only(spark, small_dir):
     store = tempfile.mkdtemp(prefix="current-")
     persons = read_persons(spark, small_dir)
-    upsert_current(persons.where(F.col("year") == 2022), store)
-    incoming = persons.where((F.col("survey") == "acs1") & (F.col("year") == 2023))
-    plan = plan_of(new_versions(incoming, read_stored_versions(spark, store)))
+    apply_deliveries(persons, store)
+    plan = plan_of(read_current(spark, store, persons.where("survey = 'acs1' and year = 2023")))
     scan = next(line for line in plan.splitlines() if line.startswith("PartitionFilters:"))
-    assert "= acs1)" in scan and "= 2023)" in scan
+    assert "= acs1)" in scan and "= 2023)" in scan and "commit" in scan and "2022" not in scan
+
+
+def test_household_means_and_repeats_read_few_columns(spark, small_dir):
+    for job, unused in ((quality.duplicate_rows_report, "AGEP"), (households.household_mean_age, "VALP")):
+        plan = plan_of(job(spark, small_dir))
+        assert plan.count("ReadSchema") == 1 and unused not in plan and "Join" not in plan

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 from datetime import datetime
 
 from pyspark.sql import Row
 
 from microsurvey.operators.geography import NAD83, crs_of
-from microsurvey.sinks.current_table import read_current, upsert_current
+from microsurvey.sinks.current_table import apply_deliveries, read_current, read_log
 from microsurvey.sinks.writers import write_bundle, write_csv, write_spatial
+from microsurvey.sources import ingest
 from microsurvey.sources.schemas import PERSONS
 
 
@@ -48,15 +48,58 @@ def _row(serial, sporder, batch, when, agep):
     return Row(**full)
 
 
-def test_upsert_is_idempotent_and_keeps_latest(spark):
-    store = tempfile.mkdtemp(prefix="store-") + "/current"
-    first = spark.createDataFrame([_row("a", 1, 1, datetime(2023, 1, 1), 30), _row("a", 1, 1, datetime(2023, 1, 1), 30)], PERSONS)
-    later = spark.createDataFrame([_row("a", 1, 2, datetime(2023, 5, 1), 31), _row("b", 1, 2, datetime(2023, 5, 1), 9)], PERSONS)
-    upsert_current(first, store)
-    upsert_current(later, store)
-    upsert_current(first, store)  # a late repeat of an old delivery changes nothing
-    current = {(r.SERIALNO, r.SPORDER): r.AGEP for r in read_current(spark, store).collect()}
-    assert current == {("a", 1): 31, ("b", 1): 9}
-    assert spark.read.parquet(f"{store}/versions").count() == 3
-    assert os.path.isdir(f"{store}/versions/survey=acs1/year=2023")
-    assert read_current(spark, store).columns == PERSONS.fieldNames()
+def _deliveries(spark):
+    """Made-up deliveries: a person, a correction with a new person, and a late row older than both."""
+    rows = [
+        _row("a", 1, 1, datetime(2023, 1, 1), 30), _row("a", 1, 1, datetime(2023, 1, 1), 30),
+        _row("a", 1, 2, datetime(2023, 5, 1), 31), _row("b", 1, 2, datetime(2023, 5, 1), 9),
+        _row("b", 1, 3, datetime(2022, 5, 1), 8), _row("c", 1, 3, datetime(2022, 5, 1), 50),
+    ]
+    return spark.createDataFrame(rows, PERSONS)
+
+
+CURRENT = [("a", 31), ("b", 9), ("c", 50)]
+
+
+def _ages(df):
+    return sorted((r.SERIALNO, r.AGEP) for r in df.collect())
+
+
+def test_each_delivery_is_applied_once_in_order(spark):
+    persons, store = _deliveries(spark), tempfile.mkdtemp(prefix="store-")
+    assert _ages(apply_deliveries(persons.where("batch_id = 1"), store, rows_per_commit=1)) == [("a", 30)]
+    current = apply_deliveries(persons, store, rows_per_commit=1)
+    assert _ages(current) == CURRENT and current.columns == PERSONS.fieldNames()
+    log = sorted((r["commit"], r.batch_id, r["rows"]) for r in read_log(spark, store).collect())
+    assert log == [(1, 1, 2), (2, 3, 2), (3, 2, 2)]
+    assert _ages(spark.read.parquet(f"{store}/rows/commit=3")) == CURRENT  # one stored row per person
+    assert _ages(apply_deliveries(persons, store)) == CURRENT
+    assert read_log(spark, store).count() == 3  # nothing was left to apply
+
+
+def test_a_commit_stopped_before_its_log_is_replaced(spark):
+    persons, store = _deliveries(spark), tempfile.mkdtemp(prefix="store-")
+    apply_deliveries(persons.where("batch_id = 1"), store)
+    persons.where("batch_id = 2").drop("survey", "year").write.parquet(f"{store}/rows/commit=2/survey=acs1/year=2023")
+    assert _ages(read_current(spark, store)) == [("a", 30)]
+    assert _ages(apply_deliveries(persons, store)) == CURRENT
+
+
+def test_a_delivery_that_has_grown_is_applied_again(spark):
+    persons, store = _deliveries(spark), tempfile.mkdtemp(prefix="store-")
+    apply_deliveries(persons.where("SERIALNO != 'c'"), store)
+    assert _ages(apply_deliveries(persons, store)) == CURRENT
+
+
+def test_ingest_keeps_bad_rows_as_delivered(spark):
+    good = _row("a", 1, 1, datetime(2023, 1, 1), 30)
+    bad = Row(**{**_row("b", 1, 7, datetime(2023, 1, 1), 120).asDict(), "STATE": ""})
+    persons = spark.createDataFrame([good, good, bad], PERSONS)
+    deliveries = spark.createDataFrame([(1,)], "batch_id bigint")
+    path = tempfile.mkdtemp(prefix="ingest-") + "/stored"
+    for _ in range(2):  # a second run stores the same rows
+        counts = ingest.ingest(persons, deliveries, path)
+        assert sorted(map(tuple, counts.collect())) == [("acs1", 2023, "", "quarantined", 1), ("acs1", 2023, "01", "accepted", 1)]
+        assert ingest.read_accepted(spark, path).collect() == persons.limit(1).collect()
+        (row,) = ingest.read_quarantined(spark, path).collect()
+        assert (row.STATE, row.AGEP, row.failed_checks) == ("", 120, ["STATE", "AGEP", "batch_id"])
