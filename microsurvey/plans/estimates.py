@@ -40,6 +40,9 @@ QUARTILES = {0.25: "q25", 0.5: "q50", 0.75: "q75"}
 # Successive-difference replicate variance factor: 4 / number of replicates.
 SDR_FACTOR = 4.0 / REPLICATE_COUNT
 
+# Standard errors that a change must exceed at 90% confidence.
+CONFIDENCE_90 = 1.645
+
 
 def value_quartiles(households: DataFrame) -> DataFrame:
     """Per state: households with a value and positive weight, and weighted quartiles of value."""
@@ -149,9 +152,88 @@ def share_standard_errors(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return errors.select(*band, LIVES, "se")
 
 
+def pooled_cost_errors(households: DataFrame, replicates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The seven means and their running-cost total per ``keys``, each with its replicate standard error.
+
+    A household without a replicate weight keeps ``WGTP`` there. An error is
+    null where it can't be estimated: without an estimate, without a replicate,
+    or with fewer than two households that have replicate weights.
+    """
+    names = [*[name for name, _ in MEANS], "avg_total"]
+    lists = replicates.select(*HOUSEHOLD_KEY, "WGTP_REP", F.xxhash64("SERIALNO").alias("listed"))
+    rows = households.join(lists, list(HOUSEHOLD_KEY), "left")
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(REPLICATE_COUNT))).alias("r"))
+    own = F.when(F.col("r") > 0, F.try_element_at("WGTP_REP", F.greatest("r", F.lit(1))))
+    per_r = rows.withColumn("w", F.coalesce(own, F.col("WGTP"))).groupBy(*keys, "r").agg(
+        *[weighted_mean(src, "w").alias(name) for name, src in MEANS],
+        F.min("listed").alias("low"),
+        F.max("listed").alias("high"),
+    )
+    known = (F.col("r") == 0) | F.coalesce(*TOTAL_TERMS).isNotNull()
+    per_r = per_r.withColumn("avg_total", F.when(known, row_total(TOTAL_TERMS)))
+    full = {f"full_{n}": F.max(F.when(F.col("r") == 0, F.col(n))).over(Window.partitionBy(*keys)) for n in names}
+    columns = []
+    for n in names:
+        spread = F.sum(F.when(F.col("r") > 0, F.pow(F.col(n) - F.col(f"full_{n}"), F.lit(2.0))))
+        error = F.when(F.min("low") < F.max("high"), F.sqrt(F.lit(SDR_FACTOR) * spread))
+        columns += [F.max(f"full_{n}").alias(n), error.alias(n.replace("avg_", "se_"))]
+    return per_r.withColumns(full).groupBy(*keys).agg(*columns)
+
+
+def changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Change of mean value and running cost between two results of :func:`pooled_cost_errors`.
+
+    A change is significant when it exceeds ``CONFIDENCE_90`` standard errors.
+    """
+    old, new = before.alias("old"), after.alias("new")
+    columns = []
+    for x in ("val", "total"):
+        change = F.col(f"new.avg_{x}") - F.col(f"old.avg_{x}")
+        error = F.sqrt(F.pow(F.col(f"old.se_{x}"), F.lit(2.0)) + F.pow(F.col(f"new.se_{x}"), F.lit(2.0)))
+        significant = F.abs(change) > F.lit(CONFIDENCE_90) * error
+        columns += [change.alias(f"{x}_change"), error.alias(f"{x}_change_se"), significant.alias(f"{x}_significant")]
+    return old.join(new, list(keys)).select(*keys, *columns)
+
+
+def income_by_status(persons: DataFrame) -> DataFrame:
+    """Persons, weighted median and mean income per state and age band: living with parents against all others."""
+    group = ["STATE", "age_group", "status"]
+    values = distinct_values(persons, group, "PINCP", "PWGTP")
+    means = values.groupBy(*group).agg(F.sum("__n").alias("persons"), weighted_mean("PINCP", "__w").alias("mean"))
+    medians = quantiles_of_values(values, group, "PINCP", [0.5]).select(*group, F.col("q").alias("median"))
+    columns = []
+    for name, wanted in (("with_parents", F.col("status") == LIVES), ("others", F.col("status") != LIVES)):
+        columns.append(F.coalesce(F.max(F.when(wanted, F.col("persons"))), F.lit(0)).alias(f"{name}_persons"))
+        columns += [F.max(F.when(wanted, F.col(c))).alias(f"{name}_{c}") for c in ("median", "mean")]
+    return means.join(medians, group).groupBy("STATE", "age_group").agg(*columns)
+
+
 # Jobs over a folder of stored tables.
 
 
+def housing_costs_by_state_standard_errors(
+    spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023
+) -> DataFrame:
+    """Housing cost means pooled per state with replicate-weight standard errors."""
+    households = owner_households(read_persons(spark, data_dir), read_dictionary(spark, data_dir), survey, year)
+    replicates = read_replicates(spark, data_dir).where(release_filter(survey, year))
+    return pooled_cost_errors(households, replicates, ["STATE"])
+
+
+def housing_costs_change_test(
+    spark: SparkSession, data_dir: str, survey: str = "acs1", before: int = 2022, after: int = 2023
+) -> DataFrame:
+    """States whose mean home value or running cost changed by more than sampling error explains."""
+    old, new = (housing_costs_by_state_standard_errors(spark, data_dir, survey, year) for year in (before, after))
+    return changes(old, new, ["STATE"])
+
+
+def income_by_living_status(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
+    """Income of non-student adults who live with their parents against that of all others."""
+    persons = scoped_persons(read_persons(spark, data_dir), survey, year)
+    return income_by_status(classify(persons, read_dictionary(spark, data_dir)))
+
+
 def weighted_value_quantiles(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
     """Weighted quartiles of home value per state for owner one-family households."""
     households = owner_households(read_persons(spark, data_dir), read_dictionary(spark, data_dir), survey, year)

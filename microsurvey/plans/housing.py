@@ -22,6 +22,7 @@ partial/final aggregation by area. Names are broadcast onto the small report.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,9 @@ MEANS = (
 # Means that make up the annual running cost, in the order they are added.
 TOTAL_TERMS = ("avg_ins", "avg_tax", "avg_elec", "avg_wat", "avg_gas", "avg_fuel")
 
+# When the 2023 one-year report was published.
+PUBLISHED = datetime(2024, 12, 1, tzinfo=timezone.utc)
+
 REPORT_COLUMNS = ("STATE", "STATE_NAME", "PUMA", "PUMA_NAME", "sf_hh", *(m for m, _ in MEANS), "avg_total")
 
 _NEEDED = (
@@ -309,6 +313,26 @@ def housing_costs_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return housing_costs_year_change_report(read_persons(spark, data_dir), read_dictionary(spark, data_dir))
 
 
+def housing_costs_revision(
+    spark: SparkSession, data_dir: str, published: datetime = PUBLISHED, survey: str = "acs1", year: int = 2023
+) -> DataFrame:
+    """The report per area as of ``published``, as of now, and what later deliveries changed."""
+    persons, dictionary = read_persons(spark, data_dir), read_dictionary(spark, data_dir)
+    measures = ("sf_hh", "avg_val", "avg_total")
+
+    def version(rows: DataFrame, name: str) -> DataFrame:
+        means = cost_means(owner_households(rows, dictionary, survey, year), ["STATE", "PUMA"])
+        return means.select("STATE", "PUMA", *[F.col(m).alias(f"{m}_{name}") for m in measures])
+
+    then = version(persons.where(F.col("delivered_at") <= F.lit(published)), "published")
+    both = then.join(version(persons, "now"), ["STATE", "PUMA"], "full")
+    columns = []
+    for m in measures:
+        change = F.col(f"{m}_now") - F.col(f"{m}_published")
+        columns += [f"{m}_published", f"{m}_now", change.alias(f"{m}_change")]
+    return both.select("STATE", "PUMA", *columns)
+
+
 def report_csv_export(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
     """Housing cost report as delimited text with a header, read back with its types."""
     report = housing_costs_report(

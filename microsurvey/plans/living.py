@@ -17,8 +17,9 @@ and shuffled once whatever the number of levels.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microsurvey.functions.recode import band_by_range, classify_by_set
@@ -26,6 +27,8 @@ from microsurvey.operators.current import current_rows, current_rows_where
 from microsurvey.operators.decode import checked_label_lookup, decode_labels
 from microsurvey.operators.estimate import ratio_or_zero
 from microsurvey.operators.geography import area_names, area_shapes, attach_geometry, attach_names
+from microsurvey.plans.households import RENTED
+from microsurvey.plans.housing import OWNER_TENURE
 from microsurvey.session import materialize, output_path
 from microsurvey.sinks.writers import write_bundle, write_spatial
 from microsurvey.sources.tables import (
@@ -64,7 +67,12 @@ AGE_BANDS = (
 # Persons in scope: housing-unit residents, not enrolled in school, aged 18 to 200.
 IN_SCOPE = {"TYPEHUGQ": "1", "SCH": "1", "AGEP": (18, 200)}
 
-PUMA_COLUMNS = ("PUMA_NAME", "PUMA", "STATE_NAME", "STATE", "age_group", *STATUSES)
+# Where people live instead, by the tenure of their home: shares of the home ownership report.
+OWNED_HOME, RENTED_HOME, OTHER_HOME = "owned_home", "rented_home", "other"
+HOMES = (LIVES, OWNED_HOME, RENTED_HOME, OTHER_HOME)
+
+AREA_BAND = ("PUMA_NAME", "PUMA", "STATE_NAME", "STATE", "age_group")
+PUMA_COLUMNS = (*AREA_BAND, *STATUSES)
 STATE_COLUMNS = ("STATE_NAME", "STATE", "age_group", *STATUSES)
 NATIONAL_COLUMNS = ("age_group", *STATUSES)
 
@@ -73,7 +81,7 @@ BUNDLE_NAMES = ("PUMA Data", "State Data", "National Data")
 
 _NEEDED = (
     "survey", "year", "SERIALNO", "SPORDER", "STATE", "PUMA", "TYPEHUGQ", "SCH", "AGEP",
-    "RELSHIPP", "PWGTP", "delivered_at", "batch_id",
+    "RELSHIPP", "TEN", "PINCP", "PWGTP", "delivered_at", "batch_id",
 )
 
 
@@ -110,36 +118,47 @@ def scoped_persons(
     persons: DataFrame,
     survey: str | None = "acs1",
     year: int | None = 2023,
-    states: Iterable[str] | None = None,
+    region: Column | None = None,
 ) -> DataFrame:
-    """Current in-scope persons of a release (``None`` keeps every release)."""
+    """Current in-scope persons of a release (``None`` keeps every release).
+
+    ``region``, a condition on ``STATE`` and ``PUMA``, keeps those whose current row lies there.
+    """
     narrow = persons.select(*_NEEDED)
     scope = release_filter(survey, year)
-    if states is None:
+    if region is None:
         current = current_rows(narrow.where(scope))
     else:
-        current = current_rows_where(narrow, geography_filter(states), release=scope)
+        current = current_rows_where(narrow, region, release=scope)
     return in_scope(current)
 
 
-def band_totals(classified: DataFrame, keys: Sequence[str]) -> DataFrame:
+def home_status(status: str = "status", tenure: str = "TEN") -> Column:
+    """With their parents whatever the tenure; otherwise in an owned home, a rented one or another."""
+    return (
+        F.when(F.col(status) == LIVES, F.lit(LIVES))
+        .when(F.col(tenure).isin(*OWNER_TENURE), F.lit(OWNED_HOME))
+        .when(F.col(tenure) == RENTED, F.lit(RENTED_HOME))
+        .otherwise(F.lit(OTHER_HOME))
+    )
+
+
+def band_totals(classified: DataFrame, keys: Sequence[str], statuses: Sequence[str] = STATUSES) -> DataFrame:
     """Per ``keys`` and age band: persons, total weight and weight per status."""
+    by_status = [F.coalesce(F.sum(F.when(F.col("status") == s, F.col("PWGTP"))), F.lit(0)).alias(s) for s in statuses]
     return classified.groupBy(*keys, "age_group").agg(
-        F.count(F.lit(1)).alias("persons"),
-        F.coalesce(F.sum("PWGTP"), F.lit(0)).alias("pop"),
-        F.coalesce(F.sum(F.when(F.col("status") == F.lit(DOES_NOT), F.col("PWGTP"))), F.lit(0)).alias(DOES_NOT),
-        F.coalesce(F.sum(F.when(F.col("status") == F.lit(LIVES), F.col("PWGTP"))), F.lit(0)).alias(LIVES),
+        F.count(F.lit(1)).alias("persons"), F.coalesce(F.sum("PWGTP"), F.lit(0)).alias("pop"), *by_status
     )
 
 
-def rollup_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def rollup_totals(totals: DataFrame, keys: Sequence[str], statuses: Sequence[str] = STATUSES) -> DataFrame:
     """Re-aggregate band totals to coarser ``keys`` by pooling weights."""
-    return totals.groupBy(*keys, "age_group").agg(*[F.sum(c).alias(c) for c in ("persons", "pop", *STATUSES)])
+    return totals.groupBy(*keys, "age_group").agg(*[F.sum(c).alias(c) for c in ("persons", "pop", *statuses)])
 
 
-def shares(totals: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn status weights into shares of the band total (both 0 for a zero total)."""
-    return totals.withColumns({s: ratio_or_zero(F.col(s), F.col("pop")) for s in STATUSES}).select(*columns)
+def shares(totals: DataFrame, keys: Sequence[str], statuses: Sequence[str] = STATUSES) -> DataFrame:
+    """``keys`` and the share of each status in the band's weight (all 0 for a zero total)."""
+    return totals.select(*keys, *[ratio_or_zero(F.col(s), F.col("pop")).alias(s) for s in statuses])
 
 
 def area_totals(
@@ -148,44 +167,56 @@ def area_totals(
     boundaries: DataFrame | None,
     survey: str | None = "acs1",
     year: int | None = 2023,
-    states: Iterable[str] | None = None,
+    region: Column | None = None,
     release_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Band totals per area (with names when ``boundaries`` is given)."""
-    classified = classify(scoped_persons(persons, survey, year, states), dictionary)
+    classified = classify(scoped_persons(persons, survey, year, region), dictionary)
     totals = band_totals(classified, [*release_keys, "STATE", "PUMA"])
     if boundaries is None:
         return totals
     return attach_names(totals, area_names(boundaries))
 
 
-def puma_report(named_totals: DataFrame, release_keys: Sequence[str] = ()) -> DataFrame:
+def puma_report(
+    named_totals: DataFrame, release_keys: Sequence[str] = (), statuses: Sequence[str] = STATUSES
+) -> DataFrame:
     """Shares per area and age band."""
-    return shares(named_totals, [*release_keys, *PUMA_COLUMNS])
+    return shares(named_totals, [*release_keys, *AREA_BAND], statuses)
 
 
-def state_report(named_totals: DataFrame) -> DataFrame:
+def state_report(named_totals: DataFrame, statuses: Sequence[str] = STATUSES) -> DataFrame:
     """Shares per state, state name (from each area's match) and age band."""
-    return shares(rollup_totals(named_totals, ["STATE", "STATE_NAME"]), STATE_COLUMNS)
+    totals = rollup_totals(named_totals, ["STATE", "STATE_NAME"], statuses)
+    return shares(totals, ["STATE_NAME", "STATE", "age_group"], statuses)
 
 
-def national_report(totals: DataFrame) -> DataFrame:
+def national_report(totals: DataFrame, statuses: Sequence[str] = STATUSES) -> DataFrame:
     """Shares per age band over every loaded person."""
-    return shares(rollup_totals(totals, []), NATIONAL_COLUMNS)
+    return shares(rollup_totals(totals, [], statuses), ["age_group"], statuses)
 
 
-def bundle_union(reports: dict[str, DataFrame]) -> DataFrame:
+def bundle_union(reports: dict[str, DataFrame], statuses: Sequence[str] = STATUSES) -> DataFrame:
     """The bundle's reports as one table with a ``level`` column naming the report."""
     parts = []
     for name, df in reports.items():
         cols = [F.lit(name).alias("level")]
-        for c in PUMA_COLUMNS:
+        for c in (*AREA_BAND, *statuses):
             cols.append(F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c))
         parts.append(df.select(*cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
+
+def write_levels(named_totals: DataFrame, folder: str, statuses: Sequence[str] = STATUSES) -> DataFrame:
+    """Write the area, state and national reports as one named bundle; return them as one table.
+
+    The area totals are computed once and checkpointed (they are bounded by
+    areas x age bands); the three reports are derived from the checkpoint, so
+    the microdata is read once.
+    """
+    totals = materialize(named_totals)
+    levels = (puma_report(totals, statuses=statuses), state_report(totals, statuses), national_report(totals, statuses))
+    return bundle_union(write_bundle(dict(zip(BUNDLE_NAMES, levels)), folder), statuses)
 
 
 # Jobs over a folder of stored tables.
@@ -224,27 +255,41 @@ def living_national_selected_states(
     year: int = 2023,
 ) -> DataFrame:
     """National shares when only chosen states are loaded; the state filter reaches the scan."""
-    totals = area_totals(
-        read_persons(spark, data_dir), read_dictionary(spark, data_dir), None, survey, year, states=list(states)
-    )
+    region = geography_filter(list(states))
+    totals = area_totals(read_persons(spark, data_dir), read_dictionary(spark, data_dir), None, survey, year, region)
     return national_report(totals)
 
 
 def living_report_bundle(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
-    """Write the area, state and national reports as one named bundle.
+    """Write the area, state and national reports as one named bundle."""
+    return write_levels(_area_totals_job(spark, data_dir, survey, year), output_path(spark, "living_report_bundle"))
 
-    The area totals are computed once and checkpointed (they are bounded by
-    areas x age bands); the three reports are derived from the checkpoint, so
-    the microdata is read once.
-    """
-    totals = materialize(_area_totals_job(spark, data_dir, survey, year))
-    reports = {
-        "PUMA Data": puma_report(totals),
-        "State Data": state_report(totals),
-        "National Data": national_report(totals),
-    }
-    written = write_bundle(reports, output_path(spark, "living_report_bundle"))
-    return bundle_union(written)
+
+def living_reports_for_region(
+    spark: SparkSession,
+    data_dir: str,
+    states: Iterable[str] = ("25",),
+    areas: Iterable[tuple[str, str]] = (("08", "00801"), ("42", "00901"), ("42", "00902")),
+    survey: str = "acs1",
+    year: int = 2023,
+) -> DataFrame:
+    """The bundle of living reports over whole ``states`` and single ``areas`` of others, and no one else."""
+    region = geography_filter(states) | geography_filter(areas=areas)
+    boundaries = read_boundaries(spark, data_dir)
+    totals = area_totals(
+        read_persons(spark, data_dir), read_dictionary(spark, data_dir), boundaries, survey, year, region
+    )
+    return write_levels(totals, output_path(spark, "living_reports_for_region"))
+
+
+def homeownership_by_age_group(
+    spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023
+) -> DataFrame:
+    """Shares of adults who live with their parents, in an owned home, in a rented one or elsewhere, as a bundle."""
+    persons = classify(scoped_persons(read_persons(spark, data_dir), survey, year), read_dictionary(spark, data_dir))
+    totals = band_totals(persons.withColumn("status", home_status()), ["STATE", "PUMA"], HOMES)
+    named = attach_names(totals, area_names(read_boundaries(spark, data_dir)))
+    return write_levels(named, output_path(spark, "homeownership_by_age_group"), HOMES)
 
 
 def living_spatial(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
