@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ESCAPES = (("\\", "\\b"), ("<", "\\l"), (">", "\\g"))
@@ -51,38 +51,36 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
     Null roles and texts count as empty, repeated rows as turns of their own,
     further columns are left out.
     """
-    turn = F.struct(
-        F.col("turn").alias("at"),
-        escape(F.coalesce("role", F.lit(""))).alias("role"),
-        escape(F.coalesce("text", F.lit(""))).alias("text"),
-        token_count(F.coalesce("text", F.lit(""))).alias("tokens"),
-    )
-    rows = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-
-    # Tokens up to and including each turn.
-    zero = F.array().cast("array<long>")
-    total = F.aggregate("turns", zero, lambda sums, t: F.concat(sums, F.array(t.tokens + F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0)))))
-    rows = rows.withColumn("sums", total)
-    system = F.when(F.col("turns")[0].role == SYSTEM, F.col("turns")[0].tokens).otherwise(F.lit(0))
+    text = F.coalesce("text", F.lit(""))
+    turns = conversations.select("conv_id", "turn", escape(F.coalesce("role", F.lit(""))).alias("role"), escape(text).alias("text"), token_count(text).alias("tokens"))
+    # Tokens up to and including each turn; they grow with every turn, so they also give the order.
+    so_far = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    turn = F.struct(F.sum("tokens").over(so_far).alias("total"), "role", "text", "tokens")
+    rows = turns.select("conv_id", turn.alias("turn")).groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    starts_with_system = F.col("turns")[0].role == SYSTEM
+    system = F.when(starts_with_system, F.col("turns")[0].tokens).otherwise(F.lit(0))
     rows = rows.withColumn("room", F.greatest(budget - history - system, F.lit(1)))
 
-    def up_to(position: Column) -> Column:
-        return F.when(position == 0, F.lit(0)).otherwise(F.try_element_at("sums", position))
+    def before(position: Column) -> Column:
+        return F.when(position == 1, F.lit(0)).otherwise(F.try_element_at("turns", position - 1).total)
 
     # A window begins at the first turn, and wherever the tokens since the last beginning exceed the room.
     begins = F.aggregate(
         F.sequence(F.lit(2), F.greatest(F.size("turns"), F.lit(2))),
         F.array(F.lit(1)),
-        lambda found, i: F.when(up_to(i) - up_to(F.element_at(found, F.lit(-1)) - 1) > F.col("room"), F.concat(found, F.array(i))).otherwise(found),
-    )
-    rows = rows.withColumn("begins", begins)
-    rows = rows.select("conv_id", "turns", "sums", "begins", F.posexplode("begins").alias("window", "begin"))
-    end = F.coalesce(F.try_element_at("begins", F.col("window") + 2) - 1, F.size("turns"))
-    earlier = F.filter(
-        F.slice("turns", 1, F.col("begin") - 1),
-        lambda t, i: (up_to(F.col("begin") - 1) - up_to(i) <= history) | ((i == 0) & (t.role == SYSTEM)),
+        lambda found, i: F.when(before(i + 1) - before(F.element_at(found, F.lit(-1))) > F.col("room"), F.concat(found, F.array(i))).otherwise(found),
     )
-    rows = rows.select("conv_id", "window", earlier.alias("repeated"), F.slice("turns", F.col("begin"), end - F.col("begin") + 1).alias("own"))
+    fixed = F.when(starts_with_system, F.lit(1)).otherwise(F.lit(0))
+
+    def window(begin: Column, number: Column) -> Column:
+        end = F.coalesce(F.try_element_at("begins", number + 2), F.size("turns") + 1)
+        first = F.greatest(begin - history // 2, fixed + 1)  # as a turn has two tokens at least
+        recent = F.filter(F.slice("turns", first, F.greatest(begin - first, F.lit(0))), lambda t: before(begin) - t.total + t.tokens <= history)
+        repeated = F.concat(F.slice("turns", 1, F.least(fixed, begin - 1)), recent)
+        return F.struct(number.alias("window"), repeated.alias("repeated"), F.slice("turns", begin, end - begin).alias("own"))
+
+    # The windows are cut before they become rows, so that no row carries the whole conversation.
+    rows = rows.withColumn("begins", begins).select("conv_id", F.inline(F.transform("begins", window)))
 
     def written(turns: str) -> Column:
         return F.transform(turns, lambda t: F.concat(F.lit(OPEN), t.role, F.lit(">"), t.text, F.lit(CLOSE)))

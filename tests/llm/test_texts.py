@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from microsurvey.llm import chat, contamination, personal, web
 
 # Made up for the test, like every turn below: text that looks like the template's own marks.
@@ -43,6 +45,15 @@ def test_later_windows_repeat_the_system_turn_and_limited_history(spark):
     assert targets == [f"turn {t} says more" for t in (2, 4, 6, 8)]
 
 
+def test_a_conversation_of_very_many_turns(spark):
+    n = 20_000
+    role = F.when(F.col("id") % 2 == 0, "user").otherwise("assistant")
+    frame = spark.range(n).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), role.alias("role"), F.repeat(F.lit("word "), F.lit(20)).alias("text"))
+    found = chat.read_back(chat.format_windows(frame)).collect()
+    assert [(r["n_turns"], r["loss_chars"]) for r in found] == [(n, n // 2 * 100)]
+    assert found[0]["turns_sha256"] == sha("".join(f"{('user', 'assistant')[t % 2]}\n{'word ' * 20}\n" for t in range(n)))
+
+
 def test_page_text(spark):
     prose = "It was the best of times and it was the worst of times, and so on. " * 4
     page = f"""<html><head><title>no</title><style>p{{}}</style><body><nav><a href=x>Home</a></nav>
