@@ -21,14 +21,19 @@ distinct values, both bounded by the value domain, not by the row count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from microsurvey.operators.joins import MAX_BROADCAST_CODES, bounded_broadcast
 from microsurvey.session import materialize
 
+# Values that a task keeps of each group for approximate quantiles, and rows it summarizes at once.
+SUMMARY_POINTS = 200
+SUMMARY_ROWS = 2_000_000
+
 
 def coarse_bucket(value: str | Column, digits: int = 3) -> Column:
     """Order-preserving bucket of an integer value: its leading ``digits`` digits.
@@ -106,3 +111,44 @@ def quantile_columns(
     """Spread the quantile rows into one column per probability."""
     aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col("q"))).alias(n) for p, n in names.items()]
     return quantiles.groupBy(*group).agg(*aggs)
+
+
+def summarized(rows: pd.DataFrame, group: Sequence[str], value: str, points: int) -> pd.DataFrame:
+    """Each group cut at ``points`` equal steps of its weight; a step is represented by its highest value."""
+    rows = rows.sort_values([*group, value])
+    weights = rows.groupby(list(group), dropna=False)["w"]
+    rows["step"] = (weights.cumsum() - rows["w"]) * points // weights.transform("sum")
+    return rows.groupby([*group, "step"], dropna=False, as_index=False).agg({value: "max", "w": "sum", "n": "sum"}).drop(columns="step")
+
+
+def approximate_quantiles(
+    df: DataFrame, group: Sequence[str], value: str, weight: str, names: dict[float, str], points: int = SUMMARY_POINTS
+) -> DataFrame:
+    """One row per group: exact row count ``n`` and approximate weighted quantiles of an integer ``value``.
+
+    Every task sends on at most ``points`` values of a group for each
+    ``SUMMARY_ROWS`` rows, so the data is read once and hardly anything is
+    shuffled. A summary moves less than ``1 / points`` of its weight, and only
+    upwards; a result is therefore a value of the group whose weighted rank is
+    off by less than that share of the total. Rows with a null value or a
+    weight that is null or not positive are ignored.
+    """
+    rows = df.where(F.col(value).isNotNull() & (F.col(weight) > 0))
+    rows = rows.select(*group, F.col(value).cast("bigint").alias(value), F.col(weight).cast("bigint").alias("w"), F.lit(1).cast("bigint").alias("n"))
+
+    def summaries(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += len(batch)
+            if size >= SUMMARY_ROWS:
+                yield summarized(pd.concat(waiting), group, value, points)
+                waiting, size = [], 0
+        if size:
+            yield summarized(pd.concat(waiting), group, value, points)
+
+    by_group = Window.partitionBy(*group)
+    upto = F.sum("w").over(by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = rows.mapInPandas(summaries, rows.schema).select("*", upto.alias("upto"), F.sum("w").over(by_group).alias("total"))
+    reached = [F.min(F.when(F.col("upto") >= F.lit(float(p)) * F.col("total"), F.col(value))).alias(name) for p, name in names.items()]
+    return found.groupBy(*group).agg(F.sum("n").alias("n"), *reached)

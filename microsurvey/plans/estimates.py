@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from microsurvey.operators.estimate import weighted_mean
 from microsurvey.operators.geography import area_names, attach_names
-from microsurvey.operators.quantiles import distinct_values, quantile_columns, quantiles_of_values
+from microsurvey.operators.quantiles import approximate_quantiles, distinct_values, quantile_columns, quantiles_of_values
 from microsurvey.plans.housing import MEANS, TOTAL_TERMS, owner_households
 from microsurvey.plans.living import LIVES, classify, scoped_persons
 from microsurvey.functions.recode import row_total
@@ -241,13 +241,10 @@ def weighted_value_quantiles(spark: SparkSession, data_dir: str, survey: str = "
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
-    """Quartiles of home value per state for quick summaries.
-
-    Computed with the bucketed two-pass algorithm of :func:`weighted_quantiles`,
-    whose cost is two small aggregations and one bounded refinement; its
-    answers are exact, hence within any rank tolerance.
-    """
-    return weighted_value_quantiles(spark, data_dir, survey, year)
+    """Quartiles of home value per state for quick summaries: weighted ranks are within 1% of the state's total."""
+    households = owner_households(read_persons(spark, data_dir), read_dictionary(spark, data_dir), survey, year)
+    found = approximate_quantiles(households, ["STATE"], "VALP", "WGTP", QUARTILES)
+    return found.withColumnRenamed("n", "households")
 
 
 def housing_costs_standard_errors(

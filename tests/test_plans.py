@@ -72,11 +72,11 @@ def test_earlier_versions_read_only_the_touched_releases(spark, small_dir):
     persons = read_persons(spark, small_dir)
     incremental.write_versions(persons, store, 0)
     batch = persons.where((F.col("survey") == "acs1") & (F.col("year") == 2023))
-    earlier = incremental.read_versions(spark, store, before=1, releases=batch)
+    earlier = incremental.read_versions(spark, store, ["SERIALNO"], before=1, releases=batch)
     scan = next(line for line in plan_of(earlier).splitlines() if line.startswith("PartitionFilters:"))
     assert "(survey" in scan and "= acs1)" in scan and "= 2023)" in scan
     assert earlier.count() == batch.count()
-    assert incremental.read_versions(spark, store, before=0, releases=batch).count() == 0
+    assert incremental.read_versions(spark, store, ["SERIALNO"], before=0, releases=batch) is None
 
 
 def test_stored_rows_are_read_for_wanted_releases_only(spark, small_dir):

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from microsurvey.operators import quantiles
 from microsurvey.operators.geography import area_names, attach_names
 from microsurvey.plans import estimates, households, housing, living, quality, reference_sql
 from microsurvey.sources.tables import (
@@ -71,7 +72,31 @@ def test_approx_household_counts_within_five_percent(spark, small_dir):
 def test_approx_value_quantiles_within_rank_tolerance(spark, small_dir):
     got = estimates.approx_value_quantiles(spark, small_dir).toPandas()
     exact = duck(small_dir, reference_sql("weighted_value_quantiles"))
-    assert_same_rows(got, exact)
+    assert_same_rows(got[["STATE", "households"]], exact[["STATE", "households"]])
+    homes = _household_sums(small_dir).query("VALP.notna() and WGTP > 0")
+    for row in got.itertuples():
+        home = homes[homes.STATE == row.STATE]
+        total = home.WGTP.sum()
+        for p, q in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
+            assert q in set(home.VALP)
+            assert home.WGTP[home.VALP < q].sum() <= (p + 0.01) * total
+            assert home.WGTP[home.VALP <= q].sum() >= (p - 0.01) * total
+
+
+def test_approximate_quantiles_of_many_small_summaries(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "SUMMARY_ROWS", 1)  # every Arrow batch becomes a summary of its own
+    rows = spark.range(0, 200_000, 1, 7).select(
+        F.when(F.col("id") % 3 == 0, "a").alias("g"), F.pmod(F.xxhash64("id"), F.lit(90_001)).alias("v"), (F.col("id") % 5).alias("w")
+    )
+    found = quantiles.approximate_quantiles(rows, ["g"], "v", "w", {0.1: "low", 0.9: "high"}).collect()
+    table = rows.where("w > 0").toPandas()
+    assert sorted(str(r["g"]) for r in found) == ["None", "a"]
+    for r in found:
+        part = table[table.g.isna() if r["g"] is None else table.g == r["g"]]
+        assert r["n"] == len(part)
+        for p, q in ((0.1, r["low"]), (0.9, r["high"])):
+            assert part.w[part.v < q].sum() <= (p + 0.005) * part.w.sum() and part.w[part.v <= q].sum() >= p * part.w.sum()
+    assert quantiles.approximate_quantiles(rows.limit(0), ["g"], "v", "w", {0.5: "q"}).isEmpty()
 
 
 def _household_sums(sf_dir: str) -> pd.DataFrame:
