@@ -12,8 +12,10 @@ confidence is then personal data too, whatever its format.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -185,10 +187,12 @@ def find_personal_data(documents: DataFrame, patterns: dict[str, str]) -> DataFr
         def one(doc_id: int, text: str | None) -> tuple:
             text = text or ""
             base = format_spans(text)
+            starts, reach = [s for s, _, _ in base], [0, *accumulate((e for _, e, _ in base), max)]
             more = [
                 (start, end, patterns[pattern])
                 for pattern, start, end in (slots(text, patterns) if patterns else ())
-                if identifier_like(text[start:end]) and not any(s < end and start < e for s, e, _ in base)
+                # None of the spans that begin before its end reaches beyond its start.
+                if identifier_like(text[start:end]) and reach[bisect_left(starts, end)] <= start
             ]
             counts = Counter(kind for _, _, kind in base)
             return doc_id, *(counts[k] for k in KINDS), joined(base), joined(in_order(base + more))
