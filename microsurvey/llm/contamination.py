@@ -1,10 +1,11 @@
-"""Benchmark decontamination: passages of test items in documents, also with small changes.
+"""Benchmark decontamination: test items and excerpts of them in documents, also with small changes.
 
 By the q-gram lemma, a passage within ``k`` edits of an item of ``m``
 characters shares at least ``m - q + 1 - k * q`` of its q-grams, and at nearly
 the same distance between their places in document and item. So shared q-grams
 are counted in overlapping bands of diagonals; only regions that reach the bound
-are aligned with the item, within the band.
+are aligned with the item, within the band. The same bound and alignment serve
+for excerpts: there the item is each run of ``EXCERPT`` characters of an item.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ Q = 10
 MAX_EDIT_SHARE = 0.06
 # Shorter items (in letters, digits and single spaces) are no evidence of copying.
 MIN_CHARS = 40
+# So many characters of a longer item, from any place on, are a passage too: about eight words.
+EXCERPT = 50
 # Characters of benchmark text that are sent to the tasks at once; a larger benchmark takes several passes.
 BLOCK_CHARS = 2_000_000
 # Documents are searched in overlapping pieces of this many characters.
@@ -76,6 +79,47 @@ def align(item: str, region: str, low: int, width: int) -> tuple[int, int]:
     return int(row[best]), len(item) + low + best
 
 
+def closest_excerpt(item: str, first: int, last: int, text: str, diagonal: int, edits: int) -> tuple[int, int]:
+    """Fewest edits between an excerpt of ``item`` and a part of ``text``, and where in the item that excerpt begins.
+
+    Excerpts begin from ``first`` to ``last``. All are aligned at once, as in
+    ``align``, within the band around ``diagonal``.
+    """
+    codes = np.frombuffer(item.encode("utf-32-le", "surrogatepass"), np.uint32)
+    region = np.append(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), np.uint32(0xFFFFFFFF))
+    steps = np.arange(4 * edits + 1)
+    best = (EXCERPT, first)
+    for begin in range(first, last + 1, 4096):
+        starts = np.arange(begin, min(begin + 4096, last + 1))
+        row = np.zeros((len(starts), len(steps)), np.int64)
+        beyond = np.full((len(starts), 1), 1 << 40)
+        at = starts[:, None] + diagonal - edits + steps
+        for i in range(EXCERPT):
+            place = at + i
+            place[(place < 0) | (place >= len(text))] = len(text)
+            change = row + (region[place] != codes[starts + i][:, None])
+            skip = np.hstack([row[:, 1:], beyond]) + 1
+            row = np.minimum.accumulate(np.minimum(change, skip) - steps, axis=1) + steps
+        fewest = row.min(axis=1)
+        best = min(best, (int(fewest.min()), int(starts[fewest.argmin()])))
+    return best
+
+
+def locate(item: str, text: str, diagonal: int, edits: int) -> tuple[int, int, int] | None:
+    """Edits, start and end of the part of ``text`` near ``diagonal`` that is within ``edits`` of ``item``."""
+    start = text.find(item, max(0, diagonal - edits), max(0, diagonal) + len(item) + 4 * edits + 2)
+    if start >= 0:
+        return 0, start, start + len(item)
+    begin = max(0, diagonal - edits)
+    region = text[begin : max(0, diagonal + len(item) + 4 * edits + 2)]
+    distance, end = align(item, region, diagonal - edits - begin, 4 * edits + 1)
+    if distance > edits:
+        return None
+    end = min(end, len(region))
+    _, length = align(item[::-1], region[:end][::-1], -edits, 2 * edits + 1)
+    return distance, begin + max(end - length, 0), begin + end
+
+
 class Index:
     """The q-grams of a block of benchmark items."""
 
@@ -91,10 +135,13 @@ class Index:
         lengths = np.array([len(text) for _, text in self.items], np.int64)
         self.edits = (lengths * MAX_EDIT_SHARE).astype(np.int64)
         self.needed = np.maximum(lengths - Q + 1 - self.edits * Q, 1)
+        self.excerpt_edits = int(EXCERPT * MAX_EDIT_SHARE)
+        self.excerpt_needed = EXCERPT - Q + 1 - self.excerpt_edits * Q
+        self.longer = lengths > EXCERPT
         self.overlap = int(2 * lengths.max(initial=0)) + Q
 
-    def regions(self, text: str) -> list[tuple[int, int]]:
-        """Item and first diagonal of each band that shares enough q-grams with the item."""
+    def shared(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, offset in it and diagonal of each q-gram shared with an item that shares enough for a passage."""
         slots = (qgrams(text) >> np.uint64(64 - BITS)).astype(np.int64)
         low = self.first[slots]
         times = self.first[slots + 1] - low
@@ -102,12 +149,13 @@ class Index:
         low, times = low[places], times[places]
         entry = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
         item = self.item[entry]
-        likely = np.bincount(item, minlength=len(self.items)) >= self.needed
-        if not likely.any():
-            return []
-        kept = likely[item]
-        diagonal = np.repeat(places, times)[kept] - self.offset[entry[kept]]
-        item = item[kept]
+        fewest = np.where(self.longer, np.minimum(self.needed, self.excerpt_needed), self.needed)
+        kept = (np.bincount(item, minlength=len(self.items)) >= fewest)[item]
+        offset = self.offset[entry[kept]]
+        return item[kept], offset, np.repeat(places, times)[kept] - offset
+
+    def regions(self, item: np.ndarray, diagonal: np.ndarray) -> list[tuple[int, int]]:
+        """Item and first diagonal of each band that shares enough q-grams with the whole item."""
         half = np.maximum(self.edits[item], 1)  # bands are two halves wide and begin at every half
         band = diagonal // half
         key = np.concatenate([band, band - 1]) * len(self.items) + np.concatenate([item, item])
@@ -116,32 +164,56 @@ class Index:
         enough = shared >= self.needed[item]
         return [(int(i), int(b) * max(int(self.edits[i]), 1)) for i, b in zip(item[enough], band[enough])]
 
+    def excerpts(self, item: np.ndarray, offset: np.ndarray, diagonal: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """Item, first diagonal, and first and last start of the excerpts that share enough q-grams in a band."""
+        kept = self.longer[item]
+        item, offset, band = item[kept], offset[kept], diagonal[kept] // self.excerpt_edits
+        key = np.concatenate([band, band - 1]) * len(self.items) + np.concatenate([item, item])
+        offset = np.concatenate([offset, offset])
+        order = np.lexsort((offset, key))
+        key, offset = key[order], offset[order]
+        ahead = self.excerpt_needed - 1
+        near = np.flatnonzero((key[ahead:] == key[: len(key) - ahead]) & (offset[ahead:] - offset[: len(key) - ahead] <= EXCERPT - Q))
+        if not len(near):
+            return []
+        # Neighbouring starts of one band are aligned together.
+        first, last = offset[near + ahead] - (EXCERPT - Q), offset[near]
+        new = np.flatnonzero(np.append(True, (key[near][1:] != key[near][:-1]) | (first[1:] > last[:-1] + 1)))
+        ends = np.append(new[1:], len(near)) - 1
+        found = []
+        for k, low, high in zip(key[near][new], first[new], last[ends]):
+            number = int(k % len(self.items))
+            low, high = max(int(low), 0), min(int(high), len(self.items[number][1]) - EXCERPT)
+            if low <= high:
+                found.append((number, int(k // len(self.items)) * self.excerpt_edits, low, high))
+        return found
+
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
-        """Item, start, end and edits of the best passage for each item that ``text`` contains."""
-        best: dict[int, tuple[int, int, int]] = {}
+        """Item, start, end and edits of the best passage for each item that ``text`` contains, whole or in part."""
+        whole: dict[int, tuple[int, int, int]] = {}
+        partial: dict[int, tuple[int, int, int]] = {}
         if not self.items:
             return []
+
+        def add(best: dict[int, tuple[int, int, int]], number: int, found: tuple[int, int, int] | None) -> None:
+            if found:
+                item_id, found = self.items[number][0], (found[0], found[1] + piece, found[2] + piece)
+                best[item_id] = min(best.get(item_id, found), found)
+
         for piece in range(0, max(len(text), 1), PIECE):
             part = text[piece : piece + PIECE + self.overlap]
-            for number, diagonal in self.regions(part):
-                item_id, item = self.items[number]
-                edits = int(self.edits[number])
-                start = part.find(item, max(0, diagonal - edits), max(0, diagonal) + len(item) + 4 * edits + 2)
-                found = (0, start, start + len(item))
-                if start < 0:
-                    begin = max(0, diagonal - edits)
-                    region = part[begin : diagonal + len(item) + 4 * edits + 2]
-                    distance, end = align(item, region, diagonal - edits - begin, 4 * edits + 1)
-                    if distance > edits:
-                        continue
-                    end = min(end, len(region))
-                    back = region[:end][::-1]
-                    _, length = align(item[::-1], back, -edits, 2 * edits + 1)
-                    found = (distance, begin + max(end - length, 0), begin + end)
-                found = (found[0], found[1] + piece, found[2] + piece)
-                if item_id not in best or found < best[item_id]:
-                    best[item_id] = found
-        return [(item_id, start, end, edits) for item_id, (edits, start, end) in sorted(best.items())]
+            item, offset, diagonal = self.shared(part)
+            if not len(item):
+                continue
+            for number, first in self.regions(item, diagonal):
+                add(whole, number, locate(self.items[number][1], part, first, int(self.edits[number])))
+            for number, first, low, high in self.excerpts(item, offset, diagonal):
+                item_id, words = self.items[number]
+                if item_id not in whole:
+                    edits, start = closest_excerpt(words, low, high, part, first, self.excerpt_edits)
+                    if edits <= self.excerpt_edits:
+                        add(partial, number, locate(words[start : start + EXCERPT], part, first + start, self.excerpt_edits))
+        return [(item_id, start, end, edits) for item_id, (edits, start, end) in sorted((partial | whole).items())]
 
 
 def indexes(benchmark: DataFrame) -> Iterator[Broadcast]:
@@ -158,8 +230,9 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``start``, ``end`` and ``edits`` of benchmark items found in documents.
 
     One row for each document and item it contains, with the closest passage;
-    places count characters of the normalized text. An item must occur in full,
-    within ``MAX_EDIT_SHARE`` edits for each of its characters. Null or short
+    places count characters of the normalized text. A passage is the whole item
+    or, where that doesn't occur, any ``EXCERPT`` characters of it, each within
+    ``MAX_EDIT_SHARE`` edits for each of its characters. Null or short
     items are found nowhere and null texts hold none. Items of equal text are
     reported each; repeated documents give repeated rows.
     """
@@ -176,7 +249,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
+    """The documents that hold no benchmark item or excerpt of one, with all their columns."""
 
     def without(documents: DataFrame, shared: Broadcast) -> DataFrame:
         def start():

@@ -90,7 +90,9 @@ def test_passages_within_the_edit_budget_are_found(spark):
             copy[pick.randrange(len(copy))] = pick.choice(["", "x", "yz"])
         text = f"{prose(pick.randrange(40))} {''.join(copy)} {prose(20)}"
         documents.append((i, text.upper().replace(" ", ", ") if i % 2 else text))
-        if fewest_edits(item, contamination.normalized(text)) <= int(len(item) * contamination.MAX_EDIT_SHARE):
+        n = contamination.EXCERPT
+        parts = (item, *(item[k : k + n] for k in range(len(item) - n + 1)))
+        if any(fewest_edits(part, contamination.normalized(text)) <= int(len(part) * contamination.MAX_EDIT_SHARE) for part in parts):
             expected.add((i, item_id))
     frame = spark.createDataFrame(documents, "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -100,6 +102,21 @@ def test_passages_within_the_edit_budget_are_found(spark):
     assert contamination.find_passages(frame, benchmark.limit(0)).isEmpty()
 
 
+def test_excerpts_of_items_are_found(spark):
+    pick = random.Random(7)
+    prose = lambda n: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    item, n = prose(400), contamination.EXCERPT
+    changed = item[200:220] + "0" + item[221:240] + item[241 : 201 + n]
+    parts = [item[:n], item[170 : 170 + n], item[-n:], changed, item[100 : 100 + n - 10], item[:20] + prose(n) + item[20:40], item]
+    documents = spark.createDataFrame([(i, f"{prose(60)}{part}{prose(60)}") for i, part in enumerate(parts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r["doc_id"]: (r["start"], r["end"], r["edits"]) for r in contamination.find_passages(documents, benchmark).collect()}
+    assert found.keys() == {0, 1, 2, 3, 6}
+    assert [found[i] for i in (0, 1, 2, 6)] == [(60, 60 + n, 0)] * 3 + [(60, 460, 0)]
+    assert 0 < found[3][2] <= 2
+    assert {r["doc_id"] for r in contamination.drop_contaminated(documents, benchmark).collect()} == {4, 5}
+
+
 PATTERNS = (
     ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t, d: True),
     ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t, d: all(int(p) <= 255 for p in t.split("."))),
