@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from microsurvey.llm.common import load, map_texts, stored
+from microsurvey.operators.joins import fits
 
 KINDS = ("email", "ip", "card", "phone")
 # Runs of local-part characters or digits are consumed whole, so a long run costs one step, not one per start.
@@ -37,7 +38,8 @@ EDGES = "\"'()[]<>{},.;:!?"
 
 MIN_SUPPORT = 5
 MIN_CONFIDENCE = 0.8
-MAX_PATTERNS = 10_000
+# Up to this many patterns go to every task; more are joined.
+MAX_BROADCAST_PATTERNS = 500_000
 ROUNDS = 3
 # Different occurrences of patterns that a task counts before it passes them on.
 COUNTED_AT_ONCE = 200_000
@@ -86,14 +88,18 @@ def words_before(text: str, start: int) -> str | None:
     return " ".join(words[-2:]) if len(words) > 1 and before[-1:].isspace() else None
 
 
-def slots(text: str, patterns: frozenset[str] | dict[str, str]) -> list[tuple[str, int, int]]:
-    """Pattern, start and end of each token that follows a known pattern, without surrounding punctuation."""
+def slots(text: str, patterns: frozenset[str] | dict[str, str] | None) -> list[tuple[str, int, int]]:
+    """Pattern, start and end of each token that follows a known pattern, without surrounding punctuation.
+
+    Without ``patterns`` any two words are one.
+    """
     words = text.lower().split()
-    if not any(map(patterns.__contains__, map(" ".join, zip(words, words[1:])))):
+    if patterns is not None and not any(map(patterns.__contains__, map(" ".join, zip(words, words[1:])))):
         return []
     found, tokens = [], list(TOKEN.finditer(text))
     for a, b, c in zip(tokens, tokens[1:], tokens[2:]):
-        if (pattern := f"{a[0]} {b[0]}".lower()) in patterns:
+        pattern = f"{a[0]} {b[0]}".lower()
+        if patterns is None or pattern in patterns:
             start = c.start() + len(c[0]) - len(c[0].lstrip(EDGES))
             found.append((pattern, start, max(start, c.start() + len(c[0].rstrip(EDGES)))))
     return found
@@ -108,14 +114,13 @@ def learn_patterns(
     documents: DataFrame,
     min_support: int = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
-    max_patterns: int = MAX_PATTERNS,
     rounds: int = ROUNDS,
-) -> dict[str, str]:
+) -> dict[str, str] | DataFrame:
     """Lexical patterns that lead to personal data with high confidence, and the kind each leads to.
 
-    Counted over all documents. A pattern needs ``min_support`` different
-    seeds; of more than ``max_patterns`` such patterns the best supported make
-    up the model, which bounds what is sent to every task.
+    Counted over all documents. Every pattern with ``min_support`` different
+    seeds is scored. More than ``MAX_BROADCAST_PATTERNS`` results are returned
+    as a stored table of ``pattern`` and ``kind``.
     """
     texts = documents.select("text").where("text is not null")
 
@@ -124,9 +129,10 @@ def learn_patterns(
 
     found = map_texts(texts, "found array<struct<pattern string, entity string, kind string>>", seeds).select(F.inline("found"))
     known = found.groupBy("pattern", "entity").count().groupBy("pattern").agg(F.count("*").alias("support"))
-    known = known.where(F.col("support") >= min_support).orderBy(F.desc("support"), "pattern").limit(max_patterns)
-    patterns = frozenset(r["pattern"] for r in known.collect())
-    if not patterns:
+    known = stored(known.where(F.col("support") >= min_support).select("pattern"))
+    few = fits(known, MAX_BROADCAST_PATTERNS)
+    patterns = frozenset(r["pattern"] for r in known.collect()) if few else None
+    if few and not patterns:
         return {}
     shared = documents.sparkSession.sparkContext.broadcast(patterns)
 
@@ -156,6 +162,8 @@ def learn_patterns(
             yield counted()
 
     graph = texts.mapInArrow(occurrences, schema)
+    if not few:  # then every two words were counted
+        graph = graph.join(known, "pattern", "left_semi")
     graph = stored(graph.groupBy("pattern", "entity", "kind").agg(F.sum("n").alias("n")))
     is_seed = F.col("kind").isNotNull()
     trust = None
@@ -168,10 +176,11 @@ def learn_patterns(
         )
         scores = stored(scores.where(F.col("score") >= min_confidence))
         trust = graph.where(~is_seed & F.col("entity").isNotNull()).join(scores, "pattern").groupBy("entity").agg(F.max("score").alias("trust"))
-    return {r["pattern"]: r["leads_to"] for r in scores.collect() if r["leads_to"]}
+    learnt = scores.where("leads_to is not null").select("pattern", F.col("leads_to").alias("kind"))
+    return dict(map(tuple, learnt.collect())) if fits(learnt, MAX_BROADCAST_PATTERNS) else learnt
 
 
-def find_personal_data(documents: DataFrame, patterns: dict[str, str]) -> DataFrame:
+def find_personal_data(documents: DataFrame, patterns: dict[str, str] | DataFrame) -> DataFrame:
     """Personal data of every document's whole text, by format and by learnt pattern.
 
     ``n_email``, ``n_ip``, ``n_card`` and ``n_phone`` count what is in a fixed
@@ -179,7 +188,8 @@ def find_personal_data(documents: DataFrame, patterns: dict[str, str]) -> DataFr
     in ``patterns`` and overlaps none of it. Offsets count code points, ends are
     exclusive. A null text holds nothing; repeated rows are answered each.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(patterns)
+    joins = isinstance(patterns, DataFrame)
+    shared = documents.sparkSession.sparkContext.broadcast(None if joins else patterns)
 
     def start():
         patterns = shared.value
@@ -189,18 +199,35 @@ def find_personal_data(documents: DataFrame, patterns: dict[str, str]) -> DataFr
             base = format_spans(text)
             starts, reach = [s for s, _, _ in base], [0, *accumulate((e for _, e, _ in base), max)]
             more = [
-                (start, end, patterns[pattern])
-                for pattern, start, end in (slots(text, patterns) if patterns else ())
+                (start, end, pattern if joins else patterns[pattern])
+                for pattern, start, end in (slots(text, patterns) if joins or patterns else ())
                 # None of the spans that begin before its end reaches beyond its start.
                 if identifier_like(text[start:end]) and reach[bisect_left(starts, end)] <= start
             ]
             counts = Counter(kind for _, _, kind in base)
-            return doc_id, *(counts[k] for k in KINDS), joined(base), joined(in_order(base + more))
+            return doc_id, *(counts[k] for k in KINDS), joined(base), more if joins else joined(in_order(base + more))
+
+        return one
+
+    columns = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_spans string, spans"
+    texts = documents.select("doc_id", "text")
+    if not joins:
+        return map_texts(texts, f"{columns} string", start)
+
+    # The words before each possible identifier are looked up in the table of patterns.
+    possible = map_texts(texts, f"{columns} array<struct<start int, end int, pattern string>>", start)
+    possible = stored(possible.withColumn("row", F.monotonically_increasing_id()))
+    more = possible.select("row", F.inline("spans")).join(patterns, "pattern").groupBy("row").agg(F.collect_list(F.struct("start", "end", "kind")).alias("more"))
+    rows = possible.drop("spans").join(more, "row", "left").drop("row")
+
+    def merge():
+        def one(*row) -> tuple:
+            base = [(int(s), int(e), k) for k, s, e in (span.split(":") for span in row[-2].split(",") if span)]
+            return *row[:-1], joined(in_order(base + [(m["start"], m["end"], m["kind"]) for m in row[-1] or ()]))
 
         return one
 
-    schema = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_spans string, spans string"
-    return map_texts(documents.select("doc_id", "text"), schema, start)
+    return map_texts(rows, f"{columns} string", merge)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

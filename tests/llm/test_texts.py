@@ -147,3 +147,18 @@ def test_patterns_learnt_from_seeds_find_other_formats(spark):
     assert found[3]["spans"] == found[3]["base_spans"] == "phone:15:30"
     assert found[101]["spans"] == found[102]["spans"] == ""
     assert personal.learn_patterns(documents.limit(0)) == {}
+
+
+def test_any_number_of_patterns_is_scored(spark, monkeypatch):
+    # Made-up people and numbers. "the of" has the most seeds but mostly leads elsewhere.
+    rows = [(i, f"please call me +49 171 55501{i:02d} or the of +49 171 55502{i:02d}") for i in range(20)]
+    rows += [(i, f"the of +49 171 55503{i} and the of nothing, the of nothing") for i in range(30, 60)]
+    rows += [(100, "you can call me 0171-5550199"), (100, "you can call me 0171-5550199"), (None, "a@b.example"), (101, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    patterns = personal.learn_patterns(documents)
+    expected = sorted(map(str, personal.find_personal_data(documents, patterns).collect()))
+    assert patterns == {"call me": "phone"} and sum("spans='phone:16:28'" in r for r in expected) == 2
+    monkeypatch.setattr(personal, "MAX_BROADCAST_PATTERNS", 0)
+    table = personal.learn_patterns(documents)
+    assert [tuple(r) for r in table.collect()] == [("call me", "phone")]
+    assert sorted(map(str, personal.find_personal_data(documents, table).collect())) == expected
