@@ -12,7 +12,7 @@ confidence is then personal data too, whatever its format.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
@@ -34,6 +34,10 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 TOKEN = re.compile(r"\S+")
+# A number of digits and signs, and a further group of digits that belongs to it.
+NUMBER = re.compile(r"\+?[0-9][0-9()./-]*")
+GROUP = re.compile(r"(?:\)? *(?:[-/] *)?\(?|\.)[0-9]+(?!\w)")
+MAX_DIGITS = 19
 EDGES = "\"'()[]<>{},.;:!?"
 
 MIN_SUPPORT = 5
@@ -76,6 +80,15 @@ def in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
+def apart(spans: list[Span]) -> list[Span]:
+    """Spans in order of their start, without those that begin within an earlier one."""
+    found: list[Span] = []
+    for span in spans:
+        if not found or span[0] >= found[-1][1]:
+            found.append(span)
+    return found
+
+
 def joined(spans: list[Span]) -> str:
     """Spans as ``kind:start:end``, comma-separated."""
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
@@ -105,6 +118,23 @@ def slots(text: str, patterns: frozenset[str] | dict[str, str] | None) -> list[t
     return found
 
 
+def whole_number(text: str, start: int, end: int, starts: list[int]) -> tuple[int, int]:
+    """Start and end of a token with the groups of digits that adjoin it, as in ``(0171) 555 0199``.
+
+    Ends before the next of ``starts``, where something in a fixed format
+    begins, and at the digits of the longest card number.
+    """
+    if not NUMBER.fullmatch(text, start, end):
+        return start, end
+    following = bisect_right(starts, start)
+    stop = starts[following] if following < len(starts) else len(text)
+    digits = len(DIGIT.findall(text, start, end))
+    while (group := GROUP.match(text, end, stop)) and (digits := digits + len(DIGIT.findall(group[0]))) <= MAX_DIGITS:
+        end = group.end()
+    opened = text[start - 1 : start] == "(" and text.count(")", start, end) > text.count("(", start, end)
+    return start - opened, end
+
+
 def identifier_like(token: str) -> bool:
     """Whether a token could identify somebody: at least six characters, among them a sign or three digits."""
     return len(token) >= 6 and ("@" in token or len(DIGIT.findall(token)) >= 3)
@@ -150,9 +180,12 @@ def learn_patterns(
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 if places := slots(text, patterns):
-                    kinds = {s: (e, k) for s, e, k in reversed(format_spans(text))}
+                    base = format_spans(text)
+                    starts, kinds = [s for s, _, _ in base], {s: (e, k) for s, e, k in reversed(base)}
                     for pattern, start, end in places:
                         end, kind = kinds.get(start, (end, None))
+                        if not kind:
+                            start, end = whole_number(text, start, end, starts)
                         entity = text[start:end]
                         counts[(pattern, entity if kind or identifier_like(entity) else None, kind)] += 1
             if len(counts) > COUNTED_AT_ONCE:
@@ -198,12 +231,14 @@ def find_personal_data(documents: DataFrame, patterns: dict[str, str] | DataFram
             text = text or ""
             base = format_spans(text)
             starts, reach = [s for s, _, _ in base], [0, *accumulate((e for _, e, _ in base), max)]
-            more = [
-                (start, end, pattern if joins else patterns[pattern])
-                for pattern, start, end in (slots(text, patterns) if joins or patterns else ())
+            more = []
+            for pattern, start, end in slots(text, patterns) if joins or patterns else ():
+                start, end = whole_number(text, start, end, starts)
                 # None of the spans that begin before its end reaches beyond its start.
-                if identifier_like(text[start:end]) and reach[bisect_left(starts, end)] <= start
-            ]
+                if identifier_like(text[start:end]) and reach[bisect_left(starts, end)] <= start:
+                    more.append((start, end, pattern if joins else patterns[pattern]))
+            if not joins:
+                more = apart(more)
             counts = Counter(kind for _, _, kind in base)
             return doc_id, *(counts[k] for k in KINDS), joined(base), more if joins else joined(in_order(base + more))
 
@@ -223,7 +258,7 @@ def find_personal_data(documents: DataFrame, patterns: dict[str, str] | DataFram
     def merge():
         def one(*row) -> tuple:
             base = [(int(s), int(e), k) for k, s, e in (span.split(":") for span in row[-2].split(",") if span)]
-            return *row[:-1], joined(in_order(base + [(m["start"], m["end"], m["kind"]) for m in row[-1] or ()]))
+            return *row[:-1], joined(in_order(base + apart(sorted((m["start"], m["end"], m["kind"]) for m in row[-1] or ()))))
 
         return one
 

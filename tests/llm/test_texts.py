@@ -149,6 +149,22 @@ def test_patterns_learnt_from_seeds_find_other_formats(spark):
     assert personal.learn_patterns(documents.limit(0)) == {}
 
 
+def test_numbers_in_groups_are_whole():
+    # Made-up numbers.
+    for text, number in (
+        ("call me (017) 555-7713, please", "(017) 555-7713"),
+        ("call me 0171 555 0199.", "0171 555 0199"),
+        ("call me 0171 / 555 - 0199 or 20", "0171 / 555 - 0199"),
+        ("call me (0171 555 0199)", "0171 555 0199"),
+        ("call me 01715550199 10.0.0.1", "01715550199"),
+        ("call me 0171 555 0199 3rd floor", "0171 555 0199"),
+        ("call me 0171-5550199x 12", "0171-5550199x"),
+    ):
+        ((_, start, end),) = [s for s in personal.slots(text, {"call me": "phone"})]
+        start, end = personal.whole_number(text, start, end, [s for s, _, _ in personal.format_spans(text)])
+        assert text[start:end] == number
+
+
 def test_any_number_of_patterns_is_scored(spark, monkeypatch):
     # Made-up people and numbers. "the of" has the most seeds but mostly leads elsewhere.
     rows = [(i, f"please call me +49 171 55501{i:02d} or the of +49 171 55502{i:02d}") for i in range(20)]
