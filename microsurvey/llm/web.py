@@ -18,7 +18,7 @@ from microsurvey.llm.common import load, map_texts
 # Elements whose text is never shown as text of the page.
 HIDDEN = frozenset("head script style noscript template iframe svg object canvas select option button textarea".split())
 # Elements that hold no article text.
-SURROUNDING = frozenset("nav footer aside form menu dialog".split())
+SURROUNDING = frozenset("nav footer aside menu dialog".split())
 # Words in a class, id or role that say the same of any element.
 SURROUNDING_NAMES = frozenset(
     "ad ads advert advertisement advertising sponsor sponsored promo promotion banner sidebar menu nav navbar navigation "
@@ -26,6 +26,13 @@ SURROUNDING_NAMES = frozenset(
     "social share sharing related recommended comment comments reply replies disqus widget copyright pagination toolbar "
     "contentinfo complementary search dialog".split()
 )
+# Those of them that hold texts of others, which may be articles too.
+OTHERS_NAMES = frozenset(
+    "ad ads advert advertisement advertising sponsor sponsored promo promotion related recommended comment comments reply "
+    "replies disqus widget".split()
+)
+# With one of these, as in "no-sidebar", a name says what the page has, not what the element is.
+STATES = frozenset("has no with without".split())
 ARTICLE = frozenset(("article", "main"))
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -50,21 +57,50 @@ MANY_STOP_WORDS = 0.2
 
 
 class Blocks(HTMLParser):
-    """Collects ``[text, characters in links, label]`` of each block; the label is None where markup decides nothing."""
+    """Collects text, characters in links and element of each block.
+
+    What an element's name says of it, or that it is a form, doesn't count if
+    the page's main element or first article turns up inside, so labels are
+    settled at the end.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str | None]] = []
-        self.blocks: list[tuple[str, int, str | None]] = []
+        self.open: list[tuple[str, int]] = []
+        # The place of the parent (or -1) and what the markup says: hidden, bad, named, others, form, header, good or None.
+        self.elements: list[tuple[int, str | None]] = []
+        self.blocks: list[tuple[str, int, int]] = []
         self.pieces: list[str] = []
         self.linked, self.in_link = 0, False
-
-    def label(self) -> str | None:
-        return self.open[-1][1] if self.open else None
+        self.found: set[str] = set()
+
+    def inner(self) -> int:
+        return self.open[-1][1] if self.open else -1
+
+    def hidden(self) -> bool:
+        return bool(self.open) and self.elements[self.inner()][1] == "hidden"
+
+    def release(self, *kinds: str) -> None:
+        """Let the open elements of these kinds say nothing."""
+        for _, at in self.open:
+            if self.elements[at][1] in kinds:
+                self.elements[at] = (self.elements[at][0], None)
+
+    def labelled(self) -> list[tuple[str, int, str | None]]:
+        """The blocks with their labels; None where markup decides nothing."""
+        labels: list[str | None] = []
+        for parent, says in self.elements:
+            label = labels[parent] if parent >= 0 else None
+            if says in ("bad", "named", "others", "form") or (says == "header" and label != "good"):
+                label = "bad"
+            elif says == "good" and label is None:
+                label = "good"
+            labels.append(label)
+        return [(text, linked, labels[at] if at >= 0 else None) for text, linked, at in self.blocks]
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            self.blocks.append((text, self.linked, self.label()))
+            self.blocks.append((text, self.linked, self.inner()))
         self.pieces, self.linked, self.in_link = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -74,20 +110,39 @@ class Blocks(HTMLParser):
                 self.pieces.append(" ")
             return
         self.end_block()
-        if tag == "body" and self.open and self.open[-1][1] == "hidden":
+        if tag == "body" and self.hidden():
             self.open.clear()  # a head that was never closed
         if tag in VOID or tag == "p":
             return
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in NAMES.findall(v.lower())}
-        label = self.label()
-        if label != "hidden":
-            if tag in HIDDEN:
-                label = "hidden"
-            elif label != "bad" and (tag in SURROUNDING or (tag == "header" and label != "good") or (named & SURROUNDING_NAMES and tag not in ("html", "body"))):
-                label = "bad"
-            elif label is None and tag in ARTICLE:
-                label = "good"
-        self.open.append((tag, label))
+        parts = [set(NAMES.findall(name)) for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split()]
+        named = {w for words in parts if not words & STATES for w in words} if tag not in ("html", "body") else set()
+        says = None
+        if self.hidden() or tag in HIDDEN:
+            says = "hidden"
+        elif tag in SURROUNDING:
+            says = "bad"
+        elif named & OTHERS_NAMES:
+            says = "others"
+        elif named & SURROUNDING_NAMES:
+            says = "named"
+        elif tag in ("form", "header"):
+            says = tag
+        elif tag in ARTICLE:
+            says = "good"
+        if says != "hidden" and "main" not in self.found:
+            if tag == "main" or ("role", "main") in attrs:
+                self.found.add("main")
+                self.release("named", "others", "form")
+                says = "good" if tag == "main" else None
+            elif tag == "article" and "article" not in self.found and says != "others":
+                if not any(self.elements[at][1] in ("bad", "others") for _, at in self.open):
+                    self.found.add("article")
+                    self.release("named", "form")
+                    says = "good"
+            elif tag == "h1":  # the page's heading: the form is around the page
+                self.release("form")
+        self.elements.append((self.inner(), says))
+        self.open.append((tag, len(self.elements) - 1))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -101,7 +156,7 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if self.label() != "hidden":
+        if not self.hidden():
             self.pieces.append(data)
             if self.in_link:
                 self.linked += len("".join(data.split()))
@@ -138,7 +193,7 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    labels = settle([first_label(*block) for block in parser.blocks])
+    labels = settle([first_label(*block) for block in parser.labelled()])
     return "\n".join(text for (text, _, _), label in zip(parser.blocks, labels) if label == "good")
 
 

@@ -67,6 +67,23 @@ def test_page_text(spark):
     assert (found[5]["text"], found[5]["n_chars"]) == ("One line\ntwo", 12)
 
 
+def test_names_and_forms_around_the_article_do_not_hide_it():
+    prose = ("It was the best of times and it was the worst of times, and so on. " * 4).strip()
+    comment = "This is what I think of the article and of all that was said in it. " * 4
+    comments = f'<div id="comments"><article>{comment}</article></div>'
+    for start in (
+        '<div class="layout has-sidebar"><article>',
+        '<div class="sidebar-layout"><article>',
+        '<div class="page comments-open"><main>',
+        '<div class="no-sidebar"><div>',
+        "<form><div><main>",
+        "<form><div><h1></h1>",
+    ):
+        end = "".join(f"</{tag}>" for tag in reversed(re.findall(r"<(\w+)", start)))
+        assert web.main_text(f"<body>{start}<p>{prose}</p>{end}{comments}") == prose
+    assert web.main_text(f'<body><div class="sidebar"><p>{prose}</p></div><form><p>{prose}</p></form>{comments}') == ""
+
+
 def fewest_edits(item: str, text: str) -> int:
     before = [0] * (len(text) + 1)
     for i, c in enumerate(item):
