@@ -27,9 +27,17 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    found = near_duplicates.find_near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(found, "doc_id", "left_semi")
+    """One document of each group of near duplicates.
+
+    Rows that repeat a ``doc_id`` and its text are reduced to one. Rows without
+    a ``doc_id`` all stay.
+    """
+    kept = stored(near_duplicates.find_near_duplicates(docs).where("kept").groupBy("doc_id").count())
+    found = docs.join(kept.where("count = 1"), "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    repeated = kept.where("count > 1")
+    if repeated.isEmpty():
+        return found
+    return found.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

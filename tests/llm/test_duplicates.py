@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import corpus_pipeline
 from microsurvey.llm import lines, near_duplicates
 
 BLANKS = " \t\n\v\f\r"
@@ -82,3 +83,10 @@ def test_kept_lines_equal_brute_force(spark):
         before = (texts[r["doc_id"]] or "").split("\n")
         after = [line for line in before if len(key(line)) < 10 or first[key(line)] == r["doc_id"]]
         assert (r["text"], r["n_lines"], r["n_dropped"], r["keep"]) == ("\n".join(after), len(before), len(before) - len(after), "kept")
+
+
+def test_repeated_rows_and_rows_without_an_id(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "u v w x y z"), (None, "k l m n o p"), (None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.one_of_each(spark, documents, "").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [rows[0], *rows[3:]]))
