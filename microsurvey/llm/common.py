@@ -13,6 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from microsurvey.session import ensure_checkpoint_dir, table_path
 
+# The intermediates written inside each open call of ``settled``.
+_written: list[list[str]] = []
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The stored table ``name`` of ``data_dir``."""
@@ -28,9 +31,29 @@ def stored(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/llm-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if _written:
+        _written[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def settled(make: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``make`` and delete the intermediates that it wrote."""
+    _written.append([])
+    try:
+        found = make()
+        made = len(_written[-1])
+        result = stored(found)
+    finally:
+        paths = _written.pop()
+    spark = result.sparkSession
+    for path in paths[:made]:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(place, True)
+    if _written:
+        _written[-1] += paths[made:]
+    return result
+
+
 def map_texts(rows: DataFrame, schema: str, start: Callable[[], Callable[..., tuple]]) -> DataFrame:
     """Apply a function to every row, in Arrow batches.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from microsurvey.llm.common import load, stored
+from microsurvey.llm.common import load, settled, stored
 
 BLANKS = " \t\n\v\f\r"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -36,12 +36,12 @@ def line_key(line: Column) -> Column:
 
 def hashed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
     """Document, position and 96 bits of hash of every line that is long enough to count."""
-    lines = documents.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("position", "line"))
+    lines = documents.where("doc_id is not null").select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("position", "line"))
     keys = lines.select("doc_id", "position", line_key(F.col("line")).alias("key")).where(F.char_length("key") >= min_chars)
     return keys.select("doc_id", "position", F.xxhash64("key").alias(KEY[0]), F.hash("key").alias(KEY[1]))
 
 
-def keep_bitmaps(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def keep_bitmaps(documents: DataFrame, min_chars: int = MIN_CHARS, common_lines: int = COMMON_LINES) -> DataFrame:
     """``doc_id``, ``n_dropped`` and ``keep`` for each document that loses a line.
 
     ``keep`` maps the number of a block of 64 lines to a mask with one bit for
@@ -49,9 +49,12 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     if a document with a smaller ``doc_id`` holds a line of the same key and
     the key has at least ``min_chars`` code points. A line repeated only within
     its first document stays there each time. Repeated rows lose the same lines.
+    Documents without an id lose nothing, and others lose nothing to them.
+
+    ``common_lines`` lines take the way without a shuffle; it makes no difference to the result.
     """
     lines = stored(hashed_lines(documents, min_chars))
-    common = [r["item"] for r in lines.select(F.inline(F.expr(f"approx_top_k({KEY[0]}, {COMMON_LINES})"))).collect()]
+    common = [r["item"] for r in lines.select(F.inline(F.expr(f"approx_top_k({KEY[0]}, {common_lines})"))).collect()]
     firsts = lines.where(F.col(KEY[0]).isin(common)).groupBy(*KEY).agg(F.min("doc_id").alias("first_doc"))
     marked = lines.join(F.broadcast(firsts), list(KEY), "left")
     by_first = Window.partitionBy(*KEY).orderBy("doc_id", "position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -72,25 +75,27 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     All other columns stay as they are, but for columns that have one of these
     names already, which are replaced.
     """
-    found = bitmaps.select("doc_id", F.col("n_dropped").alias("_dropped"), F.col("keep").alias("_keep"))
-    rows = documents.drop("n_lines", "n_dropped").join(found.hint("shuffle_hash"), "doc_id", "left")
-    lines = lines_of(F.col("text"))
+    found = bitmaps.alias("found").hint("shuffle_hash")
+    rows = documents.alias("documents").join(found, F.col("documents.doc_id") == F.col("found.doc_id"), "left")
+    text, keep = F.col("documents.text"), F.col("found.keep")
+    lines = lines_of(text)
 
     def kept(_: Column, position: Column) -> Column:
-        mask = F.coalesce(F.try_element_at("_keep", (position / 64).cast("int")), F.lit(-1).cast("long"))
+        mask = F.coalesce(F.try_element_at(keep, (position / 64).cast("int")), F.lit(-1).cast("long"))
         return F.getbit(mask, position % 64) == 1
 
-    text = F.when(F.col("_keep").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(F.filter(lines, kept), "\n"))
-    rows = rows.withColumns({"n_lines": F.size(lines).cast("long"), "n_dropped": F.coalesce("_dropped", F.lit(0)).cast("long"), "text": text})
-    return rows.select(*(c for c in documents.columns if c not in ("n_lines", "n_dropped")), "n_lines", "n_dropped")
+    text = F.when(keep.isNull(), F.coalesce(text, F.lit(""))).otherwise(F.array_join(F.filter(lines, kept), "\n"))
+    others = [text.alias(c) if c == "text" else F.col(f"documents.{c}") for c in documents.columns if c not in ("n_lines", "n_dropped")]
+    dropped = F.coalesce("found.n_dropped", F.lit(0))
+    return rows.select(*others, F.size(lines).cast("long").alias("n_lines"), dropped.cast("long").alias("n_dropped"))
 
 
-def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, common_lines: int = COMMON_LINES) -> DataFrame:
     """The documents without the lines that an earlier document holds."""
-    return apply_bitmaps(documents, keep_bitmaps(documents, min_chars))
+    return apply_bitmaps(documents, keep_bitmaps(documents, min_chars, common_lines))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts and digest of the kept text of every stored document."""
     documents = load(spark, data_dir, "documents").select("doc_id", "text")
-    return drop_repeated_lines(documents).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return settled(lambda: drop_repeated_lines(documents).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")))

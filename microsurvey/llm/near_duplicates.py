@@ -21,16 +21,17 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microsurvey.llm.common import load, map_texts, stored
+from microsurvey.llm.common import load, map_texts, settled, stored
 from microsurvey.operators.joins import bounded_broadcast
 
 SHINGLE = 5
 PERCENT = 80
-# Five slots to a band; two documents of similarity 0.8 share none of the 25 bands once in 20,000 times.
-SLOTS, BANDS, ROWS = 127, 25, 5
-# Bytes kept of each shingle's hash for confirming links, and shingles compared in one task at a time.
-BYTES = 5
+# Five slots to a band; two documents of similarity 0.8 share none of the 48 bands once in 180 million times.
+SLOTS, BANDS, ROWS = 241, 48, 5
+# Shingles compared in one task at a time.
 BLOCK_SHINGLES = 400_000
+# A band that many documents share is dealt out to this many tasks.
+SPREAD = 16
 # Up to this many ids of documents that share a bucket go to every task, so that only the sets of these move.
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -83,18 +84,6 @@ def band_hashes(slots: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def packed(elements: np.ndarray) -> bytes:
-    """The lowest bytes of each hash, in order of what is kept."""
-    low = np.sort(elements & np.uint64((1 << 8 * BYTES) - 1))
-    return low.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :BYTES].tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    whole = np.zeros((len(data) // BYTES, 8), np.uint8)
-    whole[:, :BYTES] = np.frombuffer(data, np.uint8).reshape(-1, BYTES)
-    return whole.view("<u8").ravel()
-
-
 def similar(common: np.ndarray | int, n: np.ndarray | int, m: int, percent: int) -> np.ndarray | bool:
     """Whether sets of ``n`` and ``m`` with ``common`` elements are ``percent`` alike, in whole numbers."""
     return 100 * common >= percent * (n + m - common)
@@ -105,7 +94,7 @@ def links_between_groups(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 
     Every document outside the largest group is compared with all others, unless all are joined before.
     """
-    sets = [unpacked(e) for e in rows.elements]
+    sets = [np.frombuffer(e, np.uint64) for e in rows.elements]
     sizes, ids = rows.n_shingles.to_numpy(np.int64), rows.doc_id.to_numpy(np.int64)
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
@@ -133,14 +122,19 @@ def links_between_groups(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id``, the smallest id reachable, of all ids in the links ``a``, ``b``.
 
-    In each round every id joins its smallest neighbour, and the links between
-    those that remain go into the next round, until none is left.
+    In each round every id joins the first of its neighbours and itself, and the
+    links between those that remain go into the next round, until none is left.
+    The order is drawn anew in each round, so a chain of links shrinks by a
+    share of its length, not from its end.
     """
     edges = stored(links.select("a", "b").where("a <> b").distinct())
-    found = None
+    found, number = None, 0
     while found is None or not edges.isEmpty():
+        number += 1
         both = edges.union(edges.select("b", "a"))
-        joined = stored(both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("into")))
+        place = lambda c: F.struct(F.xxhash64(F.lit(number), c).alias("place"), F.col(c).alias("id"))
+        first = both.groupBy("a").agg(F.min(place("b")).alias("b"))
+        joined = stored(first.select(F.col("a").alias("id"), F.least(place("a"), "b")["id"].alias("into")))
         if found is None:
             found = joined.select(F.col("id").alias("doc_id"), F.col("into").alias("component_id"))
         else:
@@ -149,7 +143,8 @@ def components(links: DataFrame) -> DataFrame:
         moved = edges.join(joined.select(F.col("id").alias("a"), F.col("into").alias("to_a")), "a")
         moved = moved.join(joined.select(F.col("id").alias("b"), F.col("into").alias("to_b")), "b")
         edges = stored(moved.where("to_a <> to_b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct())
-    return found
+    smallest = found.groupBy("component_id").agg(F.min("doc_id").alias("smallest"))
+    return found.join(smallest, "component_id").select("doc_id", F.col("smallest").alias("component_id"))
 
 
 def find_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -169,7 +164,7 @@ def find_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent:
                 return doc_id, 0, None, None, None, None
             content = xxhash.xxh3_128_intdigest(found.tobytes())
             halves = np.array([content >> 64, content & (1 << 64) - 1], np.uint64).view(np.int64)
-            return doc_id, len(found), int(halves[0]), int(halves[1]), band_hashes(signature(found)), packed(found)
+            return doc_id, len(found), int(halves[0]), int(halves[1]), band_hashes(signature(found)), found.tobytes()
 
         return one
 
@@ -180,7 +175,9 @@ def find_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent:
 
     bands = sets.select("doc_id", "bands").join(distinct.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    buckets = stored(bands.join(shared, "band"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")
+    shared = shared.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    buckets = stored(bands.withColumn("part", part).join(shared, ["band", "part"]))
 
     pairs = buckets.where("doc_id <> first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")).distinct()
     members = bounded_broadcast(buckets.select("doc_id").distinct(), MAX_BROADCAST_IDS)
@@ -192,7 +189,7 @@ def find_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent:
         def one(a: int, b: int, n_a: int, n_b: int, set_a: bytes, set_b: bytes) -> tuple:
             if 100 * min(n_a, n_b) < percent * max(n_a, n_b):
                 return a, b, False
-            common = len(np.intersect1d(unpacked(set_a), unpacked(set_b), assume_unique=True))
+            common = len(np.intersect1d(np.frombuffer(set_a, np.uint64), np.frombuffer(set_b, np.uint64), assume_unique=True))
             return a, b, bool(similar(common, n_a, n_b, percent))
 
         return one
@@ -209,9 +206,11 @@ def find_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent:
         .groupBy("n", "members")  # the same documents often meet in several bands
         .agg(F.min("band").alias("band"))
     )
-    rows = stored(grouped.select("band", "doc_id", "component_id").join(open_buckets.select("band"), "band", "left_semi").join(whole, "doc_id"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
+    chosen = grouped.select("band", "part", "doc_id", "component_id").join(open_buckets.select("band", parts), ["band", "part"], "left_semi")
+    rows = stored(chosen.join(whole, "doc_id"))
     blocks = rows.groupBy("band").agg(F.ceil(F.sum("n_shingles") * 2 / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    rows = rows.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    rows = rows.join(blocks.select("*", parts), ["band", "part"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     rows = rows.withColumn("other", other).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     more = rows.groupBy("band", "low", "high").applyInPandas(lambda part: links_between_groups(part, percent), "a long, b long")
@@ -227,4 +226,4 @@ def find_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the stored documents by pairs of words."""
-    return find_near_duplicates(load(spark, data_dir, "documents"), shingle=2)
+    return settled(lambda: find_near_duplicates(load(spark, data_dir, "documents"), shingle=2))

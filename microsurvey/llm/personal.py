@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from microsurvey.llm.common import load, map_texts, stored
+from microsurvey.llm.common import load, map_texts, settled, stored
 from microsurvey.operators.joins import fits
 
 KINDS = ("email", "ip", "card", "phone")
@@ -268,5 +268,5 @@ def find_personal_data(documents: DataFrame, patterns: dict[str, str] | DataFram
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every stored document."""
     documents = load(spark, data_dir, "documents")
-    found = find_personal_data(documents, learn_patterns(documents))
+    found = settled(lambda: find_personal_data(documents, learn_patterns(documents)))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")

@@ -73,11 +73,11 @@ def train_dictionary(documents: DataFrame, vocabulary: str, width: int, sample_r
     def start():
         coder = encoder(shared.value)
         # A dictionary is of use for the beginning of a frame only, so long documents give no more than that.
-        return lambda doc_id, text: (doc_id, serialized(coder.encode(text or ""), width)[: 1 << 14])
+        return lambda text: (serialized(coder.encode(text or ""), width)[: 1 << 14],)
 
-    found = sorted((r["doc_id"], bytes(r["ids"])) for r in map_texts(sample_of(rows, "doc_id", share), "doc_id long, ids binary", start).collect())
+    found = sorted(bytes(r["ids"]) for r in map_texts(sample_of(rows, "doc_id", share).select("text"), "ids binary", start).collect())
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, [ids for _, ids in found if ids]).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, [ids for ids in found if ids]).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b""
 
@@ -85,8 +85,9 @@ def train_dictionary(documents: DataFrame, vocabulary: str, width: int, sample_r
 def write_token_files(documents: DataFrame, vocabulary: str, path: str, end_id: int = END_ID) -> None:
     """Write the ids of every document, with ``end_id`` after each, to a new folder ``path``.
 
-    Null and empty texts have the end id alone. Repeated rows are written
-    each, one after the other; further columns are left out. The folder holds
+    Null and empty texts have the end id alone. Documents without a
+    ``doc_id`` come first. Repeated rows are written each, one after the
+    other; further columns are left out. The folder holds
     the table ``tokens`` and the one-row table ``dictionary``.
     """
     spark = documents.sparkSession

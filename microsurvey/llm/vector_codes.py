@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from microsurvey.llm.common import load, stored
+from microsurvey.llm.common import load, settled, stored
 from microsurvey.operators.joins import bounded_broadcast
 
 PARTS, ENTRIES, ROUNDS = 16, 64, 2
@@ -125,13 +125,18 @@ def compress(vectors: DataFrame, parts: int = PARTS, entries: int = ENTRIES, rou
         moved, books = (better != books).any(2), better
         rows = rows.where("sums is null")
     rows = assigned(rows, books, moved).where("sums is null")
-    return stored(rows.select("vec_id", "label", "codes", F.aggregate("distances", F.lit(0).cast("long"), lambda a, b: a + b).alias("error"))), books
+    return rows.select("vec_id", "label", "codes", F.aggregate("distances", F.lit(0).cast("long"), lambda a, b: a + b).alias("error")), books
 
 
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes and errors of the stored embeddings, with the error of all vectors of the same label and a digest of the codebooks."""
-    found, books = compress(load(spark, data_dir, "embeddings"))
-    digest = hashlib.sha256(",".join(str(int(v)) for v in books.flat).encode()).hexdigest()
+
+    def coded() -> DataFrame:
+        found, books = compress(load(spark, data_dir, "embeddings"))
+        digest = hashlib.sha256(",".join(str(int(v)) for v in books.flat).encode()).hexdigest()
+        return found.withColumn("codebooks_sha256", F.lit(digest))
+
+    found = settled(coded)
     by_label = found.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
     rows = found.join(bounded_broadcast(by_label, MAX_BROADCAST_LABELS), F.col("label").eqNullSafe(F.col("of_label")))
-    return rows.select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+    return rows.select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", "codebooks_sha256")

@@ -1,9 +1,11 @@
 """Main text of web pages, block by block in two passes.
 
-The first pass decides each block of text on its own: markup that names its
-purpose decides at once, as do many links; else a block is good when it is long
-and full of function words, as prose is. Short blocks remain ambiguous. In the
-second pass they take the label of the nearest decided neighbours.
+Markup that names a block's purpose takes it out, or into the article. The first
+pass decides each other block on its own: it is bad when it consists of links,
+and good when it is long and full of function words, as prose is. In languages
+whose function words aren't known, length alone tells. Short blocks remain
+ambiguous. In the second pass they take the label of the nearest decided
+neighbours.
 """
 
 from __future__ import annotations
@@ -54,6 +56,8 @@ SHORT = 70
 LONG = 200
 FEW_STOP_WORDS = 0.1
 MANY_STOP_WORDS = 0.2
+# A page with a smaller share of stop words is in another language.
+KNOWN_LANGUAGE = 0.03
 
 
 class Blocks(HTMLParser):
@@ -162,29 +166,38 @@ class Blocks(HTMLParser):
                 self.linked += len("".join(data.split()))
 
 
-def first_label(text: str, linked: int, label: str | None) -> str:
+def stop_word_share(text: str) -> float:
+    words = WORD.findall(text.lower())
+    return sum(map(STOP_WORDS.__contains__, words)) / max(len(words), 1)
+
+
+def first_label(text: str, linked: int, label: str | None, known_language: bool) -> str:
     """``good``, ``bad`` or ``short``, from a block's own properties."""
-    if label == "bad" or linked > MAX_LINK_SHARE * len("".join(text.split())):
-        return "bad"
     if label == "good":
         return "good"
+    if linked > MAX_LINK_SHARE * len("".join(text.split())):
+        return "bad"
     if len(text) < SHORT:
         return "short"
-    words = WORD.findall(text.lower())
-    density = sum(map(STOP_WORDS.__contains__, words)) / max(len(words), 1)
+    if not known_language:
+        return "good" if len(text) >= LONG else "short"
+    density = stop_word_share(text)
     if density >= MANY_STOP_WORDS or (density >= FEW_STOP_WORDS and len(text) >= LONG):
         return "good"
     return "short" if density >= FEW_STOP_WORDS else "bad"
 
 
 def settle(labels: list[str]) -> list[str]:
-    """Labels with each ``short`` one replaced by that of its nearest decided neighbours; where they differ, by ``bad``."""
-    before, after = ["bad"] * len(labels), ["bad"] * len(labels)
+    """Labels with each ``short`` one replaced by that of its nearest decided neighbours; where they differ, by ``bad``.
+
+    At the edges the only neighbour decides, so a heading stays with the first paragraph.
+    """
+    before, after = [None] * len(labels), [None] * len(labels)
     for found, order in ((before, range(len(labels))), (after, reversed(range(len(labels))))):
-        last = "bad"
+        last = None
         for i in order:
             last = found[i] = labels[i] if labels[i] != "short" else last
-    return ["good" if a == b == "good" else "bad" for a, b in zip(before, after)]
+    return ["good" if {a, b} - {None} == {"good"} else "bad" for a, b in zip(before, after)]
 
 
 def main_text(html: str) -> str:
@@ -193,8 +206,10 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    labels = settle([first_label(*block) for block in parser.labelled()])
-    return "\n".join(text for (text, _, _), label in zip(parser.blocks, labels) if label == "good")
+    blocks = [block for block in parser.labelled() if block[2] != "bad"]
+    known = stop_word_share(" ".join(text for text, _, label in blocks if label is None and len(text) >= SHORT)) >= KNOWN_LANGUAGE
+    labels = settle([first_label(*block, known) for block in blocks])
+    return "\n".join(text for (text, _, _), label in zip(blocks, labels) if label == "good")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

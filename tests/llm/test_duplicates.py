@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from microsurvey.llm import lines, near_duplicates
 
@@ -65,23 +67,35 @@ def test_a_chain_of_links_is_one_component(spark):
     assert found == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
 
 
-def test_kept_lines_equal_brute_force(spark):
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(near_duplicates, "stored", lambda df: written.append(df) or df.checkpoint())
+    links = spark.createDataFrame([(i, i + 1) for i in range(1000)], "a long, b long").coalesce(1)
+    found = near_duplicates.components(links).collect()
+    assert len(found) == 1001 and {r["component_id"] for r in found} == {0}
+    assert len(written) <= 3 * 20  # three tables a round
+
+
+@pytest.mark.parametrize("common_lines", [1, 1000])
+def test_kept_lines_equal_brute_force(spark, common_lines):
     pick = random.Random(3)
     pool = [f" {w} line number {k}\t" for k in range(60) for w in ("A", "É", "b")] + ["short", "", "SHORT", "a LINE number 1", "é line number 1"]
     texts = {i: "\n".join(pick.choices(pool, k=pick.randrange(1, 150))) for i in range(40)} | {90: None, 91: "", 92: "\n\n"}
-    rows = [(i, t, 5, "kept") for i, t in texts.items()] + [(3, texts[3], 5, "kept")]
-    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, n_lines int, keep string"))
-    assert found.columns == ["doc_id", "text", "keep", "n_lines", "n_dropped"]
+    texts[None] = "\n".join(pool)  # without an id, a document neither loses lines nor takes any
+    rows = [(i, t, 5, "kept", "also") for i, t in texts.items()] + [(3, texts[3], 5, "kept", "also")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, n_lines int, keep string, _keep string")
+    found = lines.drop_repeated_lines(documents, common_lines=common_lines)
+    assert found.columns == ["doc_id", "text", "keep", "_keep", "n_lines", "n_dropped"]
     first: dict[str, int] = {}
     key = lambda line: "".join(c.lower() if "A" <= c <= "Z" else c for c in line.strip(BLANKS))
-    for i in sorted(texts):
+    for i in sorted(texts.keys() - {None}):
         for line in (texts[i] or "").split("\n"):
             first.setdefault(key(line), i)
     got = found.collect()
     assert len(got) == len(rows)
     for r in got:
         before = (texts[r["doc_id"]] or "").split("\n")
-        after = [line for line in before if len(key(line)) < 10 or first[key(line)] == r["doc_id"]]
+        after = [line for line in before if r["doc_id"] is None or len(key(line)) < 10 or first[key(line)] == r["doc_id"]]
         assert (r["text"], r["n_lines"], r["n_dropped"], r["keep"]) == ("\n".join(after), len(before), len(before) - len(after), "kept")
 
 

@@ -84,6 +84,19 @@ def test_names_and_forms_around_the_article_do_not_hide_it():
     assert web.main_text(f'<body><div class="sidebar"><p>{prose}</p></div><form><p>{prose}</p></form>{comments}') == ""
 
 
+def test_text_rules_keep_whole_articles_without_markup():
+    """Headings, last words and languages without known stop words; a page made up for the test."""
+    prose = "The council of the town has met in the old hall and it was decided that the bridge is to be built again by the end of the year. " * 2
+    russian = "Городской совет собрался в старом зале и решил построить мост заново до конца года, как просили жители обоих берегов реки. " * 2
+    menu = '<ul><li><a href="/">Start</a><li><a href="/a">About the town and the people of the town</a></ul>'
+    for text in (prose, russian):
+        expected = "\n".join(["A new bridge", text.strip(), "So be it."])
+        assert web.main_text(f"<body><nav>Menu</nav><h1>A new bridge</h1><p>{text}</p><p>So be it.</p><footer>Imprint</footer>") == expected
+        assert web.main_text(f"<body>{menu}<p>{text}</p>{menu}") == text.strip()
+    assert web.main_text("<body><p>Hello</p><p>there</p>") == ""
+    assert web.main_text('<article><p>See <a href="/x">the whole list of all the bridges</a></p></article>') == "See the whole list of all the bridges"
+
+
 def fewest_edits(item: str, text: str) -> int:
     before = [0] * (len(text) + 1)
     for i, c in enumerate(item):

@@ -50,6 +50,15 @@ def test_token_files_give_back_every_document_in_order(spark, library, texts, tm
     assert token_files.read_document(spark, path, 10**6) is None
 
 
+def test_documents_without_an_id_come_first(spark, tmp_path):
+    rows = [(2, "two"), (None, "none"), (None, None), (1, "one")]
+    path = f"file://{tmp_path}/tokens"
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), bpe.read_vocabulary(), path)
+    found = token_files.read_token_files(spark, path, "doc_id long, start long, n long", lambda i, start, ids: (i, start, len(ids) // 4)).orderBy("start").collect()
+    assert [r["doc_id"] for r in found] == [None, None, 1, 2]
+    assert [r["start"] for r in found] == [sum(r["n"] for r in found[:i]) for i in range(4)]
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     path = f"file://{tmp_path}/none"
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), bpe.read_vocabulary(), path)
