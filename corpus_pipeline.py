@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microsurvey.llm import bpe, contamination, lines, near_duplicates, quality
-from microsurvey.llm.common import load, stored
+from microsurvey.llm.common import load, settled, stored
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +60,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The corpus of the stored documents, encoded."""
+    """The corpus of the stored documents, encoded. What each stage returns stays in shared storage."""
     docs = load(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = settled(lambda: stage(spark, docs, sf_dir))
     return docs
