@@ -4,23 +4,19 @@ Standard errors follow the successive-difference replicate method of the
 survey: each of the 80 replicate weights gives a replicate estimate, and
 
     se = sqrt(4 / 80 * sum over r of (estimate_r - estimate) ** 2).
-
-The replicates are produced inside the scan pipeline (each household row is
-expanded to its 80 replicate weights) and immediately partially aggregated
-per (area, replicate), so only 80 small partial rows per area and task reach
-the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microsurvey.operators.estimate import weighted_mean
 from microsurvey.operators.geography import area_names, attach_names
 from microsurvey.operators.quantiles import approximate_quantiles, distinct_values, quantile_columns, quantiles_of_values
+from microsurvey.operators.replicates import combined, full_estimate, replicate_means, sdr_error
 from microsurvey.plans.housing import MEANS, TOTAL_TERMS, owner_households
 from microsurvey.plans.living import LIVES, classify, scoped_persons
 from microsurvey.functions.recode import row_total
@@ -37,9 +33,6 @@ from microsurvey.sources.tables import (
 # Probabilities of the reported quartiles and their column names.
 QUARTILES = {0.25: "q25", 0.5: "q50", 0.75: "q75"}
 
-# Successive-difference replicate variance factor: 4 / number of replicates.
-SDR_FACTOR = 4.0 / REPLICATE_COUNT
-
 # Standard errors that a change must exceed at 90% confidence.
 CONFIDENCE_90 = 1.645
 
@@ -53,103 +46,26 @@ def value_quartiles(households: DataFrame) -> DataFrame:
     return counts.join(wide, ["STATE"], "inner").select("STATE", "households", *QUARTILES.values())
 
 
-def replicate_rows(df: DataFrame, weights: str = "WGTP_REP", count: int = REPLICATE_COUNT) -> DataFrame:
-    """One row per input row and replicate ``r`` with its weight ``w_r``.
-
-    ``r`` runs from 0 to ``count``: replicate 0 carries the full-sample
-    weight ``WGTP``, so full and replicate estimates come from one pass. A
-    missing list or element counts as weight 0.
-    """
-    r = F.explode(F.sequence(F.lit(0), F.lit(count))).alias("r")
-    expanded = df.select("*", r)
-    w_r = F.when(F.col("r") == 0, F.col("WGTP")).otherwise(
-        F.coalesce(F.try_element_at(F.col(weights), F.col("r")), F.lit(0).cast("bigint"))
-    )
-    return expanded.withColumn("w_r", w_r).drop(weights)
-
-
-def sdr_se(estimate: Column, replicate_estimate: Column) -> Column:
-    """Aggregate: successive-difference standard error from replicate estimates.
-
-    Replicates whose estimate is null are skipped; the result is null when
-    the full estimate is null.
-    """
-    dev = F.pow(replicate_estimate - estimate, F.lit(2.0))
-    return F.when(estimate.isNull(), F.lit(None).cast("double")).otherwise(
-        F.sqrt(F.lit(SDR_FACTOR) * F.coalesce(F.sum(dev), F.lit(0.0)))
-    )
+def cost_means(households: DataFrame, replicates: DataFrame, keys: Sequence[str], missing: Column) -> DataFrame:
+    """Per ``keys`` the seven means with the full and every replicate weight, as lists."""
+    lists = replicates.select(*HOUSEHOLD_KEY, "WGTP_REP", F.xxhash64("SERIALNO").alias("listed"))
+    rows = households.join(lists, list(HOUSEHOLD_KEY), "left")
+    return replicate_means(rows, keys, dict(MEANS), "WGTP", "WGTP_REP", missing, F.col("listed"))
 
 
 def cost_standard_errors(households: DataFrame, replicates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Mean value and mean running cost per ``keys``, with replicate standard errors.
 
-    One aggregation per (key, replicate) yields the full estimate
-    (replicate 0) and the 80 replicate estimates; the full estimate is then
-    spread over the key's 81 rows by a window and the squared deviations are
-    summed.
-    """
-    with_reps = households.join(replicates.select(*HOUSEHOLD_KEY, "WGTP_REP"), list(HOUSEHOLD_KEY), "left")
-    per_r = replicate_rows(with_reps).groupBy(*keys, "r").agg(
-        *[weighted_mean(src, "w_r").alias(name) for name, src in MEANS]
-    )
-    per_r = per_r.withColumn("avg_total", row_total(TOTAL_TERMS))
-    per_key = Window.partitionBy(*keys)
-    per_r = per_r.withColumns(
-        {
-            "full_val": F.max(F.when(F.col("r") == 0, F.col("avg_val"))).over(per_key),
-            "full_total": F.max(F.when(F.col("r") == 0, F.col("avg_total"))).over(per_key),
-        }
-    )
-    se = per_r.where(F.col("r") > 0).groupBy(*keys, "full_val", "full_total").agg(
-        sdr_se(F.col("full_val"), F.col("avg_val")).alias("se_val"),
-        sdr_se(F.col("full_total"), F.col("avg_total")).alias("se_total"),
-    )
-    return se.select(
-        *keys, F.col("full_val").alias("avg_val"), "se_val", F.col("full_total").alias("avg_total"), "se_total"
-    )
-
-
-def replicate_totals(classified: DataFrame, replicates: DataFrame) -> DataFrame:
-    """Weights per area, age band and replicate ``r``: of all persons and of those living with parents.
-
-    Replicate 0 carries ``PWGTP``; a person without a replicate weight keeps
-    ``PWGTP`` there. ``low`` and ``high`` are the lowest and highest household
-    hash among persons with replicate weights: they differ if there are two.
+    A household without a replicate weight counts as 0 there. Replicates
+    without an estimate are skipped; without any, the error is 0.
     """
-    lists = replicates.select(*PERSON_KEY, "PWGTP_REP", F.xxhash64("SERIALNO").alias("household"))
-    rows = classified.join(lists.dropDuplicates(list(PERSON_KEY)), list(PERSON_KEY), "left")
-    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(REPLICATE_COUNT))).alias("r"))
-    own = F.when(F.col("r") > 0, F.try_element_at("PWGTP_REP", F.greatest("r", F.lit(1))))
-    rows = rows.withColumn("w", F.coalesce(own, F.col("PWGTP")))
-    return rows.groupBy("STATE", "PUMA", "age_group", "r").agg(
-        F.coalesce(F.sum("w"), F.lit(0)).alias("pop"),
-        F.coalesce(F.sum(F.when(F.col("status") == LIVES, F.col("w"))), F.lit(0)).alias("lives"),
-        F.min("household").alias("low"),
-        F.max("household").alias("high"),
-    )
-
-
-def share_standard_errors(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Living-with-parents share per ``keys`` and age band with its replicate standard error.
-
-    Sums ``totals`` (:func:`replicate_totals`) up to ``keys`` first. Replicates
-    without weight are skipped. The error is null where it can't be estimated:
-    without a replicate, without weight, or with fewer than two households that
-    have replicate weights.
-    """
-    band = [*keys, "age_group"]
-    per_r = totals.groupBy(*band, "r").agg(
-        F.sum("pop").alias("pop"), F.sum("lives").alias("lives"), F.min("low").alias("low"), F.max("high").alias("high")
-    )
-    share = F.try_divide(F.col("lives").cast("double"), F.col("pop").cast("double"))
-    full = F.max(F.when(F.col("r") == 0, share)).over(Window.partitionBy(*band))
-    per_r = per_r.withColumns({"share": share, "full": full})
-    spread = F.sum(F.when(F.col("r") > 0, F.pow(F.col("share") - F.col("full"), F.lit(2.0))))
-    errors = per_r.groupBy(*band).agg(
-        F.coalesce(F.max("full"), F.lit(0.0)).alias(LIVES),
-        F.when(F.min("low") < F.max("high"), F.sqrt(F.lit(SDR_FACTOR) * spread)).alias("se"),
-    )
-    return errors.select(*band, LIVES, "se")
+    found = cost_means(households, replicates, keys, F.lit(0))
+    found = found.withColumn("avg_total", combined(TOTAL_TERMS, row_total))
+    errors = {}
+    for x in ("val", "total"):
+        errors[f"se_{x}"] = F.when(full_estimate(f"avg_{x}").isNotNull(), F.coalesce(sdr_error(f"avg_{x}"), F.lit(0.0)))
+    found = found.withColumns(errors)
+    return found.select(*keys, *(c for x in ("val", "total") for c in (full_estimate(f"avg_{x}").alias(f"avg_{x}"), f"se_{x}")))
 
 
 def pooled_cost_errors(households: DataFrame, replicates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -159,25 +75,31 @@ def pooled_cost_errors(households: DataFrame, replicates: DataFrame, keys: Seque
     null where it can't be estimated: without an estimate, without a replicate,
     or with fewer than two households that have replicate weights.
     """
-    names = [*[name for name, _ in MEANS], "avg_total"]
-    lists = replicates.select(*HOUSEHOLD_KEY, "WGTP_REP", F.xxhash64("SERIALNO").alias("listed"))
-    rows = households.join(lists, list(HOUSEHOLD_KEY), "left")
-    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(REPLICATE_COUNT))).alias("r"))
-    own = F.when(F.col("r") > 0, F.try_element_at("WGTP_REP", F.greatest("r", F.lit(1))))
-    per_r = rows.withColumn("w", F.coalesce(own, F.col("WGTP"))).groupBy(*keys, "r").agg(
-        *[weighted_mean(src, "w").alias(name) for name, src in MEANS],
-        F.min("listed").alias("low"),
-        F.max("listed").alias("high"),
-    )
-    known = (F.col("r") == 0) | F.coalesce(*TOTAL_TERMS).isNotNull()
-    per_r = per_r.withColumn("avg_total", F.when(known, row_total(TOTAL_TERMS)))
-    full = {f"full_{n}": F.max(F.when(F.col("r") == 0, F.col(n))).over(Window.partitionBy(*keys)) for n in names}
-    columns = []
-    for n in names:
-        spread = F.sum(F.when(F.col("r") > 0, F.pow(F.col(n) - F.col(f"full_{n}"), F.lit(2.0))))
-        error = F.when(F.min("low") < F.max("high"), F.sqrt(F.lit(SDR_FACTOR) * spread))
-        columns += [F.max(f"full_{n}").alias(n), error.alias(n.replace("avg_", "se_"))]
-    return per_r.withColumns(full).groupBy(*keys).agg(*columns)
+    found = cost_means(households, replicates, keys, F.col("WGTP"))
+    total = combined(TOTAL_TERMS, lambda terms: F.when(F.coalesce(*terms).isNotNull(), row_total(terms)))
+    # The full total is 0 without any cost, a replicate's is null.
+    full = F.array(row_total([full_estimate(t) for t in TOTAL_TERMS]))
+    found = found.withColumn("avg_total", F.concat(full, F.slice(total, 2, REPLICATE_COUNT)))
+    errors = {name: name.replace("avg_", "se_") for name in (*dict(MEANS), "avg_total")}
+    found = found.withColumns({error: F.when(F.col("several"), sdr_error(name)) for name, error in errors.items()})
+    return found.select(*keys, *(c for name, error in errors.items() for c in (full_estimate(name).alias(name), error)))
+
+
+def share_standard_errors(classified: DataFrame, replicates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Living-with-parents share per ``keys`` and age band with its replicate standard error.
+
+    A person without a replicate weight keeps ``PWGTP`` there, and replicates
+    without weight are skipped. The error is null where it can't be estimated:
+    without a replicate, without weight, or with fewer than two households that
+    have replicate weights.
+    """
+    lists = replicates.select(*PERSON_KEY, "PWGTP_REP", F.xxhash64("SERIALNO").alias("household"))
+    rows = classified.join(lists.dropDuplicates(list(PERSON_KEY)), list(PERSON_KEY), "left")
+    band, lives = [*keys, "age_group"], F.when(F.col("status") == LIVES, 1).otherwise(0)
+    found = replicate_means(rows, band, {LIVES: lives}, "PWGTP", "PWGTP_REP", F.col("PWGTP"), F.col("household"))
+    share = F.coalesce(full_estimate(LIVES), F.lit(0.0))
+    found = found.withColumn("se", F.when(F.col("several"), sdr_error(LIVES)))
+    return found.select(*band, share.alias(LIVES), "se")
 
 
 def changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -256,21 +178,21 @@ def housing_costs_standard_errors(
     return cost_standard_errors(households, replicates, ["STATE", "PUMA"])
 
 
-def _living_replicate_totals(spark: SparkSession, data_dir: str, survey: str, year: int) -> DataFrame:
+def _classified(spark: SparkSession, data_dir: str, survey: str, year: int) -> tuple[DataFrame, DataFrame]:
     persons = scoped_persons(read_persons(spark, data_dir), survey, year)
     replicates = read_person_replicates(spark, data_dir).where(release_filter(survey, year))
-    return replicate_totals(classify(persons, read_dictionary(spark, data_dir)), replicates)
+    return classify(persons, read_dictionary(spark, data_dir)), replicates
 
 
 def living_standard_errors(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
     """Per-area living-with-parents shares with replicate-weight standard errors."""
-    return share_standard_errors(_living_replicate_totals(spark, data_dir, survey, year), ["STATE", "PUMA"])
+    return share_standard_errors(*_classified(spark, data_dir, survey, year), ["STATE", "PUMA"])
 
 
 def living_by_state_standard_errors(
     spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023
 ) -> DataFrame:
     """Per-state living-with-parents shares with replicate-weight standard errors."""
-    totals = _living_replicate_totals(spark, data_dir, survey, year)
-    named = attach_names(totals, area_names(read_boundaries(spark, data_dir)))
-    return share_standard_errors(named, ["STATE_NAME", "STATE"])
+    persons, replicates = _classified(spark, data_dir, survey, year)
+    named = attach_names(persons, area_names(read_boundaries(spark, data_dir)))
+    return share_standard_errors(named, replicates, ["STATE_NAME", "STATE"])

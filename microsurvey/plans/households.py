@@ -271,7 +271,7 @@ def renter_gross_rent(spark: SparkSession, data_dir: str, survey: str = "acs1",
 def owner_cost_burden(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
     """Weighted share of owner households whose running costs exceed 30% of their income, per area."""
     owners = _first_members(spark, data_dir, survey, year, "HINCP").where(F.col("TEN").isin(*OWNER_TENURE))
-    owners = owners.where("HINCP is not null")
+    owners = owners.where((F.col("TYPEHUGQ") == "1") & F.col("HINCP").isNotNull())
     burdened = F.col("total") * 100 > F.col("HINCP") * BURDEN_PERCENT
     report = annual_costs(owners, "WGTP", "HINCP").groupBy("STATE", "PUMA").agg(
         weighted_count("WGTP").alias("owner_hh"), weighted_count(F.when(burdened, F.col("WGTP"))).alias("burdened_hh")

@@ -14,7 +14,7 @@ owners AS (
         coalesce(INSP, 0) + coalesce(TAXAMT, 0) + coalesce(CASE WHEN ELEP = 2 THEN 0 ELSE ELEP * 12 END, 0)
         + coalesce(CASE WHEN WATP = 2 THEN 0 ELSE WATP END, 0) + coalesce(CASE WHEN GASP = 3 THEN 0 ELSE GASP * 12 END, 0)
         + coalesce(CASE WHEN FULP = 2 THEN 0 ELSE FULP END, 0) AS total
-    FROM households WHERE TEN IN ('1', '2') AND HINCP IS NOT NULL
+    FROM households WHERE TYPEHUGQ = '1' AND TEN IN ('1', '2') AND HINCP IS NOT NULL
 ),
 sums AS (
     SELECT STATE, PUMA, CAST(coalesce(sum(WGTP), 0) AS BIGINT) AS owner_hh,

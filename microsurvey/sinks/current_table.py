@@ -1,16 +1,20 @@
 """A stored current-person table kept up to date delivery by delivery.
 
-``<store>/rows`` holds, for every release, one row per person key
-``(survey, year, SERIALNO, SPORDER)``; ``<store>/log`` names the deliveries that
-each commit applied. A commit merges deliveries into the stored rows of the
-releases they touch, writes these under a new commit number, and then writes its
-log as a single file. Only commits with a log are read, so a delivery and the
-record of it take effect together. A job that was stopped anywhere can simply be
-started again: it skips what is in the log and replaces the rows of a commit
-that has none.
+``<store>/rows`` holds the rows that each commit wrote, ``<store>/log`` the
+deliveries that it applied. What a commit writes of a release is either whole,
+one row per person key ``(survey, year, SERIALNO, SPORDER)``, or only what the new
+deliveries hold. Readers take the newest whole rows and everything after them,
+and keep the latest version of each person. So a small delivery leaves the rows
+that are there alone; a release is written whole again once the deliveries since
+the last time hold more than a tenth of it.
+
+The log of a commit is a single file, written last. Only commits with a log are
+read, so a delivery and the record of it take effect together. A job that was
+stopped anywhere can simply be started again: it skips what is in the log and
+replaces the rows of a commit that has none.
 
 A store takes one writer at a time. Earlier commits stay, so open readers keep
-working; what is older than the newest commit of a release may be removed.
+working; what is older than the newest whole rows of a release may be removed.
 """
 
 from __future__ import annotations
@@ -19,28 +23,29 @@ from collections.abc import Iterable, Iterator
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from microsurvey.operators.current import current_rows
-from microsurvey.operators.joins import MAX_BROADCAST_CODES, bounded_broadcast
+from microsurvey.operators.joins import MAX_BROADCAST_CODES, bounded_broadcast, fits
 from microsurvey.session import materialize
-from microsurvey.sources.schemas import PERSONS, RELEASE
+from microsurvey.sources.schemas import PERSON_KEY, PERSONS, RELEASE
 from microsurvey.sources.tables import within_releases
 
-ROWS, LOG, COMMIT = "rows", "log", "commit"
+ROWS, LOG, COMMIT, WHOLE = "rows", "log", "commit", "whole"
 DELIVERY = (*RELEASE, "batch_id")
-ROWS_SCHEMA = T.StructType([*PERSONS.fields, T.StructField(COMMIT, T.IntegerType())])
-LOG_SCHEMA = "survey string, year int, batch_id bigint, rows bigint, commit int"
+ROWS_SCHEMA = T.StructType([*PERSONS.fields, T.StructField(COMMIT, T.IntegerType()), T.StructField(WHOLE, T.BooleanType())])
+LOG_SCHEMA = "survey string, year int, batch_id bigint, rows bigint, whole boolean, commit int"
 
-# Delivered rows per commit. Each commit rewrites the releases it touches, so a
-# backlog is worked off in few large ones; the stored rows end up the same.
+# Delivered rows per commit: a backlog is worked off in few large ones; the current rows end up the same.
 ROWS_PER_COMMIT = 1_000_000_000
+# Delivered rows since a release was last written whole, as a share of those before, that have it written whole again.
+REWRITE_SHARE = 0.1
 
 
 def read_log(spark: SparkSession, store: str) -> DataFrame:
-    """Deliveries applied so far, with the rows each had and the commit that applied it."""
+    """Deliveries applied so far, with the rows each had, the commit that applied it and whether it wrote the whole release."""
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(f"{store}/{LOG}")
     except AnalysisException:
@@ -49,14 +54,24 @@ def read_log(spark: SparkSession, store: str) -> DataFrame:
 
 def read_current(spark: SparkSession, store: str, releases: DataFrame | None = None) -> DataFrame:
     """The current person table, of every release or of those in ``releases``."""
-    newest = read_log(spark, store).groupBy(*RELEASE).agg(F.max(COMMIT).alias(COMMIT))
+    log = read_log(spark, store)
     if releases is not None:
-        newest = newest.join(releases.select(*RELEASE).distinct(), list(RELEASE), "left_semi")
+        log = log.join(releases.select(*RELEASE).distinct(), list(RELEASE), "left_semi")
+    newest = F.max(F.when(F.col(WHOLE), F.col(COMMIT))).over(Window.partitionBy(*RELEASE))
+    parts = log.withColumn("newest", newest).where(F.col(COMMIT) >= F.col("newest")).select(*RELEASE, COMMIT, WHOLE).distinct()
     try:
-        rows = spark.read.schema(ROWS_SCHEMA).parquet(f"{store}/{ROWS}")
+        rows = within_releases(spark.read.schema(ROWS_SCHEMA).parquet(f"{store}/{ROWS}"), parts, (*RELEASE, COMMIT))
     except AnalysisException:
         return spark.createDataFrame([], PERSONS)
-    return within_releases(rows, newest, (*RELEASE, COMMIT)).select(*PERSONS.fieldNames())
+    whole, later = (rows.where(F.col(WHOLE) == kind).select(*PERSONS.fieldNames()) for kind in (True, False))
+    if parts.where(~F.col(WHOLE)).isEmpty():
+        return whole
+    if not fits(later, MAX_BROADCAST_CODES):
+        return current_rows(whole.unionByName(later))
+    # Only persons that were delivered again are compared; the others are read as they are.
+    again = F.broadcast(later.select(*PERSON_KEY).distinct())
+    compared = whole.join(again, list(PERSON_KEY), "left_semi").unionByName(later)
+    return whole.join(again, list(PERSON_KEY), "left_anti").unionByName(current_rows(compared))
 
 
 def spans(days: Iterable[tuple[date, int]], rows_per_commit: int) -> Iterator[tuple[date, date]]:
@@ -71,16 +86,30 @@ def spans(days: Iterable[tuple[date, int]], rows_per_commit: int) -> Iterator[tu
         yield first, last
 
 
+def written_whole(log: DataFrame, due: DataFrame) -> DataFrame:
+    """The releases of ``due``, and whether applying it writes them whole."""
+    last = F.max(F.when(F.col(WHOLE), F.col(COMMIT))).over(Window.partitionBy(*RELEASE))
+    known = log.withColumn("later", F.col(COMMIT) > last).select(*RELEASE, "rows", "later")
+    rows = known.unionByName(due.select(*RELEASE, "rows", F.lit(None).cast("boolean").alias("later")))
+    before, since = F.sum(F.when(~F.col("later"), F.col("rows"))), F.sum(F.when(F.coalesce("later", F.lit(True)), F.col("rows")))
+    found = rows.groupBy(*RELEASE).agg(F.coalesce(since > before * REWRITE_SHARE, F.lit(True)).alias(WHOLE))
+    return found.join(due.select(*RELEASE).distinct(), list(RELEASE), "left_semi")
+
+
 def commit(persons: DataFrame, due: DataFrame, store: str) -> None:
-    """Merge the deliveries ``due`` into the store and record them."""
+    """Add the deliveries ``due`` to the store and record them."""
     spark = persons.sparkSession
-    number = (read_log(spark, store).agg(F.max(COMMIT)).first()[0] or 0) + 1
+    log = read_log(spark, store)
+    number = (log.agg(F.max(COMMIT)).first()[0] or 0) + 1
+    releases = F.broadcast(materialize(written_whole(log, due)))  # a row for each release
     keys = bounded_broadcast(due.select(*DELIVERY), MAX_BROADCAST_CODES)
     delivered = persons.join(keys, list(DELIVERY), "left_semi").select(*PERSONS.fieldNames())
-    merged = current_rows(read_current(spark, store, due).unionByName(delivered))
-    merged.write.mode("overwrite").partitionBy(*RELEASE).parquet(f"{store}/{ROWS}/{COMMIT}={number}")
+    stored = read_current(spark, store, releases.where(WHOLE))
+    merged = current_rows(stored.unionByName(delivered)).join(releases, list(RELEASE))
+    merged.write.mode("overwrite").partitionBy(WHOLE, *RELEASE).parquet(f"{store}/{ROWS}/{COMMIT}={number}")
     # One small file, which appears as a whole or not at all.
-    due.select(*DELIVERY, "rows").coalesce(1).write.mode("overwrite").parquet(f"{store}/{LOG}/{COMMIT}={number}")
+    record = due.select(*DELIVERY, "rows").join(releases, list(RELEASE))
+    record.coalesce(1).write.mode("overwrite").parquet(f"{store}/{LOG}/{COMMIT}={number}")
 
 
 def apply_deliveries(persons: DataFrame, store: str, rows_per_commit: int = ROWS_PER_COMMIT) -> DataFrame:

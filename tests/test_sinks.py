@@ -6,6 +6,7 @@ import tempfile
 from datetime import datetime
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from microsurvey.operators.geography import NAD83, crs_of
 from microsurvey.sinks.current_table import apply_deliveries, read_current, read_log
@@ -72,7 +73,7 @@ def test_each_delivery_is_applied_once_in_order(spark):
     assert _ages(current) == CURRENT and current.columns == PERSONS.fieldNames()
     log = sorted((r["commit"], r.batch_id, r["rows"]) for r in read_log(spark, store).collect())
     assert log == [(1, 1, 2), (2, 3, 2), (3, 2, 2)]
-    assert _ages(spark.read.parquet(f"{store}/rows/commit=3")) == CURRENT  # one stored row per person
+    assert _ages(spark.read.parquet(f"{store}/rows/commit=3/whole=true")) == CURRENT  # one stored row per person
     assert _ages(apply_deliveries(persons, store)) == CURRENT
     assert read_log(spark, store).count() == 3  # nothing was left to apply
 
@@ -80,7 +81,7 @@ def test_each_delivery_is_applied_once_in_order(spark):
 def test_a_commit_stopped_before_its_log_is_replaced(spark):
     persons, store = _deliveries(spark), tempfile.mkdtemp(prefix="store-")
     apply_deliveries(persons.where("batch_id = 1"), store)
-    persons.where("batch_id = 2").drop("survey", "year").write.parquet(f"{store}/rows/commit=2/survey=acs1/year=2023")
+    persons.where("batch_id = 2").drop("survey", "year").write.parquet(f"{store}/rows/commit=2/whole=false/survey=acs1/year=2023")
     assert _ages(read_current(spark, store)) == [("a", 30)]
     assert _ages(apply_deliveries(persons, store)) == CURRENT
 
@@ -91,6 +92,25 @@ def test_a_delivery_that_has_grown_is_applied_again(spark):
     assert _ages(apply_deliveries(persons, store)) == CURRENT
 
 
+def test_small_deliveries_leave_stored_rows_alone(spark):
+    store = tempfile.mkdtemp(prefix="store-")
+    # Made-up deliveries: a large one, then corrections, new persons and an outdated row.
+    rows = [_row(f"h{i}", 1, 1, datetime(2023, 1, 1), 30) for i in range(60)]
+    rows += [_row("h1", 1, 2, datetime(2023, 2, 1), 31), _row("x", 1, 2, datetime(2023, 2, 1), 5)]
+    rows += [_row("h1", 1, 3, datetime(2023, 3, 1), 32), _row("h2", 1, 3, datetime(2022, 3, 1), 99)]
+    rows += [_row(f"y{i}", 1, 4, datetime(2023, 4, 1), 40) for i in range(9)]
+    persons = spark.createDataFrame(rows, PERSONS)
+    expected = {f"h{i}": 30 for i in range(60)}
+    for batch, more in ((1, {}), (2, {"h1": 31, "x": 5}), (3, {"h1": 32}), (4, {f"y{i}": 40 for i in range(9)})):
+        current = apply_deliveries(persons.where(F.col("batch_id") <= batch), store, rows_per_commit=1)
+        expected |= more
+        assert dict(_ages(current)) == expected and current.count() == len(expected)
+        number = max(r["commit"] for r in read_log(spark, store).collect())
+        written = spark.read.parquet(f"{store}/rows").where(F.col("commit") == number)
+        assert written.count() == (len(expected) if batch in (1, 4) else 2)
+        assert {r.whole == "true" for r in written.select("whole").distinct().collect()} == {batch in (1, 4)}
+
+
 def test_ingest_keeps_bad_rows_as_delivered(spark):
     good = _row("a", 1, 1, datetime(2023, 1, 1), 30)
     bad = Row(**{**_row("b", 1, 7, datetime(2023, 1, 1), 120).asDict(), "STATE": ""})
