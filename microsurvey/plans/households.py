@@ -161,7 +161,7 @@ def persons_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every delivery into the stored current-person table and return it."""
     # The store's layout is part of its folder name, so a store written with
     # another layout is never mixed in.
-    store = output_path(spark, "persons_current", "by_commit", store_name(data_dir))
+    store = output_path(spark, "persons_current", "whole_and_later", store_name(data_dir))
     return apply_deliveries(read_persons(spark, data_dir), store)
 
 
@@ -172,7 +172,7 @@ def persons_incremental_merge(
 
     May be stopped at any time and run again: deliveries already applied are skipped.
     """
-    store = output_path(spark, "persons_incremental_merge", "by_commit", store_name(data_dir))
+    store = output_path(spark, "persons_incremental_merge", "whole_and_later", store_name(data_dir))
     return apply_deliveries(read_persons(spark, data_dir), store, rows_per_commit).select(*MERGED_COLUMNS)
 
 
@@ -256,10 +256,14 @@ def _first_members(spark: SparkSession, data_dir: str, survey: str, year: int, *
     return first_member(current_rows(read_persons(spark, data_dir).select(*columns).where(release_filter(survey, year))))
 
 
+def renter_households(spark: SparkSession, data_dir: str, survey: str, year: int) -> DataFrame:
+    """First members of the households that pay rent."""
+    return _first_members(spark, data_dir, survey, year, "GRNTP", "GRPIP").where(F.col("TEN") == RENTED)
+
+
 def renter_gross_rent(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
     """Weighted mean gross rent, and rent as a share of income, of renter households per area."""
-    renters = _first_members(spark, data_dir, survey, year, "GRNTP", "GRPIP").where(F.col("TEN") == RENTED)
-    report = renters.groupBy("STATE", "PUMA").agg(
+    report = renter_households(spark, data_dir, survey, year).groupBy("STATE", "PUMA").agg(
         weighted_count("WGTP").alias("renter_hh"),
         weighted_mean("GRNTP", "WGTP").alias("avg_rent"),
         weighted_mean("GRPIP", "WGTP").alias("avg_rent_pct"),

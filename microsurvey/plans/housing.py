@@ -80,7 +80,7 @@ PUBLISHED = datetime(2024, 12, 1, tzinfo=timezone.utc)
 
 REPORT_COLUMNS = ("STATE", "STATE_NAME", "PUMA", "PUMA_NAME", "sf_hh", *(m for m, _ in MEANS), "avg_total")
 
-_NEEDED = (
+NEEDED = (
     "survey", "year", "SERIALNO", "SPORDER", "STATE", "PUMA", "TEN", "BLD", "WGTP",
     "VALP", "INSP", "TAXAMT", "ELEP", "GASP", "WATP", "FULP", "delivered_at", "batch_id",
 )
@@ -117,7 +117,7 @@ def owner_households(
     scope: Column = release_filter(survey, year)
     if years is not None:
         scope = scope & F.col("year").isin([int(y) for y in years])
-    current = current_rows(persons.select(*_NEEDED).where(scope))
+    current = current_rows(persons.select(*NEEDED).where(scope))
     return owner_households_of(current, one_family_codes(dictionary)).where(geography_filter(states, areas))
 
 

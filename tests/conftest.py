@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
-from datetime import datetime
+from datetime import date, datetime
 
 import duckdb
 import pandas as pd
@@ -70,6 +70,8 @@ def _plain(v):
         return v.to_pydatetime()
     if isinstance(v, datetime) and v.tzinfo is not None:
         return (v - v.utcoffset()).replace(tzinfo=None)
+    if isinstance(v, date) and not isinstance(v, datetime):
+        return datetime(v.year, v.month, v.day)
     if isinstance(v, (bytearray, memoryview)):
         return bytes(v)
     if hasattr(v, "tolist") and not isinstance(v, (int, float)):
