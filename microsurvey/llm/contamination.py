@@ -33,6 +33,8 @@ EXCERPT = 50
 BLOCK_CHARS = 2_000_000
 # Documents are searched in overlapping pieces of this many characters.
 PIECE = 1 << 14
+# Longer items are looked for in overlapping windows of this many characters.
+WINDOW = 4096
 # Hash bits by which q-grams are looked up; the few that agree in these alone are sorted out by the alignment.
 BITS = 22
 
@@ -120,11 +122,18 @@ def locate(item: str, text: str, diagonal: int, edits: int) -> tuple[int, int, i
     return distance, begin + max(end - length, 0), begin + end
 
 
+def windows(text: str) -> list[str]:
+    """The text, or overlapping parts of a long one that together hold all its excerpts."""
+    if len(text) <= WINDOW:
+        return [text]
+    return [text[at : at + WINDOW] for at in range(0, len(text) - EXCERPT, WINDOW - EXCERPT)]
+
+
 class Index:
     """The q-grams of a block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(item_id, text) for item_id, text in items if len(text) >= MIN_CHARS]
+        self.items = [(item_id, part) for item_id, text in items if len(text) >= MIN_CHARS for part in windows(text)]
         grams = [qgrams(text) for _, text in self.items]
         slots = np.concatenate([*grams, np.zeros(0, np.uint64)]) >> np.uint64(64 - BITS)
         order = np.argsort(slots, kind="stable")
@@ -232,9 +241,10 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     One row for each document and item it contains, with the closest passage;
     places count characters of the normalized text. A passage is the whole item
     or, where that doesn't occur, any ``EXCERPT`` characters of it, each within
-    ``MAX_EDIT_SHARE`` edits for each of its characters. Null or short
-    items are found nowhere and null texts hold none. Items of equal text are
-    reported each; repeated documents give repeated rows.
+    ``MAX_EDIT_SHARE`` edits for each of its characters. Of items longer than
+    ``WINDOW`` parts of that length count as whole. Null or short items are
+    found nowhere and null texts hold none. Items of equal text are reported
+    each; repeated documents give repeated rows.
     """
 
     def passes(shared: Broadcast) -> DataFrame:

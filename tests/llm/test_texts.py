@@ -208,3 +208,16 @@ def test_any_number_of_patterns_is_scored(spark, monkeypatch):
     table = personal.learn_patterns(documents)
     assert [tuple(r) for r in table.collect()] == [("call me", "phone")]
     assert sorted(map(str, personal.find_personal_data(documents, table).collect())) == expected
+
+
+def test_long_benchmark_items_are_found_in_windows():
+    """A made-up item longer than a window: excerpts from everywhere in it, also across the windows' edges."""
+    item = " ".join(f"{w}{i}" for i in range(900) for w in ("ka", "lo"))
+    index = contamination.Index([(1, item)])
+    assert index.overlap <= 2 * contamination.WINDOW + contamination.Q
+    for at in range(0, len(item) - 60, 997):
+        assert [found[0] for found in index.find(f"{'other words ' * 9}{item[at : at + 60]}{' and more' * 9}")] == [1]
+    edge = contamination.WINDOW - contamination.EXCERPT // 2
+    assert index.find(item[edge : edge + contamination.EXCERPT])
+    assert index.find(item[-contamination.EXCERPT :])
+    assert not index.find("other words " * 500)
