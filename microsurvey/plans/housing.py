@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microsurvey.functions.recode import annualize_cost, recode_sentinel, row_total
+from microsurvey.functions.wkb import wkb_summary
 from microsurvey.operators.current import current_rows, first_member
 from microsurvey.operators.decode import checked_label_codes, keep_codes
 from microsurvey.operators.estimate import exact_sum, weighted_count, weighted_mean
@@ -39,7 +40,8 @@ from microsurvey.operators.geography import (
     state_names,
 )
 from microsurvey.operators.joins import MAX_BROADCAST_AREAS, bounded_broadcast
-from microsurvey.session import output_path
+from microsurvey.session import materialize, output_path
+from microsurvey.sinks.map_layer import read_layer, write_layer
 from microsurvey.sinks.writers import write_csv, write_report, write_spatial
 from microsurvey.sources.tables import (
     geography_filter,
@@ -269,6 +271,17 @@ def housing_costs_spatial(spark: SparkSession, data_dir: str, survey: str = "acs
     return write_spatial(layer, output_path(spark, "housing_costs_spatial", f"{survey}_{year}"))
 
 
+def housing_costs_map_layer(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
+    """Housing cost report with each area's shape as a layer for desktop GIS programs, read back from its files."""
+    boundaries = read_boundaries(spark, data_dir)
+    report = housing_costs_report(read_persons(spark, data_dir), read_dictionary(spark, data_dir), boundaries, survey, year)
+    layer = materialize(attach_geometry(report, area_shapes(boundaries)).select(*REPORT_COLUMNS, "geometry"))
+    path = output_path(spark, "housing_costs_map_layer", f"{survey}_{year}", "housing_costs")
+    write_layer(layer, path)
+    found = read_layer(spark, path, layer.schema)
+    return found.select(*REPORT_COLUMNS, wkb_summary("geometry")["vertices"].alias("vertices"), "geometry")
+
+
 def housing_costs_for_states(
     spark: SparkSession,
     data_dir: str,

@@ -30,6 +30,7 @@ from microsurvey.operators.geography import area_names, area_shapes, attach_geom
 from microsurvey.plans.households import RENTED
 from microsurvey.plans.housing import OWNER_TENURE
 from microsurvey.session import materialize, output_path
+from microsurvey.sinks.workbook import read_sheet, write_workbook
 from microsurvey.sinks.writers import write_bundle, write_spatial
 from microsurvey.sources.tables import (
     geography_filter,
@@ -265,6 +266,15 @@ def living_report_bundle(spark: SparkSession, data_dir: str, survey: str = "acs1
     return write_levels(_area_totals_job(spark, data_dir, survey, year), output_path(spark, "living_report_bundle"))
 
 
+def living_report_workbook(spark: SparkSession, data_dir: str, survey: str = "acs1", year: int = 2023) -> DataFrame:
+    """Write the area, state and national reports as sheets of one workbook; return them read back from it."""
+    totals = materialize(_area_totals_job(spark, data_dir, survey, year))
+    reports = dict(zip(BUNDLE_NAMES, (puma_report(totals), state_report(totals), national_report(totals))))
+    path = output_path(spark, "living_report_workbook", f"{survey}_{year}.xlsx")
+    write_workbook(reports, path)
+    return bundle_union({name: read_sheet(spark, path, i, df.schema) for i, (name, df) in enumerate(reports.items(), 1)})
+
+
 def living_reports_for_region(
     spark: SparkSession,
     data_dir: str,

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from microsurvey.operators.current import current_rows_where
-from microsurvey.plans import catalogue, households, housing, living, quality
+from microsurvey.plans import catalogue, estimates, households, housing, living, quality
 from microsurvey.sinks.current_table import apply_deliveries, read_current
 from microsurvey.sources.tables import read_boundaries, read_dictionary, read_persons
 from microsurvey.streaming import incremental
@@ -37,6 +37,11 @@ def test_housing_plan(spark, small_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_replicates_add_no_rows(spark, small_dir):
+    for job in (estimates.housing_costs_standard_errors, estimates.living_standard_errors):
+        assert "Generate" not in plan_of(job(spark, small_dir))
+
+
 def test_extract_pushes_state_and_variable_filters(spark, small_dir):
     plan = plan_of(catalogue.microdata_extract(spark, small_dir))
     assert "In(STATE, [06,48])" in plan
