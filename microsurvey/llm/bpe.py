@@ -35,7 +35,7 @@ WORD_END = "</w>"
 END = "Ā"
 NEVER = 1 << 60
 # Pieces whose ids a worker remembers before it starts over.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 # str.split() also splits at these, which are not white space to the vocabulary.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 

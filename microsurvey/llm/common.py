@@ -13,6 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from microsurvey.session import ensure_checkpoint_dir, table_path
 
+# Rows whose values and results a task holds as Python objects at a time.
+SLICE = 250
+# Bytes of rows that Spark hands to a task's Python worker at a time, unless the session has its own limit.
+BATCH_BYTES = 4 << 20
+BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The intermediates written inside each open call of ``settled``.
 _written: list[list[str]] = []
 
@@ -54,6 +59,14 @@ def settled(make: Callable[[], DataFrame]) -> DataFrame:
     return result
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows; from now on the session hands rows to Python in batches of limited size, as texts can be long."""
+    session = rows.sparkSession.conf
+    if session.get(BATCH_CONF, None) is None:
+        session.set(BATCH_CONF, str(BATCH_BYTES))
+    return rows
+
+
 def map_texts(rows: DataFrame, schema: str, start: Callable[[], Callable[..., tuple]]) -> DataFrame:
     """Apply a function to every row, in Arrow batches.
 
@@ -66,13 +79,14 @@ def map_texts(rows: DataFrame, schema: str, start: Callable[[], Callable[..., tu
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = start()
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
                 made = [one(*row) for row in zip(*(c.to_pylist() for c in part.columns))]
                 columns = zip(*made)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
+        pa.default_memory_pool().release_unused()
 
-    return rows.mapInArrow(run, schema)
+    return in_small_batches(rows).mapInArrow(run, schema)
 
 
 def keep_rows(rows: DataFrame, columns: tuple[str, ...], start: Callable[[], Callable[..., bool]]) -> DataFrame:
@@ -84,10 +98,13 @@ def keep_rows(rows: DataFrame, columns: tuple[str, ...], start: Callable[[], Cal
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = start()
         for batch in batches:
-            values = zip(*(batch.column(c).to_pylist() for c in columns))
-            yield batch.filter(pa.array([one(*v) for v in values], pa.bool_()))
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
+                values = zip(*(part.column(c).to_pylist() for c in columns))
+                yield part.filter(pa.array([one(*v) for v in values], pa.bool_()))
+        pa.default_memory_pool().release_unused()
 
-    return rows.mapInArrow(run, rows.schema)
+    return in_small_batches(rows).mapInArrow(run, rows.schema)
 
 
 def sample_of(rows: DataFrame, key: str, share: Column | float) -> DataFrame:
