@@ -26,11 +26,11 @@ from microsurvey.operators.joins import bounded_broadcast
 
 SHINGLE = 5
 PERCENT = 80
-# Five slots to a band; two documents of similarity 0.8 share none of the 48 bands once in 180 million times.
-SLOTS, BANDS, ROWS = 241, 48, 5
+# Five slots to a band; two documents of similarity 0.8 share none of the 36 bands once in 1.6 million times.
+SLOTS, BANDS, ROWS = 181, 36, 5
 # Shingles compared in one task at a time.
 BLOCK_SHINGLES = 400_000
-# A band that many documents share is dealt out to this many tasks.
+# The documents of a band that are compared further are dealt out to this many tasks.
 SPREAD = 16
 # Up to this many ids of documents that share a bucket go to every task, so that only the sets of these move.
 MAX_BROADCAST_IDS = 2_000_000
@@ -175,9 +175,7 @@ def find_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent:
 
     bands = sets.select("doc_id", "bands").join(distinct.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")
-    shared = shared.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    buckets = stored(bands.withColumn("part", part).join(shared, ["band", "part"]))
+    buckets = stored(bands.join(shared, "band"))
 
     pairs = buckets.where("doc_id <> first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")).distinct()
     members = bounded_broadcast(buckets.select("doc_id").distinct(), MAX_BROADCAST_IDS)
@@ -206,6 +204,7 @@ def find_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent:
         .groupBy("n", "members")  # the same documents often meet in several bands
         .agg(F.min("band").alias("band"))
     )
+    grouped = grouped.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
     parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
     chosen = grouped.select("band", "part", "doc_id", "component_id").join(open_buckets.select("band", parts), ["band", "part"], "left_semi")
     rows = stored(chosen.join(whole, "doc_id"))
