@@ -161,15 +161,15 @@ def find_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent:
         def one(doc_id: int, text: str | None) -> tuple:
             found = shingles(text or "", shingle)
             if not len(found):
-                return doc_id, 0, None, None, None, None
+                return doc_id, 0, None, None, None
             content = xxhash.xxh3_128_intdigest(found.tobytes())
             halves = np.array([content >> 64, content & (1 << 64) - 1], np.uint64).view(np.int64)
-            return doc_id, len(found), int(halves[0]), int(halves[1]), band_hashes(signature(found)), found.tobytes()
+            return doc_id, len(found), int(halves[0]), int(halves[1]), band_hashes(signature(found))
 
         return one
 
-    schema = "doc_id long, n_shingles long, content long, content_check long, bands array<long>, elements binary"
-    sets = stored(map_texts(documents.select("doc_id", "text"), schema, start))
+    texts = documents.select("doc_id", "text")
+    sets = stored(map_texts(texts, "doc_id long, n_shingles long, content long, content_check long, bands array<long>", start))
     content = ["content", "content_check"]
     distinct = stored(sets.where("n_shingles > 0").groupBy(*content).agg(F.min("doc_id").alias("doc_id")))
 
@@ -179,7 +179,17 @@ def find_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent:
 
     pairs = buckets.where("doc_id <> first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")).distinct()
     members = bounded_broadcast(buckets.select("doc_id").distinct(), MAX_BROADCAST_IDS)
-    whole = stored(sets.select("doc_id", "n_shingles", "elements").join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+    def start_whole():
+        def one(doc_id: int, text: str | None) -> tuple:
+            found = shingles(text or "", shingle)
+            return doc_id, len(found), found.tobytes()
+
+        return one
+
+    # Few documents share a bucket: their sets are made again from the texts, as all sets would take more room than the texts.
+    found_again = map_texts(texts.join(members, "doc_id", "left_semi"), "doc_id long, n_shingles long, elements binary", start_whole)
+    whole = stored(found_again.where("n_shingles > 0").dropDuplicates(["doc_id"]))
     for side in ("a", "b"):
         pairs = pairs.join(whole.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("elements").alias(f"set_{side}")), side)
 
@@ -207,11 +217,12 @@ def find_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent:
     grouped = grouped.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
     parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
     chosen = grouped.select("band", "part", "doc_id", "component_id").join(open_buckets.select("band", parts), ["band", "part"], "left_semi")
-    rows = stored(chosen.join(whole, "doc_id"))
+    rows = stored(chosen.join(whole.select("doc_id", "n_shingles"), "doc_id"))
     blocks = rows.groupBy("band").agg(F.ceil(F.sum("n_shingles") * 2 / BLOCK_SHINGLES).cast("int").alias("blocks"))
     rows = rows.join(blocks.select("*", parts), ["band", "part"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     rows = rows.withColumn("other", other).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    rows = rows.join(whole.select("doc_id", "elements"), "doc_id")
     more = rows.groupBy("band", "low", "high").applyInPandas(lambda part: links_between_groups(part, percent), "a long, b long")
     more = stored(more)
     if not more.isEmpty():
