@@ -96,6 +96,15 @@ def written_whole(log: DataFrame, due: DataFrame) -> DataFrame:
     return found.join(due.select(*RELEASE).distinct(), list(RELEASE), "left_semi")
 
 
+def log_record(due: DataFrame, releases: DataFrame) -> DataFrame:
+    """What the log holds of the deliveries ``due``, in one partition; ``releases`` tells which releases are written whole.
+
+    The partitions of ``due`` are brought together before the join, which takes
+    memory for each partition that it goes through.
+    """
+    return due.select(*DELIVERY, "rows").coalesce(1).join(F.broadcast(releases), list(RELEASE))
+
+
 def commit(persons: DataFrame, due: DataFrame, store: str) -> None:
     """Add the deliveries ``due`` to the store and record them."""
     spark = persons.sparkSession
@@ -108,8 +117,7 @@ def commit(persons: DataFrame, due: DataFrame, store: str) -> None:
     merged = current_rows(stored.unionByName(delivered)).join(releases, list(RELEASE))
     merged.write.mode("overwrite").partitionBy(WHOLE, *RELEASE).parquet(f"{store}/{ROWS}/{COMMIT}={number}")
     # One small file, which appears as a whole or not at all.
-    record = due.select(*DELIVERY, "rows").join(releases, list(RELEASE))
-    record.coalesce(1).write.mode("overwrite").parquet(f"{store}/{LOG}/{COMMIT}={number}")
+    log_record(due, releases).write.mode("overwrite").parquet(f"{store}/{LOG}/{COMMIT}={number}")
 
 
 def apply_deliveries(persons: DataFrame, store: str, rows_per_commit: int = ROWS_PER_COMMIT) -> DataFrame:

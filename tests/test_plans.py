@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from microsurvey.operators.current import current_rows_where
 from microsurvey.plans import catalogue, estimates, households, housing, living, quality
-from microsurvey.sinks.current_table import apply_deliveries, read_current
+from microsurvey.sinks.current_table import apply_deliveries, log_record, read_current
 from microsurvey.sources.tables import read_boundaries, read_dictionary, read_persons
 from microsurvey.streaming import incremental
 
@@ -93,6 +93,15 @@ def test_stored_rows_are_read_for_wanted_releases_only(spark, small_dir):
     assert "= acs1)" in scan and "= 2023)" in scan and "commit" in scan and "2022" not in scan
 
 
+def test_the_log_is_joined_in_one_partition(spark):
+    due = spark.createDataFrame([("acs1", 2023, i, 1) for i in range(40)], "survey string, year int, batch_id long, rows long")
+    releases = spark.createDataFrame([("acs1", 2023, True)], "survey string, year int, whole boolean")
+    record = log_record(due.repartition(40), releases)
+    plan = plan_of(record)
+    assert plan.index("BroadcastHashJoin") < plan.index("Coalesce")  # parents come first
+    assert record.rdd.getNumPartitions() == 1 and record.count() == 40
+
+
 def test_household_means_and_repeats_read_few_columns(spark, small_dir):
     for job, unused in ((quality.duplicate_rows_report, "AGEP"), (households.household_mean_age, "VALP")):
         plan = plan_of(job(spark, small_dir))
