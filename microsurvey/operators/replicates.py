@@ -7,7 +7,9 @@ neither rows nor shuffled data are multiplied by the number of replicates.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -22,6 +24,8 @@ SDR_FACTOR = 4.0 / REPLICATE_COUNT
 # Rows multiplied at a time, and rows after which a task sends on its sums: they fit 64 bits up to there.
 BLOCK_ROWS = 4096
 SUMMED_ROWS = 10_000_000
+# Sums that a task holds before it sends them on, over all its groups.
+HELD_SUMS = 4_000_000
 
 
 def all_weights(full: str, replicates: str, missing: Column) -> Column:
@@ -48,6 +52,15 @@ def means(sums: np.ndarray) -> list[float | None]:
     return [None if not weight else float(total) / float(weight) for total, weight in zip(*sums)]
 
 
+def widened(known: list | None, low: int | None, high: int | None, sums: np.ndarray) -> list:
+    """The bounds and sums of a group with those of more of its rows."""
+    if known is None:
+        return [low, high, sums.copy()]  # a part of a block would keep the whole block in memory
+    lows, highs = [v for v in (known[0], low) if v is not None], [v for v in (known[1], high) if v is not None]
+    known[2] += sums
+    return [min(lows, default=None), max(highs, default=None), known[2]]
+
+
 def replicate_means(
     rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str | Column], full: str, replicates: str, missing: Column, household: Column
 ) -> DataFrame:
@@ -71,13 +84,6 @@ def replicate_means(
     def plain(values: Iterable) -> tuple:
         return tuple(None if pd.isna(v) else v for v in values)
 
-    def widened(known: list | None, low, high, sums) -> list:
-        if known is None:
-            return [low, high, sums]
-        lows, highs = [v for v in (known[0], low) if v is not None], [v for v in (known[1], high) if v is not None]
-        known[2] += sums
-        return [min(lows, default=None), max(highs, default=None), known[2]]
-
     def sum_up(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def out() -> pd.DataFrame:
             return pd.DataFrame([(*k, low, high, sums.ravel()) for k, (low, high, sums) in found.items()], columns=partial.names).astype({"low": "Int64", "high": "Int64"})
@@ -92,24 +98,30 @@ def replicate_means(
                 for key, low, high, part in zip(groups[keys].itertuples(index=False), edges["low"], edges["high"], sums):
                     key = plain(key)
                     found[key] = widened(found.get(key), *plain((low, high)), part)
-            seen += len(batch)
-            if seen >= SUMMED_ROWS:
-                yield out()
-                found, seen = {}, 0
+                seen += len(block)
+                if seen >= SUMMED_ROWS or len(found) * math.prod(shape) >= HELD_SUMS:
+                    yield out()
+                    found, seen = {}, 0
         if found:
             yield out()
 
     def finish(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = {}
-        for batch in batches:
-            for *key, low, high, sums in batch.itertuples(index=False):
-                key = plain(key)
-                found[key] = widened(found.get(key), *plain((low, high)), sums.astype(object))  # whole numbers of any size
-        rows = [(*k, low is not None and low < high, *map(means, sums.reshape(shape))) for k, (low, high, sums) in found.items()]
-        if rows:
-            yield pd.DataFrame(rows, columns=final.names)
-
-    return prepared.mapInPandas(sum_up, partial).repartition(*keys).mapInPandas(finish, final)
+        def estimates() -> Iterator[tuple]:
+            parts = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+            for key, rows in groupby(parts, lambda row: plain(row[: len(keys)])):
+                known = None
+                for *_, low, high, sums in rows:
+                    known = widened(known, *plain((low, high)), sums.astype(object))  # whole numbers of any size
+                low, high, sums = known
+                yield *key, low is not None and low < high, *map(means, sums.reshape(shape))
+
+        found = estimates()
+        while some := list(islice(found, BLOCK_ROWS)):
+            yield pd.DataFrame(some, columns=final.names)
+
+    # Sorted, the sums of a group follow each other, so a task holds one group at a time.
+    sums = prepared.mapInPandas(sum_up, partial).repartition(*keys).sortWithinPartitions(*keys)
+    return sums.mapInPandas(finish, final)
 
 
 def full_estimate(estimates: str | Column) -> Column:

@@ -8,6 +8,7 @@ import random
 import struct
 from datetime import datetime
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from microsurvey.functions.recode import annualize_cost, band_by_range, classify_by_set, recode_sentinel, remove_first_match, row_total
 from microsurvey.functions.wkb import describe_wkb
+from microsurvey.operators import replicates
 from microsurvey.operators.current import current_rows, current_rows_where, first_member, households_with_members
 from microsurvey.operators.estimate import group_mean_on_rows, ratio_or_zero, weighted_mean
 from microsurvey.operators.joins import bounded_broadcast, fits
@@ -273,3 +275,17 @@ def test_within_releases_literal_filter_and_semi_join_agree(spark, monkeypatch):
     monkeypatch.setattr(tables, "MAX_LITERAL_RELEASES", 1)
     joined = sorted(r.SERIALNO for r in within_releases(persons, wanted).collect())
     assert literal == joined == ["s1", "s2", "s3"]
+
+
+def test_held_sums_do_not_keep_their_block_in_memory():
+    block = np.ones((1000, 2, 81), np.int64)
+    held = replicates.widened(None, 1, 2, block[7])[2]
+    assert held.base is None and (held == block[7]).all()
+
+
+def test_replicate_means_of_more_groups_than_a_task_holds(spark):
+    n = replicates.HELD_SUMS // (2 * 81) + 1000
+    rows = spark.range(0, 2 * n, 1, 1).selectExpr(f"id % {n} k", "id amount", "1L weight", "cast(null as array<long>) others")
+    means = replicates.replicate_means(rows, ["k"], {"m": "amount"}, "weight", "others", F.col("weight"), F.col("k"))
+    found = means.selectExpr("count(*)", "count(distinct k)", "min(size(m))", f"count_if(m[0] = k + {n} / 2 and m[80] = m[0])").first()
+    assert tuple(found) == (n, n, 81, n)
