@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from microsurvey.llm.bpe import Encoder, read_vocabulary
+from microsurvey.llm.bpe import Encoder, byte_characters, read_vocabulary
 from microsurvey.llm.common import load, map_texts, sample_of
 from microsurvey.session import output_path
 
@@ -39,18 +39,24 @@ INDEX = "first_doc long, last_doc long, part long, start_in_part long, n_ids lon
 ROW = f"{INDEX}, doc_ids array<long>, offsets array<long>, counts array<long>, frames binary"
 
 
+# The library's model reads words as the printable characters that stand for their bytes.
+PRINTABLE = {byte: character for character, byte in byte_characters().items()}
+
+
 class LibraryEncoder(Encoder):
-    """Leaves the encoding of each word that isn't remembered to the tokenizers library."""
+    """Leaves the encoding of each word that isn't remembered to the tokenizers library.
+
+    Words are normalized and split already, so they go straight to the
+    library's model.
+    """
 
     def __init__(self, description: str):
         super().__init__(description)
-        self.tokenizer = Tokenizer.from_str(description)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.tokenizer.encode_special_tokens = True
+        self.model = Tokenizer.from_str(description).model
 
     def encode_word(self, word: str) -> list[int]:
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+        text = word.encode("utf-8", "surrogatepass").decode("latin-1").translate(PRINTABLE)
+        return [token.id for token in self.model.tokenize(text)]
 
 
 @cache

@@ -63,3 +63,9 @@ def test_no_documents_give_no_tokens(spark, tmp_path):
     path = f"file://{tmp_path}/none"
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), bpe.read_vocabulary(), path)
     assert token_files.read_token_files(spark, path, "doc_id long", lambda doc_id, *_: (doc_id,)).isEmpty()
+
+
+def test_the_library_encodes_words_of_any_bytes(library):
+    coder = token_files.LibraryEncoder(bpe.read_vocabulary())
+    for text in ("cödé", "漢字", "\x01\x7f", "🎉", "i̇stanbul", "plain"):
+        assert coder.encode_word(text) == library.encode(text, add_special_tokens=False).ids
