@@ -38,7 +38,11 @@ def fit(x: np.ndarray, positive: np.ndarray, hinge: bool, penalty: float = 1e-4,
     a logistic regression. Both classes weigh the same in total. Accelerated
     gradient steps from zero, so the same rows give the same weights.
     """
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    return fit_intercept(np.hstack([x, np.ones((len(x), 1), np.float32)]), positive, hinge, penalty, steps)
+
+
+def fit_intercept(x: np.ndarray, positive: np.ndarray, hinge: bool, penalty: float = 1e-4, steps: int = 150) -> np.ndarray:
+    """The same for rows that end with a one already, so that a large ``x`` needn't be copied."""
     y = np.where(positive, 1.0, -1.0).astype(np.float32)
     share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1)).astype(np.float32)
     now = before = np.zeros(x.shape[1], np.float32)

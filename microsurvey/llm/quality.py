@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microsurvey.llm.common import keep_rows, load, map_texts, sample_of
-from microsurvey.llm.linear import BINS, calibrate, char_ngrams, fit, probability, unit
+from microsurvey.llm.linear import BINS, calibrate, char_ngrams, fit_intercept, probability, unit
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -91,12 +91,16 @@ def learn(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
         return one
 
     made = map_texts(rows, "doc_id long, label int, x binary", start).toPandas().sort_values(["doc_id", "label", "x"])
-    x = np.array([np.frombuffer(v, np.float16) for v in made.x], np.float32)
     good = made.label.to_numpy() == 1
     later = np.arange(len(made)) % 5 == 4
     if not len(made) or good[~later].all() or not good[~later].any():
         return None
-    weights = fit(x[~later], good[~later], hinge=False, steps=300)
+    taught = np.ones((int((~later).sum()), 2 * BINS + 1), np.float32)
+    for row, v in zip(taught, made.x[~later]):
+        row[:-1] = np.frombuffer(v, np.float16)
+    weights = fit_intercept(taught, good[~later], hinge=False, steps=300)
+    del taught  # the driver holds one such table at a time
+    x = np.array([np.frombuffer(v, np.float16) for v in made.x], np.float32)
     scores = x @ weights[:-1] + weights[-1]
     checked = later if good[later].any() and not good[later].all() else ~later
     return weights, *calibrate(scores[checked], good[checked])
