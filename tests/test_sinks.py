@@ -9,6 +9,8 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from microsurvey.operators.geography import NAD83, crs_of
+from microsurvey.plans import households
+from microsurvey.session import output_path
 from microsurvey.sinks.current_table import apply_deliveries, read_current, read_log
 from microsurvey.sinks.writers import write_bundle, write_csv, write_spatial
 from microsurvey.sources import ingest
@@ -78,6 +80,13 @@ def test_each_delivery_is_applied_once_in_order(spark):
     assert read_log(spark, store).count() == 3  # nothing was left to apply
 
 
+def test_each_commit_has_one_log_file(spark, small_dir):
+    households.persons_incremental_merge(spark, small_dir, rows_per_commit=500)
+    store = output_path(spark, "persons_incremental_merge", "whole_and_later", households.store_name(small_dir))
+    files = read_log(spark, store).select("commit", F.input_file_name().alias("file")).distinct().groupBy("commit").count()
+    assert files.count() > 1 and {r["count"] for r in files.collect()} == {1}
+
+
 def test_a_commit_stopped_before_its_log_is_replaced(spark):
     persons, store = _deliveries(spark), tempfile.mkdtemp(prefix="store-")
     apply_deliveries(persons.where("batch_id = 1"), store)
