@@ -42,6 +42,9 @@ LOG_SCHEMA = "survey string, year int, batch_id bigint, rows bigint, whole boole
 ROWS_PER_COMMIT = 1_000_000_000
 # Delivered rows since a release was last written whole, as a share of those before, that have it written whole again.
 REWRITE_SHARE = 0.1
+# Delivered rows are counted in so many buckets of persons; persons of a bucket with more rows than this may have very many copies.
+BUCKETS = 1 << 20
+CROWDED_ROWS = 100_000
 
 
 def read_log(spark: SparkSession, store: str) -> DataFrame:
@@ -67,7 +70,7 @@ def read_current(spark: SparkSession, store: str, releases: DataFrame | None = N
     if parts.where(~F.col(WHOLE)).isEmpty():
         return whole
     if not fits(later, MAX_BROADCAST_CODES):
-        return current_rows(whole.unionByName(later))
+        return current_rows(whole.unionByName(later).repartition(*PERSON_KEY))  # a commit holds a person once
     # Only persons that were delivered again are compared; the others are read as they are.
     again = F.broadcast(later.select(*PERSON_KEY).distinct())
     compared = whole.join(again, list(PERSON_KEY), "left_semi").unionByName(later)
@@ -96,6 +99,25 @@ def written_whole(log: DataFrame, due: DataFrame) -> DataFrame:
     return found.join(due.select(*RELEASE).distinct(), list(RELEASE), "left_semi")
 
 
+def merged_rows(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The current rows of ``stored``, which holds each person once, and ``delivered`` together.
+
+    Choosing versions before the shuffle sorts whole rows of entire file splits,
+    which takes much memory. So rows are shuffled first and sorted in the smaller
+    partitions after it. Only persons that may have very many copies, which would
+    all meet in one task, are reduced before the shuffle as well.
+    """
+    bucket = F.pmod(F.xxhash64(*PERSON_KEY), F.lit(BUCKETS)).alias("bucket")
+    counts = delivered.groupBy(bucket).agg(F.count(F.lit(1)).alias("rows"))
+    crowded = materialize(counts.where(F.col("rows") > CROWDED_ROWS).select("bucket"))
+    rows = stored.unionByName(delivered)
+    if crowded.isEmpty():
+        return current_rows(rows.repartition(*PERSON_KEY))
+    kinds = ("left_anti", "left_semi")
+    few, many = (rows.select("*", bucket).join(F.broadcast(crowded), "bucket", kind).drop("bucket") for kind in kinds)
+    return current_rows(few.repartition(*PERSON_KEY)).unionByName(current_rows(many))
+
+
 def log_record(due: DataFrame, releases: DataFrame) -> DataFrame:
     """What the log holds of the deliveries ``due``, in one partition; ``releases`` tells which releases are written whole.
 
@@ -114,7 +136,7 @@ def commit(persons: DataFrame, due: DataFrame, store: str) -> None:
     keys = bounded_broadcast(due.select(*DELIVERY), MAX_BROADCAST_CODES)
     delivered = persons.join(keys, list(DELIVERY), "left_semi").select(*PERSONS.fieldNames())
     stored = read_current(spark, store, releases.where(WHOLE))
-    merged = current_rows(stored.unionByName(delivered)).join(releases, list(RELEASE))
+    merged = merged_rows(stored, delivered).join(releases, list(RELEASE))
     merged.write.mode("overwrite").partitionBy(WHOLE, *RELEASE).parquet(f"{store}/{ROWS}/{COMMIT}={number}")
     # One small file, which appears as a whole or not at all.
     log_record(due, releases).write.mode("overwrite").parquet(f"{store}/{LOG}/{COMMIT}={number}")

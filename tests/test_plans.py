@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from microsurvey.operators.current import current_rows_where
 from microsurvey.plans import catalogue, estimates, households, housing, living, quality
-from microsurvey.sinks.current_table import apply_deliveries, log_record, read_current
+from microsurvey.sinks.current_table import apply_deliveries, log_record, merged_rows, read_current
 from microsurvey.sources.tables import read_boundaries, read_dictionary, read_persons
 from microsurvey.streaming import incremental
 
@@ -93,6 +93,12 @@ def test_stored_rows_are_read_for_wanted_releases_only(spark, small_dir):
     assert "= acs1)" in scan and "= 2023)" in scan and "commit" in scan and "2022" not in scan
 
 
+def test_merged_rows_are_shuffled_before_they_are_sorted(spark, small_dir):
+    persons = read_persons(spark, small_dir)
+    plan = plan_of(merged_rows(persons.limit(0), persons)).split("\n\n")[0]  # the tree, last step first
+    assert plan.count("Exchange") == 1 and plan.rindex("Sort") < plan.index("Exchange")
+
+
 def test_the_log_is_joined_in_one_partition(spark):
     due = spark.createDataFrame([("acs1", 2023, i, 1) for i in range(40)], "survey string, year int, batch_id long, rows long")
     releases = spark.createDataFrame([("acs1", 2023, True)], "survey string, year int, whole boolean")

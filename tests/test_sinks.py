@@ -9,8 +9,10 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from microsurvey.operators.geography import NAD83, crs_of
+from microsurvey.operators.current import current_rows
 from microsurvey.plans import households
 from microsurvey.session import output_path
+from microsurvey.sinks import current_table
 from microsurvey.sinks.current_table import apply_deliveries, read_current, read_log
 from microsurvey.sinks.writers import write_bundle, write_csv, write_spatial
 from microsurvey.sources import ingest
@@ -87,6 +89,18 @@ def test_each_commit_has_one_log_file(spark, small_dir):
     assert files.count() > 1 and {r["count"] for r in files.collect()} == {1}
 
 
+def test_persons_with_very_many_copies_are_merged_alike(spark, monkeypatch):
+    monkeypatch.setattr(current_table, "CROWDED_ROWS", 20)
+    # Made-up deliveries: one person 50 times in each of two, others once or twice.
+    rows = [_row("many", 1, b, datetime(2023, b, 1), 30 + b) for b in (1, 2) for _ in range(50)]
+    rows += [_row(f"h{i}", 1, b, datetime(2023, b, 1), b) for b in (1, 2) for i in range(9 * b)]
+    stored = spark.createDataFrame([_row("many", 1, 3, datetime(2023, 3, 1), 40), _row("h1", 1, 0, datetime(2022, 1, 1), 0)], PERSONS)
+    delivered = spark.createDataFrame(rows, PERSONS)
+    merged = current_table.merged_rows(stored, delivered)
+    assert merged.columns == PERSONS.fieldNames()
+    assert _ages(merged) == _ages(current_rows(stored.unionByName(delivered))) == sorted([("many", 40), *((f"h{i}", 2) for i in range(18))])
+
+
 def test_a_commit_stopped_before_its_log_is_replaced(spark):
     persons, store = _deliveries(spark), tempfile.mkdtemp(prefix="store-")
     apply_deliveries(persons.where("batch_id = 1"), store)
